@@ -95,3 +95,61 @@ def quarantine_bad_transfers(spark: SparkSession, source: str) -> DataFrame:
     clean, held = quarantine(df, job_dir(spark, "quarantine", source))
     clean = clean.withColumn("problem", F.lit(None).cast("string"))
     return clean.unionByName(held).select(*df.columns, "problem")
+
+
+# Reference SQL (DuckDB) for the jobs above, over a view named ``transfers``.
+
+_FEATURES_OK = " AND ".join(
+    f"{f} IS NOT NULL" + ("" if f == "step" else f" AND NOT isnan({f})") for f in FEATURES
+)
+
+REQUIRE_TRANSFER_COLUMNS_SQL = "SELECT * FROM transfers"
+
+DROP_INCOMPLETE_TRANSFERS_SQL = """
+SELECT * FROM transfers
+WHERE txn_id IS NOT NULL AND type IS NOT NULL AND nameOrig IS NOT NULL AND nameDest IS NOT NULL
+  AND isFraud IS NOT NULL AND isFlaggedFraud IS NOT NULL AND received_at IS NOT NULL
+  AND """ + _FEATURES_OK
+
+SELECT_MODEL_FEATURES_SQL = """
+SELECT txn_id, step, amount, oldbalanceOrg, newbalanceOrig, oldbalanceDest, newbalanceDest, isFraud
+FROM transfers
+"""
+
+DROP_LABEL_FOR_SCORING_SQL = "SELECT * EXCLUDE (isFraud) FROM transfers"
+
+ENCODE_TRANSFER_TYPE_SQL = """
+SELECT *, CAST(CASE type WHEN 'CASH_OUT' THEN 1 WHEN 'PAYMENT' THEN 2 WHEN 'CASH_IN' THEN 3
+                         WHEN 'TRANSFER' THEN 4 WHEN 'DEBIT' THEN 5 END AS INTEGER) AS type_code
+FROM transfers
+"""
+
+DECODE_FRAUD_LABEL_SQL = """
+SELECT *, CASE isFraud WHEN 1 THEN 'Fraud' WHEN 0 THEN 'Fair' END AS verdict
+FROM transfers
+"""
+
+# Ties on the earliest arrival are decided by the other columns in table order.
+DEDUPLICATE_TRANSFERS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY txn_id
+    ORDER BY received_at NULLS LAST, step NULLS FIRST, type NULLS FIRST, amount NULLS FIRST,
+             nameOrig NULLS FIRST, oldbalanceOrg NULLS FIRST, newbalanceOrig NULLS FIRST,
+             nameDest NULLS FIRST, oldbalanceDest NULLS FIRST, newbalanceDest NULLS FIRST,
+             isFraud NULLS FIRST, isFlaggedFraud NULLS FIRST) AS rn
+  FROM transfers)
+WHERE rn = 1
+"""
+
+FETCH_TRANSFER_PREVIEW_SQL = "SELECT * FROM transfers ORDER BY txn_id, received_at LIMIT 10"
+
+QUARANTINE_BAD_TRANSFERS_SQL = """
+SELECT *,
+  CASE WHEN NOT (""" + _FEATURES_OK + """) THEN 'missing_feature'
+       WHEN type IS NULL OR type NOT IN ('CASH_OUT', 'PAYMENT', 'CASH_IN', 'TRANSFER', 'DEBIT')
+         THEN 'unknown_type'
+       WHEN isFraud IS NULL OR isFraud NOT IN (0, 1) THEN 'missing_label'
+  END AS problem
+FROM transfers
+"""

@@ -56,3 +56,36 @@ def fraud_report_agreement(spark: SparkSession, source: str) -> DataFrame:
     )
     both = feed.select(KEY, F.col(LABEL).alias("feed_isFraud")).join(verdicts, KEY, "inner")
     return pair_counts(both, "feed_isFraud", "reported_isFraud")
+
+
+# Reference SQL (DuckDB), over views named ``transfers`` and ``fraud_reports``.
+# Reports that tie on reported_at are decided by verdict, then channel, highest first.
+LATEST_FRAUD_LABELS_SQL = """
+SELECT txn_id, isFraud, reported_at, channel, n_reports FROM (
+  SELECT *,
+         row_number() OVER (PARTITION BY txn_id ORDER BY reported_at DESC, isFraud DESC, channel DESC) AS rn,
+         count(*) OVER (PARTITION BY txn_id) AS n_reports
+  FROM fraud_reports WHERE isFraud IS NOT NULL)
+WHERE rn = 1
+"""
+
+ATTACH_FRAUD_LABELS_SQL = """
+WITH l AS (""" + LATEST_FRAUD_LABELS_SQL + """)
+SELECT coalesce(t.txn_id, l.txn_id) AS txn_id, t.step, t.amount, t.oldbalanceOrg, t.newbalanceOrig,
+       t.oldbalanceDest, t.newbalanceDest, t.isFraud, l.isFraud AS reported_isFraud, l.reported_at
+FROM transfers t FULL OUTER JOIN l ON t.txn_id = l.txn_id
+"""
+
+FRAUD_REPORT_AGREEMENT_SQL = """
+WITH l AS (""" + LATEST_FRAUD_LABELS_SQL + """),
+f AS (
+  SELECT txn_id, isFraud FROM (
+    SELECT txn_id, isFraud,
+           row_number() OVER (PARTITION BY txn_id ORDER BY received_at, isFraud NULLS FIRST) AS rn
+    FROM transfers)
+  WHERE rn = 1),
+v(x) AS (VALUES (0), (1))
+SELECT a.x AS feed_isFraud, b.x AS reported_isFraud,
+       (SELECT count(*) FROM f JOIN l USING (txn_id) WHERE f.isFraud = a.x AND l.isFraud = b.x) AS n
+FROM v a, v b
+"""

@@ -136,3 +136,53 @@ def pickups_by_base_and_hour(spark: SparkSession, source: str) -> DataFrame:
     """Pickups per dispatch base (as stored, NULL as one group) and hour of day."""
     df = parse_pickup_times(spark, source).where(F.col(TIME).isNotNull())
     return df.groupBy("base", F.hour(TIME).cast("int").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+
+
+# Reference SQL (DuckDB), over a view named ``pickups``. Times parse only in the
+# M/d/yyyy H:mm:ss form, after trimming white space.
+PARSED_PICKUPS_SQL = r"""
+SELECT CASE WHEN regexp_full_match(date_time, '\s*\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2}\s*')
+            THEN try_strptime(regexp_replace(date_time, '^\s+|\s+$', '', 'g'), '%m/%d/%Y %H:%M:%S')
+       END AS date_time,
+       lat, lon, base
+FROM pickups
+"""
+
+LOWERCASE_PICKUP_COLUMNS_SQL = "SELECT date_time, lat, lon, base FROM pickups"
+
+PARSE_PICKUP_TIMES_SQL = PARSED_PICKUPS_SQL
+
+PICKUP_HOUR_OF_DAY_SQL = (
+    "SELECT *, CAST(hour(date_time) AS INTEGER) AS hour FROM (" + PARSED_PICKUPS_SQL + ")"
+)
+
+PICKUPS_AT_HOUR_SQL = "SELECT * FROM (" + PARSED_PICKUPS_SQL + ") WHERE hour(date_time) = 17"
+
+HOURLY_PICKUP_ACTIVITY_SQL = """
+WITH h AS (SELECT CAST(range AS INTEGER) AS hour FROM range(24)),
+a AS (SELECT CAST(hour(date_time) AS INTEGER) AS hour, count(*) AS n
+      FROM (""" + PARSED_PICKUPS_SQL + """) WHERE date_time IS NOT NULL GROUP BY 1)
+SELECT h.hour, coalesce(a.n, 0) AS n FROM h LEFT JOIN a USING (hour)
+"""
+
+PICKUP_GRID_AT_HOUR_SQL = """
+SELECT CAST(floor(lat * 100) AS BIGINT) AS lat_cell, CAST(floor(lon * 100) AS BIGINT) AS lon_cell,
+       count(*) AS n
+FROM (""" + PICKUPS_AT_HOUR_SQL + """)
+WHERE lat IS NOT NULL AND lon IS NOT NULL
+GROUP BY 1, 2
+"""
+
+PICKUP_DATE_HOUR_MATRIX_SQL = """
+SELECT CAST(date_time AS DATE) AS pickup_date, CAST(hour(date_time) AS INTEGER) AS hour, count(*) AS n
+FROM (""" + PARSED_PICKUPS_SQL + """)
+WHERE date_time IS NOT NULL
+GROUP BY 1, 2
+"""
+
+PICKUPS_BY_BASE_AND_HOUR_SQL = """
+SELECT base, CAST(hour(date_time) AS INTEGER) AS hour, count(*) AS n
+FROM (""" + PARSED_PICKUPS_SQL + """)
+WHERE date_time IS NOT NULL
+GROUP BY 1, 2
+"""

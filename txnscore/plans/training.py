@@ -255,3 +255,21 @@ def flagship_fraud_share(spark: SparkSession, source: str) -> DataFrame:
     model = fit_on_training_side(settings_for(spark, source, QUICK_MODEL), prepared)
     predicted = holdout_predictions(model, prepared)
     return class_share(predicted, "prediction", {"Fraud": 1, "Fair": 0})
+
+
+# Reference SQL (DuckDB) for the split sizes, over a view named ``transfers``.
+SPLIT_SHAPES_SQL = """
+WITH c AS (
+  SELECT count(*) AS n FROM transfers
+  WHERE txn_id IS NOT NULL AND type IS NOT NULL AND nameOrig IS NOT NULL AND nameDest IS NOT NULL
+    AND isFraud IS NOT NULL AND isFlaggedFraud IS NOT NULL AND received_at IS NOT NULL
+    AND step IS NOT NULL
+    AND amount IS NOT NULL AND NOT isnan(amount)
+    AND oldbalanceOrg IS NOT NULL AND NOT isnan(oldbalanceOrg)
+    AND newbalanceOrig IS NOT NULL AND NOT isnan(newbalanceOrig)
+    AND oldbalanceDest IS NOT NULL AND NOT isnan(oldbalanceDest)
+    AND newbalanceDest IS NOT NULL AND NOT isnan(newbalanceDest))
+SELECT 'train' AS split, n - CAST(ceil(n * 0.2) AS BIGINT) AS n_rows, 6 AS n_columns FROM c
+UNION ALL
+SELECT 'test', CAST(ceil(n * 0.2) AS BIGINT), 6 FROM c
+"""

@@ -22,7 +22,7 @@ from txnscore.operators.reports import (
     zero_filled,
 )
 from txnscore.plans.common import transfers
-from txnscore.schema import FLAG, LABEL, LABEL_WORDS, TYPE, TYPE_CODES
+from txnscore.schema import FLAG, LABEL, LABEL_WORDS, TRANSFERS_DDL, TYPE, TYPE_CODES
 
 # Allowed rank error of the approximate quantiles, as a share of the group size.
 QUANTILE_RANK_ERROR = 0.001
@@ -146,3 +146,111 @@ def approx_distinct_payers(spark: SparkSession, source: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.approx_count_distinct("nameOrig", rsd=DISTINCT_RSD).alias("payers"),
     )
+
+
+# Reference SQL (DuckDB) for the reports above, over a view named ``transfers``.
+
+FRAUD_CLASS_COUNTS_SQL = """
+SELECT isFraud, count(*) AS n
+FROM transfers
+WHERE isFraud IS NOT NULL
+GROUP BY isFraud
+"""
+
+FRAUD_CLASS_SHARE_SQL = """
+WITH c AS (
+  SELECT count(*) FILTER (WHERE isFraud = 1) AS fraud,
+         count(*) FILTER (WHERE isFraud = 0) AS fair
+  FROM transfers)
+SELECT 'Fraud' AS verdict, fraud AS n,
+       CASE WHEN fraud + fair > 0 THEN CAST(fraud AS DOUBLE) * 100 / (fraud + fair) END AS percent
+FROM c
+UNION ALL
+SELECT 'Fair', fair,
+       CASE WHEN fraud + fair > 0 THEN CAST(fair AS DOUBLE) * 100 / (fraud + fair) END
+FROM c
+"""
+
+TRANSFER_HOUR_HISTOGRAM_SQL = """
+WITH h AS (SELECT CAST(range AS INTEGER) AS hour FROM range(24)),
+a AS (
+  SELECT CAST((step - 1) % 24 AS INTEGER) AS hour, count(*) AS n,
+         count(*) FILTER (WHERE isFraud = 1) AS n_fraud
+  FROM transfers WHERE step IS NOT NULL GROUP BY 1)
+SELECT h.hour, coalesce(a.n, 0) AS n, coalesce(a.n_fraud, 0) AS n_fraud
+FROM h LEFT JOIN a USING (hour)
+"""
+
+FLAGGED_ACCURACY_SQL = """
+SELECT count(*) FILTER (WHERE isFraud IS NOT NULL AND isFlaggedFraud IS NOT NULL) AS n_counted,
+       avg(CASE WHEN isFraud IS NOT NULL AND isFlaggedFraud IS NOT NULL
+                THEN CAST(isFraud = isFlaggedFraud AS DOUBLE) END) AS accuracy
+FROM transfers
+"""
+
+FLAGGED_VS_FRAUD_CONFUSION_SQL = """
+WITH v(x) AS (VALUES (0), (1))
+SELECT f.x AS isFlaggedFraud, l.x AS isFraud,
+       (SELECT count(*) FROM transfers t WHERE t.isFlaggedFraud = f.x AND t.isFraud = l.x) AS n
+FROM v f, v l
+"""
+
+FRAUD_RATE_BY_TYPE_SQL = """
+SELECT type, count(*) AS n,
+       count(*) FILTER (WHERE isFraud IN (0, 1)) AS n_labelled,
+       count(*) FILTER (WHERE isFraud = 1) AS n_fraud,
+       CASE WHEN count(*) FILTER (WHERE isFraud IN (0, 1)) > 0
+            THEN CAST(count(*) FILTER (WHERE isFraud = 1) AS DOUBLE)
+                 / count(*) FILTER (WHERE isFraud IN (0, 1)) END AS fraud_rate
+FROM transfers
+GROUP BY type
+"""
+
+DAILY_TRANSFER_VOLUME_SQL = """
+SELECT CAST((step - 1) // 24 + 1 AS BIGINT) AS day, count(*) AS n,
+       sum(amount) FILTER (WHERE NOT isnan(amount)) AS total_amount,
+       count(*) FILTER (WHERE isFraud = 1) AS n_fraud
+FROM transfers
+WHERE step IS NOT NULL
+GROUP BY 1
+"""
+
+_TRANSFER_COLUMNS = [c.split()[0] for c in TRANSFERS_DDL.split(", ")]
+_TRANSFER_DOUBLES = {c.split()[0] for c in TRANSFERS_DDL.split(", ") if c.split()[1] == "DOUBLE"}
+
+MISSING_VALUE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS n_rows, "
+    f'count(*) FILTER (WHERE "{c}" IS NULL) AS n_null, '
+    + (f'count(*) FILTER (WHERE isnan("{c}"))' if c in _TRANSFER_DOUBLES else "CAST(0 AS BIGINT)")
+    + " AS n_nan FROM transfers"
+    for c in _TRANSFER_COLUMNS
+)
+
+UNKNOWN_TYPE_REPORT_SQL = """
+SELECT type, count(*) AS n
+FROM transfers
+WHERE type IS NULL OR type NOT IN ('CASH_OUT', 'PAYMENT', 'CASH_IN', 'TRANSFER', 'DEBIT')
+GROUP BY type
+"""
+
+TOP_FRAUD_DESTINATIONS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n_fraud DESC, nameDest) AS INTEGER) AS rank,
+       nameDest, n_fraud, fraud_amount
+FROM (SELECT nameDest, count(*) AS n_fraud,
+             sum(amount) FILTER (WHERE NOT isnan(amount)) AS fraud_amount
+      FROM transfers
+      WHERE isFraud = 1 AND nameDest IS NOT NULL
+      GROUP BY nameDest)
+ORDER BY rank
+LIMIT 10
+"""
+
+ACCOUNT_ACTIVITY_SUMMARY_SQL = """
+SELECT nameOrig, count(*) AS n,
+       sum(amount) FILTER (WHERE NOT isnan(amount)) AS total_amount,
+       count(*) FILTER (WHERE isFraud = 1) AS n_fraud,
+       min(step) AS first_step, max(step) AS last_step
+FROM transfers
+WHERE nameOrig IS NOT NULL
+GROUP BY nameOrig
+"""

@@ -47,16 +47,32 @@ from txnscore.schema import (
     TRANSFERS_DDL,
 )
 from txnscore.sources.label_table import LabelTable
-from txnscore.sources.tables import table_uri
 from txnscore.workspace import job_dir, path_exists
 
 
-def read_stream(spark: SparkSession, path: str, ddl: str, max_files: int | None = None) -> DataFrame:
-    """A file stream of Parquet files at ``path`` with a declared schema."""
+def read_stream(
+    spark: SparkSession,
+    folder: str,
+    ddl: str,
+    files: str | None = None,
+    max_files: int | None = None,
+) -> DataFrame:
+    """A file stream of the Parquet files arriving in ``folder``, with a declared schema.
+
+    ``files`` is a glob on file names (such as ``transfers*.parquet``) for a
+    folder that holds other files too; ``max_files`` caps files per batch.
+    """
     reader = spark.readStream.schema(ddl).format("parquet")
+    if files:
+        reader = reader.option("pathGlobFilter", files)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.load(path)
+    return reader.load(folder)
+
+
+def table_stream(spark: SparkSession, source: str, table: str, ddl: str) -> DataFrame:
+    """The named table of an input folder, read as a stream."""
+    return read_stream(spark, source, ddl, files=f"{table}.parquet")
 
 
 def run(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -100,7 +116,7 @@ def score_stream_to(stream: DataFrame, model, folder: str) -> DataFrame:
 
 
 def stream_score_transfers(spark: SparkSession, source: str) -> DataFrame:
-    stream = read_stream(spark, table_uri(source, TRANSFERS), TRANSFERS_DDL)
+    stream = table_stream(spark, source, TRANSFERS, TRANSFERS_DDL)
     model = published_model(spark, source)
     return score_stream_to(stream, model, job_dir(spark, "streams/scored_transfers", source))
 
@@ -121,7 +137,7 @@ def verdict_counts_to(stream: DataFrame, model, folder: str) -> DataFrame:
 
 
 def stream_fraud_verdict_counts(spark: SparkSession, source: str) -> DataFrame:
-    stream = read_stream(spark, table_uri(source, TRANSFERS), TRANSFERS_DDL)
+    stream = table_stream(spark, source, TRANSFERS, TRANSFERS_DDL)
     model = published_model(spark, source)
     return verdict_counts_to(stream, model, job_dir(spark, "streams/verdict_counts", source))
 
@@ -153,7 +169,7 @@ def score_with_refresh_to(stream: DataFrame, store: str, name: str, folder: str)
 
 
 def stream_score_with_model_refresh(spark: SparkSession, source: str) -> DataFrame:
-    stream = read_stream(spark, table_uri(source, TRANSFERS), TRANSFERS_DDL)
+    stream = table_stream(spark, source, TRANSFERS, TRANSFERS_DDL)
     published_model(spark, source)
     folder = job_dir(spark, "streams/scored_with_refresh", source)
     return score_with_refresh_to(stream, store_of(spark, source), PUBLISHED_MODEL, folder)
@@ -188,7 +204,7 @@ def step_volume_to(stream: DataFrame, folder: str, epoch_start: str = FEED_EPOCH
 
 
 def stream_step_volume(spark: SparkSession, source: str) -> DataFrame:
-    stream = read_stream(spark, table_uri(source, TRANSFERS), TRANSFERS_DDL)
+    stream = table_stream(spark, source, TRANSFERS, TRANSFERS_DDL)
     return step_volume_to(stream, job_dir(spark, "streams/step_volume", source))
 
 
@@ -220,7 +236,7 @@ def hourly_pickups_to(stream: DataFrame, folder: str) -> DataFrame:
 
 
 def stream_hourly_pickups(spark: SparkSession, source: str) -> DataFrame:
-    stream = read_stream(spark, table_uri(source, PICKUPS), PICKUPS_DDL)
+    stream = table_stream(spark, source, PICKUPS, PICKUPS_DDL)
     return hourly_pickups_to(stream, job_dir(spark, "streams/hourly_pickups", source))
 
 
@@ -240,5 +256,18 @@ def latest_labels_to(stream: DataFrame, folder: str) -> DataFrame:
 
 
 def stream_latest_fraud_labels(spark: SparkSession, source: str) -> DataFrame:
-    stream = read_stream(spark, table_uri(source, FRAUD_REPORTS), FRAUD_REPORTS_DDL)
+    stream = table_stream(spark, source, FRAUD_REPORTS, FRAUD_REPORTS_DDL)
     return latest_labels_to(stream, job_dir(spark, "streams/latest_labels", source))
+
+
+# Reference SQL (DuckDB) for the final results of the aggregating streams, over
+# views named ``transfers``, ``pickups`` and ``fraud_reports``.
+STREAM_STEP_VOLUME_SQL = """
+SELECT step, count(*) AS n,
+       sum(amount) FILTER (WHERE NOT isnan(amount)) AS total_amount,
+       count(*) FILTER (WHERE isFraud = 1) AS n_fraud,
+       count(*) FILTER (WHERE received_at > TIMESTAMP '2026-05-01 00:00:00' + to_hours(step)) AS n_late
+FROM transfers
+WHERE step IS NOT NULL
+GROUP BY step
+"""
