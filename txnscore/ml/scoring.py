@@ -23,6 +23,12 @@ def fit(settings: ModelSettings, train: DataFrame) -> PipelineModel:
     names = [*settings.features, settings.label]
     require_columns(train, names)
     rows = drop_incomplete(train.select(*[F.col(f"`{n}`") for n in names]))
+    # Each boosting round or tree level is one pass over these rows, run as one
+    # task per partition: spread a small input over every core. A large input
+    # already has more partitions and is left as it is.
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        rows = rows.repartition(cores)
     rows = rows.persist()
     try:
         return settings.pipeline().fit(rows)

@@ -37,6 +37,7 @@ class ModelSettings:
     num_trees: int | None = None
     max_iter: int | None = None
     step_size: float | None = None
+    max_bins: int = MAX_BINS
 
     def estimator(self):
         """The Spark ML classifier for these settings."""
@@ -46,7 +47,7 @@ class ModelSettings:
             predictionCol=PREDICTION,
             maxDepth=self.max_depth,
             seed=self.seed,
-            maxBins=MAX_BINS,
+            maxBins=self.max_bins,
             checkpointInterval=CHECKPOINT_INTERVAL,
         )
         if self.algorithm == BOOSTED:

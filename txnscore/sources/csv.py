@@ -17,6 +17,9 @@ from pyspark.sql import types as T
 
 # Bare tokens that mean "no value" in columns that are not text.
 NULL_TOKENS = ("NA", "null")
+# Read-side marker for an unquoted empty field. It never occurs in text, so a
+# quoted empty field ("") stays an empty string while an empty field is NULL.
+_NO_FIELD = "\u0000"
 
 _TIME_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -69,13 +72,13 @@ def _is_text(dtype: T.DataType | str) -> bool:
 
 
 def _cast(df: DataFrame, types: Mapping[str, T.DataType | str], null_tokens: Iterable[str]) -> DataFrame:
-    tokens = list(null_tokens)
+    tokens = ["", *null_tokens]
     cols = []
     for name in df.columns:
         c = F.col(f"`{name}`")
         dtype = types.get(name)
         if dtype is not None and not _is_text(dtype):
-            c = F.when(~c.isin(*tokens), c).cast(dtype) if tokens else c.cast(dtype)
+            c = F.when(~c.isin(*tokens), c).cast(dtype)
         cols.append(c.alias(name))
     return df.select(*cols)
 
@@ -99,14 +102,17 @@ def read_csv(
     """Read CSV with a header by URI, casting the columns named in ``types``.
 
     Columns are matched by header name, never by position; columns not in
-    ``types`` stay text. Empty fields, and the ``null_tokens`` in columns that
-    are not text, become NULL. ``mode='FAILFAST'`` makes a row with too few or
+    ``types`` stay text. Empty fields become NULL, while a quoted empty field
+    stays an empty string; in columns that are not text, empty text and the
+    ``null_tokens`` become NULL too. ``mode='FAILFAST'`` makes a row with too few or
     too many fields an error. ``multiline`` allows line breaks inside quoted
     text; turn it off for large single files without them, so Spark can split
     a file across tasks.
     """
     raw = (
         spark.read.options(**_COMMON)
+        .option("nullValue", _NO_FIELD)
+        .option("emptyValue", "")
         .option("mode", mode)
         .option("multiLine", "true" if multiline else "false")
         .option("inferSchema", "false")
