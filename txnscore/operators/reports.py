@@ -125,21 +125,20 @@ def binary_metrics(df: DataFrame, label: str, prediction: str, positive: int = 1
 def zero_filled(
     agg: DataFrame,
     key: str,
-    keys: Iterable[int],
+    keys: range,
     counts: Iterable[str],
     key_type: str = "int",
 ) -> DataFrame:
     """Give every key in ``keys`` a row: absent keys get 0 in the ``counts`` columns.
 
-    ``agg`` has at most one row per key of a fixed, small key set, so it is
-    broadcast; the size bound comes from the key set, not from the data.
+    ``agg`` has at most one row per key of a fixed, small key range, so it is
+    broadcast; the size bound comes from the key range, not from the data.
     """
-    keys = list(keys)
     spark = agg.sparkSession
-    frame = spark.createDataFrame([(k,) for k in keys], T.StructType([T.StructField(key, T.LongType())]))
-    frame = frame.select(F.col(key).cast(key_type).alias(key))
+    frame = spark.range(keys.start, keys.stop, keys.step, numPartitions=1)
+    frame = frame.select(F.col("id").cast(key_type).alias(key))
     joined = frame.join(F.broadcast(agg), key, "left")
-    return joined.fillna(0, subset=list(counts)).orderBy(key)
+    return joined.fillna(0, subset=list(counts))
 
 
 def missing_profile(df: DataFrame) -> DataFrame:
