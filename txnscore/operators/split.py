@@ -9,7 +9,7 @@ input changes nothing, because nothing depends on position.
 Finding the k-th unit never sorts the table. Each pass counts units per 16-bit
 slice of the hash (at most 65,536 counts, read back to the driver), picks the
 slice holding rank k and narrows to it; after one or two passes the slice is
-small enough to order exactly. Marking rows is then a narrow comparison with
+small enough to order exactly. Only the hash column is cached for the passes. Marking rows is then a narrow comparison with
 the boundary unit, with no join. Exact copies of the boundary row, however
 many, are split by count: the first ``j`` copies of it go to the test side.
 
@@ -64,15 +64,20 @@ def holdout_size(test_size: float, total: int) -> int:
     return ceil(Fraction(str(test_size)) * total)
 
 
-def _find_boundary(units: DataFrame, order: list[str], test_size: float):
-    """Return (k, total, boundary values or None, copies wanted j, copies present m)."""
+def _find_boundary(hashes: DataFrame, units: DataFrame, order: list[str], test_size: float):
+    """Return (k, total, boundary values or None, copies wanted j, copies present m).
+
+    ``hashes`` holds only the hash of every unit and serves the counting
+    passes; ``units`` (hash and values) is read once more, filtered to the
+    final slice, to order it exactly.
+    """
     h = F.col(_HASH)
     prefix = None
     before = 0
     total = k = None
     shift = _SHIFTS[0]
     for level, shift in enumerate(_SHIFTS):
-        scope = units if prefix is None else units.where(F.shiftright(h, shift + _BITS) == prefix)
+        scope = hashes if prefix is None else hashes.where(F.shiftright(h, shift + _BITS) == prefix)
         bucket = F.shiftright(h, shift)
         if level:
             bucket = bucket.bitwiseAND(F.lit(_MASK))
@@ -116,17 +121,19 @@ def exact_split(
     With ``key``, a unit is a distinct key value and n counts distinct keys;
     all rows of a key share a side. Without it, a unit is a row and n counts
     rows; exact copies of a row are told apart only by how many go each way.
+    Only the 64-bit hash of each unit is cached for the counting passes.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     order = [key] if key else list(df.columns)
     units = df.select(*[F.col(f"`{c}`") for c in order])
     if key:
         units = units.distinct()
-    units = units.withColumn(_HASH, _unit_hash(order, seed)).persist()
+    units = units.withColumn(_HASH, _unit_hash(order, seed))
+    hashes = units.select(_HASH).persist()
     try:
-        k, total, boundary, wanted, copies = _find_boundary(units, order, test_size)
+        k, total, boundary, wanted, copies = _find_boundary(hashes, units, order, test_size)
     finally:
-        units.unpersist()
+        hashes.unpersist()
 
     cols = [F.col(f"`{c}`") for c in df.columns]
     if boundary is None:

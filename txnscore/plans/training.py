@@ -57,9 +57,17 @@ def prepare(df: DataFrame, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     return exact_split(coded, test_size=test_size, seed=seed)
 
 
-def prepared_transfers(spark: SparkSession, source: str, seed: int = 42) -> DataFrame:
-    """The prepared transfers of ``source``, checkpointed to the session's checkpoint folder."""
-    return prepare(transfers(spark, source), seed=seed).checkpoint(eager=True)
+def prepared_transfers(
+    spark: SparkSession, source: str, seed: int = 42, checkpoint: bool = True
+) -> DataFrame:
+    """The prepared transfers of ``source``.
+
+    With ``checkpoint`` the rows are written once to the session's checkpoint
+    folder, for jobs that read them many times (fits, several measures); a job
+    that reads them once leaves it off.
+    """
+    prepared = prepare(transfers(spark, source), seed=seed)
+    return prepared.checkpoint(eager=True) if checkpoint else prepared
 
 
 def write_holdout(prepared: DataFrame, uri: str) -> str:
@@ -87,12 +95,13 @@ def shapes(prepared: DataFrame, n_features: int = len(FEATURES)) -> DataFrame:
 
 
 def split_shapes(spark: SparkSession, source: str) -> DataFrame:
-    return shapes(prepared_transfers(spark, source))
+    return shapes(prepared_transfers(spark, source, checkpoint=False))
 
 
 def write_holdout_csv(spark: SparkSession, source: str) -> DataFrame:
     """Write the holdout CSV, replacing an earlier one, and read it back."""
-    uri = write_holdout(prepared_transfers(spark, source), holdout_uri(spark, source))
+    prepared = prepared_transfers(spark, source, checkpoint=False)
+    uri = write_holdout(prepared, holdout_uri(spark, source))
     return read_holdout(spark, uri)
 
 
