@@ -74,3 +74,15 @@ def score(
 def predict_holdout(model: PipelineModel, holdout: DataFrame, keep: Iterable[str]) -> DataFrame:
     """Score the holdout rows and keep ``keep`` plus ``prediction``."""
     return score(holdout, model).select(*[F.col(f"`{c}`") for c in keep], PREDICTION)
+
+
+def evaluate(df: DataFrame, model: PipelineModel, label: str) -> DataFrame:
+    """One row: all rows, rows with both label and prediction, and accuracy over those."""
+    scored = score(df, model, prediction="_prediction")
+    lab, pred = F.col(f"`{label}`"), F.col("_prediction")
+    counted = lab.isNotNull() & pred.isNotNull()
+    return scored.agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(counted).alias("n_counted"),
+        F.avg(F.when(counted, (lab == pred).cast("double"))).alias("accuracy"),
+    )

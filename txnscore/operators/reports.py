@@ -182,3 +182,10 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], rank: str = "rank") ->
 def first_rows(df: DataFrame, n: int, order: Sequence[str | Column]) -> DataFrame:
     """The first ``n`` rows in ``order``: a top-n per task, then one merge of n-row lists."""
     return df.orderBy(*order).limit(n)
+
+
+def table_shape(df: DataFrame, by: Sequence[str] = (), n_columns: int | None = None) -> DataFrame:
+    """Rows per group of ``by`` (or in total) and a column count (all columns by default)."""
+    width = len(df.columns) if n_columns is None else n_columns
+    counted = df.groupBy(*by).agg(F.count(F.lit(1)).alias("n_rows"))
+    return counted.withColumn("n_columns", F.lit(width).cast("int"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscore.operators.dedup import first_arrival, latest_verdicts
+from txnscore.operators.join import attach_labels
 from txnscore.operators.reports import pair_counts
 from txnscore.plans.common import FRAUD_REPORTS, transfers
 from txnscore.schema import ARRIVAL, FEATURES, KEY, LABEL
@@ -41,7 +42,7 @@ def attach_fraud_labels(spark: SparkSession, source: str) -> DataFrame:
     verdicts = latest_verdicts(reports(spark, source), carry=()).select(
         KEY, F.col(LABEL).alias("reported_isFraud"), "reported_at"
     )
-    return feed.join(verdicts, KEY, "full")
+    return attach_labels(feed, verdicts, KEY)
 
 
 def fraud_report_agreement(spark: SparkSession, source: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscore.ml.scoring import fit, score
+from txnscore.ml.scoring import evaluate, fit, score
 from txnscore.ml.store import has_model, load_model, publish_model
 from txnscore.operators.reports import accuracy
 from txnscore.operators.validate import drop_incomplete, require_columns
@@ -79,11 +79,6 @@ def evaluate_named_model(spark: SparkSession, source: str, name: str = POINT_MOD
     """One row: the model name, all rows, rows counted and accuracy."""
     model = point_model(spark, source, name)
     df = require_columns(points(spark, source), POINT_COLUMNS)
-    scored = score(df, model)
-    lab, pred = F.col("target"), F.col("prediction")
-    counted = lab.isNotNull() & pred.isNotNull()
-    return scored.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(counted).alias("n_counted"),
-        F.avg(F.when(counted, (lab == pred).cast("double"))).alias("accuracy"),
-    ).select(F.lit(name).alias("model_name"), "n_rows", "n_counted", "accuracy")
+    return evaluate(df, model, "target").select(
+        F.lit(name).alias("model_name"), "n_rows", "n_counted", "accuracy"
+    )

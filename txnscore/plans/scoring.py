@@ -7,6 +7,8 @@ shuffle; the reports then add one small aggregation each.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,12 +26,10 @@ from txnscore.plans.common import (
     transfers,
 )
 from txnscore.plans.training import prepare_training_set, read_holdout
-from txnscore.schema import ARRIVAL, FEATURES, KEY, LABEL, LABEL_WORDS
+from txnscore.schema import ARRIVAL, FEATURES, KEY, LABEL
 from txnscore.sources.csv import read_csv, write_csv
 from txnscore.workspace import job_dir, path_exists
 
-VERDICTS = {word: word for word in LABEL_WORDS.values()}
-
 
 def scored_transfers(spark: SparkSession, source: str) -> DataFrame:
     """Every transfer, unchanged, plus the published model's prediction and verdict."""
@@ -43,9 +43,12 @@ def export_uri(spark: SparkSession, source: str, name: str) -> str:
 
 def score_transfers(spark: SparkSession, source: str) -> DataFrame:
     """Score every transfer and export the scored rows as CSV; returns the scored rows."""
-    scored = scored_transfers(spark, source)
-    write_csv(scored, export_uri(spark, source, "scored_transfers"))
-    return scored
+    report = detect_fraud(
+        transfers(spark, source),
+        published_model(spark, source),
+        export=export_uri(spark, source, "scored_transfers"),
+    )
+    return report.scored
 
 
 def verdict_share(scored: DataFrame) -> DataFrame:
@@ -115,6 +118,30 @@ def score_holdout_csv(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+@dataclass
+class FraudReport:
+    """The scored rows of one scoring run, the Fraud/Fair shares and a preview."""
+
+    scored: DataFrame
+    shares: DataFrame
+    preview: DataFrame
+
+
+def detect_fraud(df: DataFrame, model, export: str | None = None, preview_rows: int = 20) -> FraudReport:
+    """Check the features, score every row, label it Fraud or Fair and, with
+    ``export``, write the scored rows there as CSV.
+
+    The shares and the preview are defined over the same scored rows; each is
+    one more narrow pass with a small aggregation (two counts, a top-n).
+    """
+    require_columns(df, FEATURES)
+    scored = score(df, model, verdict="verdict")
+    if export:
+        write_csv(scored, export)
+    order = [F.col(c).asc() for c in (KEY, ARRIVAL) if c in df.columns]
+    return FraudReport(scored, verdict_share(scored), first_rows(scored, preview_rows, order))
+
+
 def export_results_csv(spark: SparkSession, source: str) -> DataFrame:
     """Export the decoded transfers as CSV, replacing an earlier export, and read it back."""
     result = decode_fraud_label(spark, source)
