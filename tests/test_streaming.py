@@ -126,15 +126,25 @@ def test_label_upserts_are_order_free_and_replay_safe(spark, scratch):
 def test_model_refresh_switches_without_restart(spark, scratch, transfers, model):
     store, out = os.path.join(scratch, "store"), os.path.join(scratch, "job")
     landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
     publish_model(model, store, "fraud")
-    land(transfers.where("txn_id % 2 = 0"), landing, 1)
-    first = jobs.score_with_refresh_to(stream_of(spark, landing, TRANSFERS_DDL), store, "fraud", out)
-    old_version = first.select("model_version").distinct().collect()
-    assert len(old_version) == 1
-    forest = ModelSettings("fraud", FOREST, "isFraud", FEATURES, max_depth=4, seed=1, num_trees=3)
-    publish_model(fit(forest, transfers.na.drop()), store, "fraud")
-    land(transfers.where("txn_id % 2 = 1"), landing, 1, start=1)
-    both = jobs.score_with_refresh_to(stream_of(spark, landing, TRANSFERS_DDL), store, "fraud", out)
-    versions = both.groupBy("model_version").count().collect()
-    assert len(versions) == 2
+    stream = stream_of(spark, landing, TRANSFERS_DDL)
+    query = jobs.start_scoring_with_refresh(stream, store, "fraud", out, every="200 milliseconds")
+    try:
+        land(transfers.where("txn_id % 2 = 0"), landing, 1)
+        query.processAllAvailable()
+        first = jobs.refreshed_scores(spark, out)
+        assert first.select("model_version").distinct().count() == 1
+        forest = ModelSettings("fraud", FOREST, "isFraud", FEATURES, max_depth=4, seed=1, num_trees=3)
+        publish_model(fit(forest, transfers.na.drop()), store, "fraud")
+        land(transfers.where("txn_id % 2 = 1"), landing, 1, start=1)
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    both = jobs.refreshed_scores(spark, out)
+    assert both.select("model_version").distinct().count() == 2
     assert both.count() == transfers.count()
+    newer = both.where("txn_id % 2 = 1").select("model_version").distinct().collect()
+    older = first.select("model_version").distinct().collect()
+    assert newer != older

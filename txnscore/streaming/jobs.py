@@ -23,7 +23,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from txnscore.functions.columns import local_time, nan_safe
 from txnscore.ml.scoring import score
@@ -75,10 +75,20 @@ def table_stream(spark: SparkSession, source: str, table: str, ddl: str) -> Data
     return read_stream(spark, source, ddl, files=f"{table}.parquet")
 
 
+def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Start a query that keeps its progress at ``checkpoint``.
+
+    With ``every`` (such as ``"1 minute"``) it keeps running and picks up new
+    files on that schedule; without it, it processes what is there and stops.
+    """
+    writer = writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def run(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available, then stop; progress is kept at ``checkpoint``."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+    start(writer, checkpoint).awaitTermination()
 
 
 def _latest_epoch(spark: SparkSession, folder: str) -> DataFrame | None:
@@ -142,12 +152,15 @@ def stream_fraud_verdict_counts(spark: SparkSession, source: str) -> DataFrame:
     return verdict_counts_to(stream, model, job_dir(spark, "streams/verdict_counts", source))
 
 
-def score_with_refresh_to(stream: DataFrame, store: str, name: str, folder: str) -> DataFrame:
-    """Score each batch with the model currently published as ``name``.
+def start_scoring_with_refresh(
+    stream: DataFrame, store: str, name: str, folder: str, every: str | None = None
+) -> StreamingQuery:
+    """Start scoring each batch with the model currently published as ``name``.
 
     Before every batch the store is asked for the model's version; a newly
     published model is loaded and used from that batch on, with no restart.
-    Each batch writes its own folder, so a replayed batch replaces its rows.
+    Each batch writes its own folder under ``folder``/sink, so a replayed
+    batch replaces its rows; ``model_version`` tells which model scored a row.
     """
     spark = stream.sparkSession
     require_columns(stream, FEATURES)
@@ -162,10 +175,18 @@ def score_with_refresh_to(stream: DataFrame, store: str, name: str, folder: str)
         scored = scored.withColumn("model_version", F.lit(version))
         scored.write.mode("overwrite").parquet(f"{folder}/sink/batch={epoch}")
 
-    writer = stream.writeStream.foreachBatch(write)
-    run(writer, f"{folder}/checkpoint")
-    sink = f"{folder}/sink"
-    return spark.read.parquet(sink).drop("batch")
+    return start(stream.writeStream.foreachBatch(write), f"{folder}/checkpoint", every)
+
+
+def refreshed_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows scored so far by ``start_scoring_with_refresh`` into ``folder``."""
+    return spark.read.parquet(f"{folder}/sink").drop("batch")
+
+
+def score_with_refresh_to(stream: DataFrame, store: str, name: str, folder: str) -> DataFrame:
+    """Score what has arrived with the current model of ``name`` and stop."""
+    start_scoring_with_refresh(stream, store, name, folder).awaitTermination()
+    return refreshed_scores(stream.sparkSession, folder)
 
 
 def stream_score_with_model_refresh(spark: SparkSession, source: str) -> DataFrame:

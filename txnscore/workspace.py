@@ -12,7 +12,7 @@ A local-mode session with none of these gets a fresh temporary folder, which is
 then also used as its checkpoint folder. A cluster session without one is an
 error: a folder on the driver's disk is invisible to executors.
 
-The model store defaults to ``<root>/txnscore/models/<source tag>``; set
+The model store defaults to ``<root>/txnscore/<layout>/models/<source tag>``; set
 ``spark.txnscore.modelStore`` to share one store across inputs.
 """
 
@@ -25,6 +25,10 @@ import tempfile
 from pyspark.sql import SparkSession
 
 WORK_DIR_CONF = "spark.txnscore.workDir"
+# Version of the folder layout and of what jobs store in it. A library version
+# that stores things differently uses a new layout, so it never picks up a
+# stream checkpoint, label table or model written by an older one.
+LAYOUT = "v1"
 MODEL_STORE_CONF = "spark.txnscore.modelStore"
 
 
@@ -42,7 +46,7 @@ def work_root(spark: SparkSession) -> str:
         root = tempfile.mkdtemp(prefix="txnscore-")
         spark.sparkContext.setCheckpointDir(root + "/checkpoints")
         spark.conf.set(WORK_DIR_CONF, root)
-    return root.rstrip("/") + "/txnscore"
+    return f"{root.rstrip('/')}/txnscore/{LAYOUT}"
 
 
 def source_tag(source: str) -> str:
