@@ -179,8 +179,8 @@ def test_pair_counts_always_four_rows(spark):
 
 def test_zero_filled_gives_every_key(spark):
     agg = spark.createDataFrame([(3, 5)], "hour int, n bigint")
-    got = zero_filled(agg, "hour", range(24), ["n"]).collect()
-    assert len(got) == 24 and sum(r.n for r in got) == 5 and got[3].n == 5
+    got = {r.hour: r.n for r in zero_filled(agg, "hour", range(24), ["n"]).collect()}
+    assert sorted(got) == list(range(24)) and got[3] == 5 and sum(got.values()) == 5
 
 
 def test_value_counts_leaves_out_null(spark):
@@ -198,3 +198,44 @@ def test_top_k_breaks_ties_by_name(spark):
     df = spark.createDataFrame([("b", 2), ("a", 2), ("c", 3), ("d", 1)], "name string, n bigint")
     got = [tuple(r) for r in top_k(df, 3, [F.col("n").desc(), F.col("name").asc()]).collect()]
     assert got == [(1, "c", 3), (2, "a", 2), (3, "b", 2)]
+
+
+def test_attach_labels_equals_full_outer_join(spark):
+    from txnscore.operators.join import attach_labels
+
+    rows = spark.createDataFrame(
+        [(1, "a"), (1, "b"), (2, "c"), (None, "d"), (5, "e")], "k bigint, v string"
+    )
+    verdicts = spark.createDataFrame([(1, 0), (3, 1), (5, None)], "k bigint, lab int")
+    got = sorted((tuple(r) for r in attach_labels(rows, verdicts, "k").collect()), key=repr)
+    want = sorted((tuple(r) for r in rows.join(verdicts, "k", "full").collect()), key=repr)
+    assert got == want
+
+
+def test_attach_labels_splits_a_hot_key(spark):
+    from txnscore.operators.join import attach_labels
+
+    # Small thresholds and more partitions stand in for a large table here.
+    settings = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256KB",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256KB",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        # Made-up rows in which one key holds a third of the table.
+        rows = spark.range(600_000).select(
+            F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("k"),
+            F.sha2(F.col("id").cast("string"), 256).alias("pad"),
+        )
+        verdicts = spark.range(0, 1_200_000, 2).select(F.col("id").alias("k"), F.lit(1).alias("lab"))
+        qe = attach_labels(rows, verdicts, "k")._jdf.queryExecution()
+        # Every row once, plus the 400,000 even keys no row carries.
+        assert qe.toRdd().count() == 1_000_000
+        assert "skew=true" in qe.executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

@@ -12,7 +12,7 @@ ARRIVAL = "received_at"
 TYPE = "type"
 
 # Fixed transfer type codes: CASH_OUT 1, PAYMENT 2, CASH_IN 3, TRANSFER 4, DEBIT 5.
-# They are part of the model contract and never depend on the data.
+# Models rely on them, so they never depend on which values occur in the data.
 TYPE_CODES = {"CASH_OUT": 1, "PAYMENT": 2, "CASH_IN": 3, "TRANSFER": 4, "DEBIT": 5}
 
 # Words shown for the 0/1 label: 1 is Fraud, 0 is Fair.
