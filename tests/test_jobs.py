@@ -179,3 +179,18 @@ def test_score_points_keeps_rows(spark):
     blank = scored.where("feature_1 IS NULL OR isnan(feature_1) OR feature_2 IS NULL OR isnan(feature_2)")
     assert blank.where("prediction IS NOT NULL").count() == 0
     assert scored.where("prediction NOT IN (0, 1)").count() == 0
+
+
+def test_hourly_activity_sets_aside_unparsed_text(spark):
+    from txnscore.plans import pickups
+    from txnscore.workspace import job_dir
+
+    source = data_dir("odd")
+    hist = {r.hour: r.n for r in pickups.hourly_pickup_activity(spark, source).collect()}
+    folder = job_dir(spark, "hourly_pickups", source)
+    unparsed = spark.read.parquet(f"{folder}/unparsed")
+    at_hour = spark.read.parquet(f"{folder}/at_hour")
+    raw = read_table(spark, source, "pickups")
+    text = raw.where("date_time IS NOT NULL").count()
+    assert sum(hist.values()) + unparsed.agg(F.sum("n")).collect()[0][0] == text
+    assert at_hour.count() == hist[17]

@@ -12,6 +12,7 @@ from txnscore.operators.reports import zero_filled
 from txnscore.operators.validate import lowercase_columns
 from txnscore.plans.common import PICKUPS
 from txnscore.sources.tables import read_table
+from txnscore.workspace import job_dir
 
 TIME = "date_time"
 
@@ -104,9 +105,18 @@ def pickup_hour_of_day(spark: SparkSession, source: str) -> DataFrame:
     return with_hour(parse_pickup_times(spark, source))
 
 
-def hourly_pickup_activity(spark: SparkSession, source: str) -> DataFrame:
-    """Pickups per hour of day over the whole table: 24 rows."""
-    return hourly_activity(pickups(spark, source)).histogram
+def hourly_pickup_activity(spark: SparkSession, source: str, hour: int = 17) -> DataFrame:
+    """Pickups per hour of day over the whole table: 24 rows.
+
+    Also writes, under the job's folder, the unparsed time text with its count
+    (``unparsed``) and the pickups of ``hour`` (``at_hour``), the points a map
+    of that hour shows.
+    """
+    activity = hourly_activity(pickups(spark, source), hour)
+    folder = job_dir(spark, "hourly_pickups", source)
+    activity.unparsed.write.mode("overwrite").parquet(f"{folder}/unparsed")
+    activity.at_hour.write.mode("overwrite").parquet(f"{folder}/at_hour")
+    return activity.histogram
 
 
 def pickups_at_hour(spark: SparkSession, source: str, hour: int = 17) -> DataFrame:
