@@ -194,3 +194,24 @@ def test_hourly_activity_sets_aside_unparsed_text(spark):
     text = raw.where("date_time IS NOT NULL").count()
     assert sum(hist.values()) + unparsed.agg(F.sum("n")).collect()[0][0] == text
     assert at_hour.count() == hist[17]
+
+
+def test_hand_written_pickups(spark):
+    from txnscore.plans.pickups import hourly_activity
+
+    # Made-up pickups with the header in mixed case and a time column named Date/Time.
+    rows = [
+        ("9/1/2014 0:00:00", 40.70, -74.00),
+        ("9/1/2014 16:59:59", 40.71, -74.01),
+        ("9/1/2014 17:00:00", 40.72, -74.02),
+        ("9/2/2014 17:59:59", 40.73, -74.03),
+        ("9/30/2014 23:59:59", 40.74, -74.04),
+    ]
+    df = spark.createDataFrame(rows, "`Date/Time` string, Lat double, Lon double")
+    activity = hourly_activity(df, 17, col="date/time")
+    hist = {r.hour: r.n for r in activity.histogram.collect()}
+    assert len(hist) == 24
+    assert {h: n for h, n in hist.items() if n} == {0: 1, 16: 1, 17: 2, 23: 1}
+    assert sorted(r.lat for r in activity.at_hour.collect()) == [40.72, 40.73]
+    assert activity.at_hour.columns == ["date/time", "lat", "lon"]
+    assert activity.unparsed.count() == 0

@@ -26,11 +26,12 @@ def parse_times(df: DataFrame, col: str = TIME, strict: bool = False) -> DataFra
 
     With ``strict``, non-NULL text that does not parse is an error naming one such value.
     """
-    parsed = df.withColumn(col, local_time(col))
+    text = F.col(f"`{col}`")
+    parsed = df.withColumn(col, local_time(text))
     if strict:
         bad = (
-            df.where(F.col(col).isNotNull() & local_time(col).isNull())
-            .select(col)
+            df.where(text.isNotNull() & local_time(text).isNull())
+            .select(text)
             .limit(1)
             .collect()
         )
@@ -46,7 +47,8 @@ def with_hour(df: DataFrame, col: str = TIME, out: str = "hour") -> DataFrame:
 
 def hour_histogram(df: DataFrame, col: str = TIME) -> DataFrame:
     """Rows per hour of day of a parsed time column: 24 rows, empty hours 0."""
-    agg = df.where(F.col(col).isNotNull()).groupBy(F.hour(col).cast("int").alias("hour")).agg(
+    ts = F.col(f"`{col}`")
+    agg = df.where(ts.isNotNull()).groupBy(F.hour(ts).cast("int").alias("hour")).agg(
         F.count(F.lit(1)).alias("n")
     )
     return zero_filled(agg, "hour", range(24), ["n"])
@@ -56,7 +58,7 @@ def at_hour(df: DataFrame, hour: int, col: str = TIME) -> DataFrame:
     """Rows whose parsed time falls in ``hour`` of the day, on any date."""
     if not 0 <= hour <= 23:
         raise ValueError(f"hour must be 0 to 23, not {hour}")
-    return df.where(F.hour(col) == hour)
+    return df.where(F.hour(F.col(f"`{col}`")) == hour)
 
 
 def pickups(spark: SparkSession, source: str) -> DataFrame:
@@ -77,20 +79,21 @@ class HourlyActivity:
     unparsed: DataFrame
 
 
-def hourly_activity(df: DataFrame, hour: int = 17) -> HourlyActivity:
+def hourly_activity(df: DataFrame, hour: int = 17, col: str = TIME) -> HourlyActivity:
     """Lower-case names, parse times, and profile the whole table by hour of day.
 
-    Non-NULL time text that does not parse is set aside with its count.
+    ``col`` names the time text after lower-casing. Non-NULL time text that
+    does not parse is set aside with its count.
     """
     named = lowercase_columns(df)
-    parsed = parse_times(named)
-    raw = named.select(F.col(TIME).alias("text"), local_time(TIME).alias("_t"))
+    parsed = parse_times(named, col)
+    raw = named.select(F.col(f"`{col}`").alias("text"), local_time(F.col(f"`{col}`")).alias("_t"))
     unparsed = (
         raw.where(F.col("text").isNotNull() & F.col("_t").isNull())
         .groupBy("text")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return HourlyActivity(hour_histogram(parsed), at_hour(parsed, hour), unparsed)
+    return HourlyActivity(hour_histogram(parsed, col), at_hour(parsed, hour, col), unparsed)
 
 
 def lowercase_pickup_columns(spark: SparkSession, source: str) -> DataFrame:
