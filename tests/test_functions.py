@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from txnscore.functions.columns import (
@@ -14,6 +15,8 @@ from txnscore.functions.columns import (
     local_time,
     type_code,
 )
+from txnscore.plans.cleaning import UnknownCodeError, encode_types
+from txnscore.plans.pickups import UnparsedTimeError, parse_times
 
 
 def test_type_codes_are_fixed_and_exact(spark):
@@ -93,3 +96,16 @@ def test_local_time_ignores_session_time_zone(spark):
 def test_hour_of_parsed_time(spark):
     df = spark.createDataFrame([("9/2/2014 17:59:59",)], "t string")
     assert df.select(F.hour(local_time("t"))).collect()[0][0] == 17
+
+
+def test_strict_modes_name_the_bad_value(spark):
+    types = spark.createDataFrame([("PAYMENT",), (None,), (" payment ",)], "type string")
+    assert [r.type_code for r in encode_types(types).collect()] == [2, None, None]
+    with pytest.raises(UnknownCodeError, match="' payment '"):
+        encode_types(types, strict=True)
+    assert encode_types(types.where("type = 'PAYMENT' OR type IS NULL"), strict=True).count() == 2
+
+    times = spark.createDataFrame([("9/1/2026 0:01:00",), (None,), ("9/31/2026 10:00:00",)], "date_time string")
+    assert parse_times(times).where("date_time IS NULL").count() == 2
+    with pytest.raises(UnparsedTimeError, match="9/31/2026"):
+        parse_times(times, strict=True)
