@@ -215,3 +215,17 @@ def test_hand_written_pickups(spark):
     assert sorted(r.lat for r in activity.at_hour.collect()) == [40.72, 40.73]
     assert activity.at_hour.columns == ["date/time", "lat", "lon"]
     assert activity.unparsed.count() == 0
+
+
+def test_scoring_run_writes_shares_and_preview(spark):
+    from txnscore.workspace import job_dir
+
+    source = data_dir(SOURCE)
+    scored = scoring.score_transfers(spark, source)
+    folder = job_dir(spark, "scoring", source)
+    shares = {r.verdict: r.n for r in spark.read.parquet(f"{folder}/shares").collect()}
+    want = {v: scored.where(F.col("verdict") == v).count() for v in ("Fraud", "Fair")}
+    assert shares == want
+    assert spark.read.parquet(f"{folder}/preview").count() == 20
+    exported = spark.read.option("header", "true").csv(f"{folder}/scored")
+    assert exported.count() == scored.count()

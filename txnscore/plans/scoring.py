@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from txnscore.functions.columns import day_of_step
 from txnscore.ml.scoring import score
 from txnscore.ml.store import describe_model as stored_settings
-from txnscore.operators.reports import class_share, first_rows
+from txnscore.operators.reports import class_share, first_rows, share_of_counts
 from txnscore.operators.validate import require_columns
 from txnscore.plans.cleaning import decode_fraud_label
 from txnscore.plans.common import (
@@ -42,18 +42,27 @@ def export_uri(spark: SparkSession, source: str, name: str) -> str:
 
 
 def score_transfers(spark: SparkSession, source: str) -> DataFrame:
-    """Score every transfer and export the scored rows as CSV; returns the scored rows."""
+    """Score every transfer with the published model; returns the scored rows.
+
+    Writes, under the job's folder, the scored rows as CSV (``scored``), the
+    Fraud and Fair shares (``shares``) and the first 20 scored rows
+    (``preview``).
+    """
+    folder = job_dir(spark, "scoring", source)
     report = detect_fraud(
-        transfers(spark, source),
-        published_model(spark, source),
-        export=export_uri(spark, source, "scored_transfers"),
+        transfers(spark, source), published_model(spark, source), export=f"{folder}/scored"
     )
+    report.shares.write.mode("overwrite").parquet(f"{folder}/shares")
+    report.preview.write.mode("overwrite").parquet(f"{folder}/preview")
     return report.scored
 
 
+VERDICT_CLASSES = {"Fraud": "Fraud", "Fair": "Fair"}
+
+
 def verdict_share(scored: DataFrame) -> DataFrame:
     """Fraud and Fair verdicts with their percentages; NULL verdicts are not counted."""
-    return class_share(scored, "verdict", {"Fraud": "Fraud", "Fair": "Fair"})
+    return class_share(scored, "verdict", VERDICT_CLASSES)
 
 
 def fraud_verdict_share(spark: SparkSession, source: str) -> DataFrame:
@@ -128,18 +137,34 @@ class FraudReport:
 
 
 def detect_fraud(df: DataFrame, model, export: str | None = None, preview_rows: int = 20) -> FraudReport:
-    """Check the features, score every row, label it Fraud or Fair and, with
-    ``export``, write the scored rows there as CSV.
+    """Check the features, score every row and label it Fraud or Fair.
 
-    The shares and the preview are defined over the same scored rows; each is
-    one more narrow pass with a small aggregation (two counts, a top-n).
+    With ``export``, the scored rows are written there as CSV, and the Fraud
+    and Fair counts are observed while they are written, so the shares cost
+    no second pass. Without it the shares are an aggregation of their own.
+    The preview is the first rows by key and arrival: a top-n, one more pass
+    that keeps only n rows per task.
     """
     require_columns(df, FEATURES)
     scored = score(df, model, verdict="verdict")
-    if export:
-        write_csv(scored, export)
     order = [F.col(c).asc() for c in (KEY, ARRIVAL) if c in df.columns]
-    return FraudReport(scored, verdict_share(scored), first_rows(scored, preview_rows, order))
+    preview = first_rows(scored, preview_rows, order)
+    if not export:
+        return FraudReport(scored, verdict_share(scored), preview)
+    seen = Observation("verdicts")
+    verdict = F.col("verdict")
+    watched = scored.observe(
+        seen,
+        F.count_if(verdict == "Fraud").alias("Fraud"),
+        F.count_if(verdict == "Fair").alias("Fair"),
+    )
+    write_csv(watched, export)
+    counts = seen.get
+    spark = df.sparkSession
+    observed = spark.createDataFrame(
+        [(word, int(counts[word])) for word in ("Fraud", "Fair")], "verdict STRING, n BIGINT"
+    )
+    return FraudReport(scored, share_of_counts(observed, "verdict", "n", VERDICT_CLASSES), preview)
 
 
 def export_results_csv(spark: SparkSession, source: str) -> DataFrame:

@@ -81,9 +81,15 @@ def read_holdout(spark: SparkSession, uri: str) -> DataFrame:
 
 
 def prepare_training_set(spark: SparkSession, source: str) -> DataFrame:
-    """Prepare transfers of ``source`` and write the holdout CSV; returns the prepared rows."""
+    """Prepare transfers of ``source``; returns the prepared rows.
+
+    Writes the holdout CSV, and the rows and feature columns of each side
+    (the split's shapes) beside it.
+    """
     prepared = prepared_transfers(spark, source)
-    write_holdout(prepared, holdout_uri(spark, source))
+    uri = holdout_uri(spark, source)
+    write_holdout(prepared, uri)
+    shapes(prepared).write.mode("overwrite").parquet(f"{uri}_shapes")
     return prepared
 
 
