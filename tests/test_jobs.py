@@ -189,11 +189,17 @@ def test_hourly_activity_sets_aside_unparsed_text(spark):
     hist = {r.hour: r.n for r in pickups.hourly_pickup_activity(spark, source).collect()}
     folder = job_dir(spark, "hourly_pickups", source)
     unparsed = spark.read.parquet(f"{folder}/unparsed")
-    at_hour = spark.read.parquet(f"{folder}/at_hour")
+    at_hour = spark.read.parquet(f"{folder}/rows/_part=at_hour")
     raw = read_table(spark, source, "pickups")
     text = raw.where("date_time IS NOT NULL").count()
     assert sum(hist.values()) + unparsed.agg(F.sum("n")).collect()[0][0] == text
     assert at_hour.count() == hist[17]
+    lazy = pickups.hourly_activity(raw)
+    assert sorted(tuple(r) for r in lazy.unparsed.collect()) == sorted(tuple(r) for r in unparsed.collect())
+    one_pass = pickups.profile_hours_to(raw, f"{folder}-again")
+    assert sorted(map(tuple, one_pass.at_hour.collect()), key=repr) == sorted(
+        map(tuple, lazy.at_hour.collect()), key=repr
+    )
 
 
 def test_hand_written_pickups(spark):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from txnscore.functions.columns import local_time
@@ -12,7 +12,7 @@ from txnscore.operators.reports import zero_filled
 from txnscore.operators.validate import lowercase_columns
 from txnscore.plans.common import PICKUPS
 from txnscore.sources.tables import read_table
-from txnscore.workspace import job_dir
+from txnscore.workspace import job_dir, path_exists
 
 TIME = "date_time"
 
@@ -108,18 +108,51 @@ def pickup_hour_of_day(spark: SparkSession, source: str) -> DataFrame:
     return with_hour(parse_pickup_times(spark, source))
 
 
+def profile_hours_to(df: DataFrame, folder: str, hour: int = 17, col: str = TIME) -> HourlyActivity:
+    """Profile a pickup table by hour of day in one pass, writing under ``folder``.
+
+    One scan writes the rows of ``hour`` (``at_hour``, time parsed) and the
+    rows whose time text does not parse (``set_aside``) as one partitioned
+    output, while the 24 hourly counts are observed on the way. The unparsed
+    text is then counted from the set-aside rows alone (``unparsed``).
+    """
+    if not 0 <= hour <= 23:
+        raise ValueError(f"hour must be 0 to 23, not {hour}")
+    spark = df.sparkSession
+    named = lowercase_columns(df)
+    text = F.col(f"`{col}`")
+    tagged = named.withColumn("_t", local_time(text))
+    hour_of = F.hour("_t")
+    seen = Observation("hours")
+    watched = tagged.observe(seen, *[F.count_if(hour_of == h).alias(f"h{h}") for h in range(24)])
+    part = F.when(hour_of == hour, "at_hour").when(text.isNotNull() & F.col("_t").isNull(), "set_aside")
+    rows = f"{folder}/rows"
+    watched.withColumn("_part", part).where(F.col("_part").isNotNull()).write.mode(
+        "overwrite"
+    ).partitionBy("_part").parquet(rows)
+    counts = seen.get
+    histogram = spark.createDataFrame(
+        [(h, int(counts[f"h{h}"])) for h in range(24)], "hour INT, n BIGINT"
+    )
+
+    def part_rows(name: str) -> DataFrame:
+        path = f"{rows}/_part={name}"
+        return spark.read.schema(tagged.schema).parquet(path) if path_exists(spark, path) else tagged.limit(0)
+
+    at_hour_rows = part_rows("at_hour").withColumn(col, F.col("_t")).drop("_t")
+    unparsed = part_rows("set_aside").groupBy(text.alias("text")).agg(F.count(F.lit(1)).alias("n"))
+    unparsed.write.mode("overwrite").parquet(f"{folder}/unparsed")
+    return HourlyActivity(histogram, at_hour_rows, spark.read.parquet(f"{folder}/unparsed"))
+
+
 def hourly_pickup_activity(spark: SparkSession, source: str, hour: int = 17) -> DataFrame:
     """Pickups per hour of day over the whole table: 24 rows.
 
-    Also writes, under the job's folder, the unparsed time text with its count
-    (``unparsed``) and the pickups of ``hour`` (``at_hour``), the points a map
-    of that hour shows.
+    Also writes, under the job's folder, the pickups of ``hour`` (the points a
+    map of that hour shows) and the unparsed time text with its count.
     """
-    activity = hourly_activity(pickups(spark, source), hour)
     folder = job_dir(spark, "hourly_pickups", source)
-    activity.unparsed.write.mode("overwrite").parquet(f"{folder}/unparsed")
-    activity.at_hour.write.mode("overwrite").parquet(f"{folder}/at_hour")
-    return activity.histogram
+    return profile_hours_to(pickups(spark, source), folder, hour).histogram
 
 
 def pickups_at_hour(spark: SparkSession, source: str, hour: int = 17) -> DataFrame:
