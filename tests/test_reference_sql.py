@@ -31,6 +31,7 @@ CASES = [
     (cleaning.deduplicate_transfers, cleaning.DEDUPLICATE_TRANSFERS_SQL),
     (cleaning.fetch_transfer_preview, cleaning.FETCH_TRANSFER_PREVIEW_SQL),
     (cleaning.quarantine_bad_transfers, cleaning.QUARANTINE_BAD_TRANSFERS_SQL),
+    (cleaning.feed_replay_profile, cleaning.FEED_REPLAY_PROFILE_SQL),
     (training.split_shapes, training.SPLIT_SHAPES_SQL),
     (labels.latest_fraud_labels, labels.LATEST_FRAUD_LABELS_SQL),
     (labels.attach_fraud_labels, labels.ATTACH_FRAUD_LABELS_SQL),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscore.functions.columns import label_word, type_code
+from txnscore.functions.columns import day_of_step, label_word, type_code
 from txnscore.operators.dedup import first_arrival
 from txnscore.operators.project import drop_label, select_features
 from txnscore.operators.reports import first_rows
@@ -65,6 +65,32 @@ def deduplicate_transfers(spark: SparkSession, source: str) -> DataFrame:
     return first_arrival(transfers(spark, source), KEY, ARRIVAL)
 
 
+def feed_replay_profile(spark: SparkSession, source: str) -> DataFrame:
+    """Per day of the span: how much of the feed is replayed or resent.
+
+    n_rows counts rows and n_transfers distinct txn_ids. n_exact_repeats
+    counts rows that copy an earlier row in every column (each group of
+    identical rows adds its size minus one). n_resent counts rows that arrive
+    later than the first arrival of their txn_id. Rows with NULL step are left
+    out of the days but still fix first arrivals.
+
+    Identical rows are counted by one aggregation over all columns, which
+    reduces copies map-side; first arrivals are one aggregation by txn_id; the
+    two meet in a left join that adaptive execution can split on a hot key.
+    """
+    df = transfers(spark, source)
+    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    firsts = df.groupBy(KEY).agg(F.min(ARRIVAL).alias("_first"))
+    joined = groups.join(firsts, KEY, "left").where(F.col("step").isNotNull())
+    copies = F.col("_copies")
+    return joined.groupBy(day_of_step("step").alias("day")).agg(
+        F.sum(copies).alias("n_rows"),
+        F.countDistinct(KEY).alias("n_transfers"),
+        F.sum(copies - 1).alias("n_exact_repeats"),
+        F.sum(F.when(F.col(ARRIVAL) > F.col("_first"), copies).otherwise(0)).alias("n_resent"),
+    )
+
+
 def fetch_transfer_preview(spark: SparkSession, source: str, n: int = 10) -> DataFrame:
     """The first ``n`` transfers by txn_id, then arrival, read by URI."""
     df = read_table(spark, source, "transfers")
@@ -153,3 +179,19 @@ SELECT *,
   END AS problem
 FROM transfers
 """
+
+FEED_REPLAY_PROFILE_SQL = """
+WITH g AS (
+  SELECT txn_id, step, type, amount, nameOrig, oldbalanceOrg, newbalanceOrig, nameDest,
+         oldbalanceDest, newbalanceDest, isFraud, isFlaggedFraud, received_at, count(*) AS c
+  FROM transfers GROUP BY ALL),
+f AS (SELECT txn_id, min(received_at) AS first FROM transfers GROUP BY txn_id)
+SELECT CAST((g.step - 1) // 24 + 1 AS BIGINT) AS day,
+       CAST(sum(c) AS BIGINT) AS n_rows,
+       count(DISTINCT g.txn_id) AS n_transfers,
+       CAST(sum(c - 1) AS BIGINT) AS n_exact_repeats,
+       CAST(sum(CASE WHEN g.received_at > f.first THEN c ELSE 0 END) AS BIGINT) AS n_resent
+FROM g LEFT JOIN f ON g.txn_id = f.txn_id
+WHERE g.step IS NOT NULL
+GROUP BY 1
+"""
