@@ -190,18 +190,15 @@ def train_and_publish(spark: SparkSession, source: str, name: str) -> DataFrame:
     reloaded = load_model(spark, store, name)
     holdout = prepared.where(F.col("split") == TEST)
     _check_reload(model, reloaded, holdout)
-    measured = accuracy(predict_holdout(reloaded, holdout, [LABEL]), LABEL, "prediction")
-    sides = prepared.agg(
-        F.count_if(F.col("split") == TRAIN).alias("n_train"),
-        F.count_if(F.col("split") == TEST).alias("n_test"),
-    )
-    return sides.crossJoin(measured).select(
-        F.lit(name).alias("model_name"),
-        F.lit(settings.algorithm).alias("algorithm"),
-        "n_train",
-        "n_test",
-        "n_counted",
-        "accuracy",
+    predictions = predict_holdout(reloaded, holdout, [LABEL])
+    n_counted, measured = accuracy(predictions, LABEL, "prediction").first()
+    n_train, n_test = prepared.agg(
+        F.count_if(F.col("split") == TRAIN), F.count_if(F.col("split") == TEST)
+    ).first()
+    return spark.createDataFrame(
+        [(name, settings.algorithm, n_train, n_test, n_counted, measured)],
+        "model_name STRING, algorithm STRING, n_train BIGINT, n_test BIGINT, "
+        "n_counted BIGINT, accuracy DOUBLE",
     )
 
 
@@ -226,16 +223,7 @@ def compare_catalog_models(spark: SparkSession, source: str) -> DataFrame:
         model = fit_on_training_side(settings, prepared)
         save_model(model, store, name)
         scored = predict_holdout(model, holdout, [LABEL])
-        lab, pred = F.col(LABEL), F.col("prediction")
-        measured = scored.agg(
-            F.count(F.lit(1)).alias("n_test"),
-            F.avg(F.when(lab.isNotNull() & pred.isNotNull(), (lab == pred).cast("double"))).alias(
-                "accuracy"
-            ),
-            F.try_divide(
-                F.count_if((lab == 1) & (pred == 1)).cast("double"), F.count_if(lab == 1)
-            ).alias("recall"),
-        ).select(
+        measured = binary_metrics(scored, LABEL, "prediction").select(
             F.lit(name).alias("model_name"),
             F.lit(settings.algorithm).alias("algorithm"),
             "n_test",
