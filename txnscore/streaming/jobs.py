@@ -27,7 +27,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from txnscore.functions.columns import local_time, nan_safe
 from txnscore.ml.scoring import score
-from txnscore.ml.store import load_model, model_version
+from txnscore.ml.store import ModelNotFoundError, load_model, model_version
 from txnscore.operators.reports import share_of_counts, zero_filled
 from txnscore.operators.validate import lowercase_columns, require_columns
 from txnscore.plans.common import (
@@ -168,11 +168,19 @@ def start_scoring_with_refresh(
 
     def write(batch: DataFrame, epoch: int) -> None:
         version = model_version(spark, store, name)
-        if version != current.get("version"):
-            current["model"] = load_model(spark, store, name)
-            current["version"] = version
+        if version is not None and version != current.get("version"):
+            try:
+                current["model"] = load_model(spark, store, name)
+                current["version"] = version
+            except Exception:
+                # A publish may be half done; keep the model in hand and look
+                # again before the next batch. Only the first load must work.
+                if "model" not in current:
+                    raise
+        if "model" not in current:
+            raise ModelNotFoundError(f"no model named {name!r} in {store}")
         scored = score(batch, current["model"], verdict="verdict")
-        scored = scored.withColumn("model_version", F.lit(version))
+        scored = scored.withColumn("model_version", F.lit(current["version"]))
         scored.write.mode("overwrite").parquet(f"{folder}/sink/batch={epoch}")
 
     return start(stream.writeStream.foreachBatch(write), f"{folder}/checkpoint", every)
