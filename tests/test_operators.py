@@ -137,22 +137,25 @@ def test_latest_verdicts_newest_wins_and_counts_repeats(spark):
     assert got == [(1, 1, t(2026, 6, 2), "customer_call", 3)]
 
 
+def _shares(df, digits=None):
+    return {r.verdict: (r.n, r.percent if digits is None or r.percent is None else round(r.percent, digits))
+            for r in df.collect()}
+
+
 def test_class_share_pairs_by_value(spark):
+    classes = {"Fraud": 1, "Fair": 0}
     df = spark.createDataFrame([(0,)] * 5 + [(1,)] + [(None,)] + [(7,)], "isFraud int")
-    got = {r.verdict: (r.n, round(r.percent, 6)) for r in class_share(df, "isFraud", {"Fraud": 1, "Fair": 0}).collect()}
-    assert got == {"Fraud": (1, 16.666667), "Fair": (5, 83.333333)}
+    assert _shares(class_share(df, "isFraud", classes), 6) == {"Fraud": (1, 16.666667), "Fair": (5, 83.333333)}
     one_class = df.where(F.col("isFraud") == 0)
-    got = {r.verdict: (r.n, r.percent) for r in class_share(one_class, "isFraud", {"Fraud": 1, "Fair": 0}).collect()}
-    assert got == {"Fraud": (0, 0.0), "Fair": (5, 100.0)}
+    assert _shares(class_share(one_class, "isFraud", classes)) == {"Fraud": (0, 0.0), "Fair": (5, 100.0)}
     empty = df.limit(0)
-    got = {r.verdict: (r.n, r.percent) for r in class_share(empty, "isFraud", {"Fraud": 1, "Fair": 0}).collect()}
-    assert got == {"Fraud": (0, None), "Fair": (0, None)}
+    assert _shares(class_share(empty, "isFraud", classes)) == {"Fraud": (0, None), "Fair": (0, None)}
 
 
 def test_share_of_counts_matches_class_share(spark):
     counts = spark.createDataFrame([("Fair", 5), ("Fraud", 1)], "verdict string, n bigint")
-    got = {r.verdict: (r.n, round(r.percent, 6)) for r in share_of_counts(counts, "verdict", "n", {"Fraud": "Fraud", "Fair": "Fair"}).collect()}
-    assert got == {"Fraud": (1, 16.666667), "Fair": (5, 83.333333)}
+    shares = share_of_counts(counts, "verdict", "n", {"Fraud": "Fraud", "Fair": "Fair"})
+    assert _shares(shares, 6) == {"Fraud": (1, 16.666667), "Fair": (5, 83.333333)}
 
 
 def test_accuracy_skips_missing(spark):

@@ -83,7 +83,8 @@ def test_running_counts_equal_batch_shares(spark, scratch, transfers, model):
 
 def test_step_volume_folds_late_rows_in(spark, scratch, transfers):
     landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "job")
-    ordered = transfers.withColumn("_late", F.col("received_at") > F.timestamp_add("HOUR", F.col("step"), F.lit("2026-05-01").cast("timestamp_ntz")))
+    step_end = F.timestamp_add("HOUR", F.col("step"), F.lit("2026-05-01").cast("timestamp_ntz"))
+    ordered = transfers.withColumn("_late", F.col("received_at") > step_end)
     land(ordered.where("NOT _late").drop("_late"), landing, 2)
     jobs.step_volume_to(stream_of(spark, landing, TRANSFERS_DDL), out)
     land(ordered.where("_late").drop("_late"), landing, 1, start=2)

@@ -9,9 +9,10 @@ input changes nothing, because nothing depends on position.
 Finding the k-th unit never sorts the table. Each pass counts units per 16-bit
 slice of the hash (at most 65,536 counts, read back to the driver), picks the
 slice holding rank k and narrows to it; after one or two passes the slice is
-small enough to order exactly. Only the hash column is cached for the passes. Marking rows is then a narrow comparison with
-the boundary unit, with no join. Exact copies of the boundary row, however
-many, are split by count: the first ``j`` copies of it go to the test side.
+small enough to order exactly. Only the hash column is cached for the passes.
+Marking rows is then a narrow comparison with the boundary unit, with no join.
+Exact copies of the boundary row, however many, are split by count: the first
+``j`` copies of it go to the test side.
 
 ``hash_split`` is the cheaper variant: a key is on the test side when its hash
 falls in the first ``test_size`` of the hash range, so the side of a key
