@@ -1,8 +1,9 @@
 """Preparing transfers, fitting models on them, measuring and publishing.
 
-The prepared rows are the cleaned, coded transfers with their split side.
-They are checkpointed once per run, which cuts the lineage back to the scan
-and gives the fit's many passes a stable input that survives a lost executor.
+The prepared rows are the cleaned, coded transfers with their split side. The
+split's boundary is computed eagerly, so the rows are a narrow plan over the
+scan; the fits cache only their feature columns and checkpoint their own
+iterations, so a lost executor never replays a whole fit.
 """
 
 from __future__ import annotations
@@ -58,13 +59,16 @@ def prepare(df: DataFrame, test_size: float = 0.2, seed: int = 42) -> DataFrame:
 
 
 def prepared_transfers(
-    spark: SparkSession, source: str, seed: int = 42, checkpoint: bool = True
+    spark: SparkSession, source: str, seed: int = 42, checkpoint: bool = False
 ) -> DataFrame:
     """The prepared transfers of ``source``.
 
-    With ``checkpoint`` the rows are written once to the session's checkpoint
-    folder, for jobs that read them many times (fits, several measures); a job
-    that reads them once leaves it off.
+    The split's boundary is found eagerly, so what is left is a short, narrow
+    plan over the Parquet scan (filter, project, compare with a literal):
+    reading it again, or after a lost executor, is one pruned scan. Fits cache
+    their own feature columns. ``checkpoint`` writes the rows once to the
+    session's checkpoint folder instead, for callers that read them many times
+    from a slow source.
     """
     prepared = prepare(transfers(spark, source), seed=seed)
     return prepared.checkpoint(eager=True) if checkpoint else prepared
@@ -101,13 +105,12 @@ def shapes(prepared: DataFrame, n_features: int = len(FEATURES)) -> DataFrame:
 
 
 def split_shapes(spark: SparkSession, source: str) -> DataFrame:
-    return shapes(prepared_transfers(spark, source, checkpoint=False))
+    return shapes(prepared_transfers(spark, source))
 
 
 def write_holdout_csv(spark: SparkSession, source: str) -> DataFrame:
     """Write the holdout CSV, replacing an earlier one, and read it back."""
-    prepared = prepared_transfers(spark, source, checkpoint=False)
-    uri = write_holdout(prepared, holdout_uri(spark, source))
+    uri = write_holdout(prepared_transfers(spark, source), holdout_uri(spark, source))
     return read_holdout(spark, uri)
 
 
