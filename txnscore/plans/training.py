@@ -16,7 +16,7 @@ from txnscore.functions.columns import type_code
 from txnscore.ml.scoring import fit, predict_holdout, score
 from txnscore.ml.settings import ModelSettings
 from txnscore.ml.store import describe_model, load_model, publish_model as save_model
-from txnscore.operators.reports import accuracy, binary_metrics, class_share, pair_counts
+from txnscore.operators.reports import binary_metrics, class_share, pair_counts
 from txnscore.operators.split import TEST, TRAIN, exact_split, hash_split
 from txnscore.operators.validate import drop_incomplete, require_columns
 from txnscore.plans.common import (
@@ -173,17 +173,28 @@ def publish_model(spark: SparkSession, source: str, name: str = PUBLISHED_MODEL)
     return _stored_summary(spark, store, name)
 
 
-def _check_reload(model: PipelineModel, reloaded: PipelineModel, rows: DataFrame) -> None:
-    """Fail unless the reloaded model predicts every row exactly as the fitted one."""
-    both = score(score(rows, model, prediction="_before"), reloaded, prediction="_after")
-    differ = both.where(~F.col("_before").eqNullSafe(F.col("_after"))).limit(1).count()
+def _measure_reloaded(model: PipelineModel, reloaded: PipelineModel, holdout: DataFrame) -> tuple:
+    """One pass over the holdout: (rows counted, accuracy) of the reloaded model.
+
+    Fails unless the reloaded model predicts every holdout row exactly as the
+    fitted one did.
+    """
+    both = score(score(holdout, model, prediction="_fitted"), reloaded)
+    lab, pred = F.col(LABEL), F.col("prediction")
+    counted = lab.isNotNull() & pred.isNotNull()
+    differ, n_counted, measured = both.agg(
+        F.count_if(~F.col("_fitted").eqNullSafe(pred)),
+        F.count_if(counted),
+        F.avg(F.when(counted, (lab == pred).cast("double"))),
+    ).first()
     if differ:
-        raise AssertionError("the reloaded model predicts differently from the saved one")
+        raise AssertionError(f"the reloaded model predicts {differ} holdout rows differently")
+    return n_counted, measured
 
 
 def train_and_publish(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Prepare and split, write the holdout CSV, fit ``name`` once, measure it on
-    the holdout and publish that same model; one row of measures.
+    """Prepare and split, write the holdout CSV, fit ``name`` once, publish that
+    model, reload it by name and measure it on the holdout; one row of measures.
     """
     settings = settings_for(spark, source, name)
     prepared = prepare_training_set(spark, source)
@@ -191,10 +202,7 @@ def train_and_publish(spark: SparkSession, source: str, name: str) -> DataFrame:
     store = store_of(spark, source)
     save_model(model, store, name)
     reloaded = load_model(spark, store, name)
-    holdout = prepared.where(F.col("split") == TEST)
-    _check_reload(model, reloaded, holdout)
-    predictions = predict_holdout(reloaded, holdout, [LABEL])
-    n_counted, measured = accuracy(predictions, LABEL, "prediction").first()
+    n_counted, measured = _measure_reloaded(model, reloaded, prepared.where(F.col("split") == TEST))
     n_train, n_test = prepared.agg(
         F.count_if(F.col("split") == TRAIN), F.count_if(F.col("split") == TEST)
     ).first()
