@@ -75,12 +75,13 @@ def feed_replay_profile(spark: SparkSession, source: str) -> DataFrame:
     out of the days but still fix first arrivals.
 
     Identical rows are counted by one aggregation over all columns, which
-    reduces copies map-side; first arrivals are one aggregation by txn_id; the
-    two meet in a left join that adaptive execution can split on a hot key.
+    reduces copies map-side; first arrivals are a second aggregation, by
+    txn_id, over those groups; the two meet in a left join that adaptive
+    execution can split on a hot key.
     """
     df = transfers(spark, source)
     groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    firsts = df.groupBy(KEY).agg(F.min(ARRIVAL).alias("_first"))
+    firsts = groups.groupBy(KEY).agg(F.min(ARRIVAL).alias("_first"))
     joined = groups.join(firsts, KEY, "left").where(F.col("step").isNotNull())
     copies = F.col("_copies")
     return joined.groupBy(day_of_step("step").alias("day")).agg(
