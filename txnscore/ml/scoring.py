@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -13,27 +13,44 @@ from txnscore.ml.settings import FEATURE_VECTOR, PREDICTION, ModelSettings
 from txnscore.operators.validate import drop_incomplete, require_columns
 
 
-def fit(settings: ModelSettings, train: DataFrame) -> PipelineModel:
-    """Fit the settings' pipeline on ``train``.
+def training_rows(train: DataFrame, features, label: str) -> DataFrame:
+    """The feature and label columns of complete rows, spread over every core
+    and cached for the passes a fit makes. Unpersist it when done.
 
-    Only the features and the label are kept and cached for the passes the
-    trees make; rows with a missing feature or label are left out, since a
-    tree cannot learn from NaN.
+    Rows with a missing feature or label are left out, since a tree cannot
+    learn from NaN. Each boosting round or tree level is one pass, run as one
+    task per partition, so a small input is spread over all cores; a large
+    input already has more partitions and is left as it is.
     """
-    names = [*settings.features, settings.label]
+    names = [*features, label]
     require_columns(train, names)
     rows = drop_incomplete(train.select(*[F.col(f"`{n}`") for n in names]))
-    # Each boosting round or tree level is one pass over these rows, run as one
-    # task per partition: spread a small input over every core. A large input
-    # already has more partitions and is left as it is.
     cores = train.sparkSession.sparkContext.defaultParallelism
     if rows.rdd.getNumPartitions() < cores:
         rows = rows.repartition(cores)
-    rows = rows.persist()
-    try:
-        return settings.pipeline().fit(rows)
-    finally:
-        rows.unpersist()
+    return rows.persist()
+
+
+def fit(settings: ModelSettings, train: DataFrame) -> PipelineModel:
+    """Fit the settings' pipeline on the complete rows of ``train``."""
+    return fit_all([settings], train)[settings.model_name]
+
+
+def fit_all(settings: Sequence[ModelSettings], train: DataFrame) -> dict[str, PipelineModel]:
+    """Fit several models on the same rows, caching each distinct set of
+    feature and label columns once; returns the models by name."""
+    models: dict[str, PipelineModel] = {}
+    by_columns: dict[tuple, list[ModelSettings]] = {}
+    for s in settings:
+        by_columns.setdefault((tuple(s.features), s.label), []).append(s)
+    for (features, label), group in by_columns.items():
+        rows = training_rows(train, features, label)
+        try:
+            for s in group:
+                models[s.model_name] = s.pipeline().fit(rows)
+        finally:
+            rows.unpersist()
+    return models
 
 
 def _features_of(model: PipelineModel) -> list[str]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscore.ml.scoring import evaluate, fit, score
+from txnscore.ml.scoring import evaluate, fit_all, score
 from txnscore.ml.store import has_model, load_model, publish_model
 from txnscore.operators.reports import accuracy
 from txnscore.operators.validate import drop_incomplete, require_columns
@@ -32,24 +32,23 @@ def train_point_models(spark: SparkSession, source: str) -> DataFrame:
     """Fit every point model of the catalog on the complete labelled points, store
     each under its name and report its accuracy on the training rows."""
     df = require_columns(points(spark, source), POINT_COLUMNS)
-    train = drop_incomplete(df.select(*POINT_COLUMNS)).persist()
+    train = drop_incomplete(df.select(*POINT_COLUMNS))
     store = store_of(spark, source)
+    catalog = [s for _, s in sorted(point_settings(spark, source).items())]
+    models = fit_all(catalog, train)
     rows, schema = [], None
-    try:
-        for name, settings in sorted(point_settings(spark, source).items()):
-            model = fit(settings, train)
-            publish_model(model, store, name)
-            measured = accuracy(score(train, model), "target", "prediction").select(
-                F.lit(name).alias("model_name"),
-                F.lit(settings.algorithm).alias("algorithm"),
-                F.col("n_counted").alias("n_train"),
-                F.col("accuracy").alias("train_accuracy"),
-            )
-            # One row per catalog model, measured before the next fit.
-            rows.extend(measured.collect())
-            schema = measured.schema
-    finally:
-        train.unpersist()
+    for settings in catalog:
+        model = models[settings.model_name]
+        publish_model(model, store, settings.model_name)
+        measured = accuracy(score(train, model), "target", "prediction").select(
+            F.lit(settings.model_name).alias("model_name"),
+            F.lit(settings.algorithm).alias("algorithm"),
+            F.col("n_counted").alias("n_train"),
+            F.col("accuracy").alias("train_accuracy"),
+        )
+        # One measured row per catalog model: a handful in all.
+        rows.extend(measured.collect())
+        schema = measured.schema
     return spark.createDataFrame(rows, schema)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscore.functions.columns import type_code
-from txnscore.ml.scoring import fit, predict_holdout, score
+from txnscore.ml.scoring import fit, fit_all, predict_holdout, score
 from txnscore.ml.settings import ModelSettings
 from txnscore.ml.store import describe_model, load_model, publish_model as save_model
 from txnscore.operators.reports import binary_metrics, class_share, pair_counts
@@ -227,11 +227,11 @@ def compare_catalog_models(spark: SparkSession, source: str) -> DataFrame:
     prepared = prepared_transfers(spark, source)
     store = store_of(spark, source)
     holdout = prepared.where(F.col("split") == TEST)
+    fraud_models = [s for _, s in sorted(all_settings(spark, source).items()) if s.label == LABEL]
+    models = fit_all(fraud_models, prepared.where(F.col("split") == TRAIN))
     rows, schema = [], None
-    for name, settings in sorted(all_settings(spark, source).items()):
-        if settings.label != LABEL:
-            continue
-        model = fit_on_training_side(settings, prepared)
+    for settings in fraud_models:
+        name, model = settings.model_name, models[settings.model_name]
         save_model(model, store, name)
         scored = predict_holdout(model, holdout, [LABEL])
         measured = binary_metrics(scored, LABEL, "prediction").select(
@@ -241,7 +241,7 @@ def compare_catalog_models(spark: SparkSession, source: str) -> DataFrame:
             "accuracy",
             "recall",
         )
-        # One row per catalog model: measured now, before the next fit.
+        # One measured row per catalog model: a handful in all.
         rows.extend(measured.collect())
         schema = measured.schema
     return spark.createDataFrame(rows, schema)
