@@ -47,7 +47,7 @@ from txnscore.schema import (
     TRANSFERS_DDL,
 )
 from txnscore.sources.label_table import LabelTable
-from txnscore.workspace import job_dir, path_exists
+from txnscore.workspace import child_names, job_dir
 
 
 def read_stream(
@@ -92,12 +92,15 @@ def run(writer: DataStreamWriter, checkpoint: str) -> None:
 
 
 def _latest_epoch(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The output of the newest batch under ``folder`` (one sub-folder per batch)."""
-    if not path_exists(spark, folder):
+    """The output of the newest batch under ``folder`` (one sub-folder per batch).
+
+    Only folder names are listed to find it, so the cost does not grow with
+    the number of batches published before.
+    """
+    epochs = [int(n.split("=", 1)[1]) for n in child_names(spark, folder) if n.startswith("epoch=")]
+    if not epochs:
         return None
-    out = spark.read.parquet(folder)
-    newest = out.agg(F.max("epoch")).collect()[0][0]
-    return out.where(F.col("epoch") == newest).drop("epoch")
+    return spark.read.parquet(f"{folder}/epoch={max(epochs)}")
 
 
 def _publish_each_batch(folder: str) -> Callable[[DataFrame, int], None]:
