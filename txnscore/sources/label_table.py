@@ -1,10 +1,12 @@
 """A keyed table of current fraud verdicts, updated by merging batches of reports.
 
 The table lives in one folder: ``data/v=<n>`` holds the whole table after the
-n-th merge, and ``commits/<n>`` records which batch that merge applied. A
-batch is merged at most once: merging a batch id that is already committed
-changes nothing, so a replayed stream batch or a rerun job cannot count
-reports twice. A merge that stops before its commit is simply redone.
+n-th merge, and ``commits/<n>-<digest>`` records which batch that merge
+applied (the digest of its id is in the folder name, so finding the version
+and the applied batches only lists names). A batch is merged at most once:
+merging a batch id that is already committed changes nothing, so a replayed
+stream batch or a rerun job cannot count reports twice. A merge that stops
+before its commit is simply redone.
 
 Merging unions the current rows with the batch's newest verdict per key and
 aggregates by key once more: the newer report wins, and report counts add up.
@@ -12,6 +14,7 @@ aggregates by key once more: the newer report wins, and report counts add up.
 
 from __future__ import annotations
 
+import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 from txnscore.operators.dedup import latest_verdicts
 from txnscore.schema import KEY, LABEL
-from txnscore.workspace import path_exists
+from txnscore.workspace import child_names
 
 COLUMNS = (KEY, LABEL, "reported_at", "channel", "n_reports")
 
@@ -40,19 +43,27 @@ class LabelTable:
         self.spark = spark
         self.uri = uri.rstrip("/")
 
+    @staticmethod
+    def _digest(batch: str) -> str:
+        return hashlib.sha1(batch.encode("utf-8")).hexdigest()[:20]
+
     def _commits(self) -> list[tuple[int, str]]:
-        path = f"{self.uri}/commits"
-        if not path_exists(self.spark, path):
-            return []
-        rows = self.spark.read.json(f"{path}/*").select("version", "batch").collect()
-        return sorted((int(r["version"]), r["batch"]) for r in rows)
+        """(version, batch digest) of every commit, from folder names alone."""
+        out = []
+        for name in child_names(self.spark, f"{self.uri}/commits"):
+            version, _, digest = name.partition("-")
+            if version.isdigit() and digest:
+                out.append((int(version), digest))
+        return sorted(out)
 
     def version(self) -> int:
         commits = self._commits()
         return commits[-1][0] if commits else 0
 
-    def applied(self) -> set[str]:
-        return {batch for _, batch in self._commits()}
+    def applied(self, batch: str) -> bool:
+        """Whether ``batch`` has been merged."""
+        digest = self._digest(batch)
+        return any(d == digest for _, d in self._commits())
 
     def current(self) -> DataFrame:
         """The committed table; empty before the first merge."""
@@ -64,9 +75,11 @@ class LabelTable:
 
     def merge(self, reports: DataFrame, batch: str) -> bool:
         """Merge a batch of reports; False when ``batch`` was merged before."""
-        if batch in self.applied():
+        commits = self._commits()
+        digest = self._digest(batch)
+        if any(d == digest for _, d in commits):
             return False
-        version = self.version()
+        version = commits[-1][0] if commits else 0
         incoming = latest_verdicts(reports)
         rows = incoming if version == 0 else self.current().unionByName(incoming)
         newest = F.max(F.struct("reported_at", LABEL, "channel")).alias("_newest")
@@ -78,8 +91,8 @@ class LabelTable:
             "n_reports",
         )
         merged.write.mode("overwrite").parquet(f"{self.uri}/data/v={version + 1}")
-        commit = json.dumps({"version": version + 1, "batch": batch})
-        self.spark.createDataFrame([(commit,)], "value STRING").coalesce(1).write.mode(
+        record = json.dumps({"version": version + 1, "batch": batch})
+        self.spark.createDataFrame([(record,)], "value STRING").coalesce(1).write.mode(
             "overwrite"
-        ).text(f"{self.uri}/commits/{version + 1:08d}")
+        ).text(f"{self.uri}/commits/{version + 1:08d}-{digest}")
         return True
