@@ -149,3 +149,11 @@ def test_model_refresh_switches_without_restart(spark, scratch, transfers, model
     newer = both.where("txn_id % 2 = 1").select("model_version").distinct().collect()
     older = first.select("model_version").distinct().collect()
     assert newer != older
+
+
+def test_table_stream_reads_a_table_folder(spark, scratch, transfers):
+    source = os.path.join(scratch, "input")
+    transfers.repartition(3).write.parquet(os.path.join(source, "transfers.parquet"))
+    got = jobs.stream_step_volume(spark, source)
+    want = transfers.where("step IS NOT NULL").groupBy("step").count()
+    assert _multiset(got.select("step", "n")) == _multiset(want)

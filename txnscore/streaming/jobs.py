@@ -47,7 +47,8 @@ from txnscore.schema import (
     TRANSFERS_DDL,
 )
 from txnscore.sources.label_table import LabelTable
-from txnscore.workspace import child_names, job_dir
+from txnscore.sources.tables import table_uri
+from txnscore.workspace import child_names, is_directory, job_dir
 
 
 def read_stream(
@@ -71,7 +72,15 @@ def read_stream(
 
 
 def table_stream(spark: SparkSession, source: str, table: str, ddl: str) -> DataFrame:
-    """The named table of an input folder, read as a stream."""
+    """The named table of an input folder, read as a stream.
+
+    A table stored as a folder of Parquet files is streamed from that folder,
+    so new files landing in it are picked up; a table stored as one file is
+    streamed from the input folder, filtered to that file's name.
+    """
+    folder = table_uri(source, table)
+    if is_directory(spark, folder):
+        return read_stream(spark, folder, ddl)
     return read_stream(spark, source, ddl, files=f"{table}.parquet")
 
 

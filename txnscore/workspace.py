@@ -84,3 +84,11 @@ def child_names(spark: SparkSession, uri: str) -> list[str]:
     if not fs.exists(path):
         return []
     return [status.getPath().getName() for status in fs.listStatus(path)]
+
+
+def is_directory(spark: SparkSession, uri: str) -> bool:
+    """Whether ``uri`` is a folder on its Hadoop-compatible file system."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(uri)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(path) and fs.getFileStatus(path).isDirectory())
