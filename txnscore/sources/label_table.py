@@ -24,8 +24,6 @@ from txnscore.operators.dedup import latest_verdicts
 from txnscore.schema import KEY, LABEL
 from txnscore.workspace import child_names
 
-COLUMNS = (KEY, LABEL, "reported_at", "channel", "n_reports")
-
 
 def fingerprint(df: DataFrame) -> str:
     """A content identifier of a table that ignores row order and partitioning."""
