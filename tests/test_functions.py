@@ -109,3 +109,24 @@ def test_strict_modes_name_the_bad_value(spark):
     assert parse_times(times).where("date_time IS NULL").count() == 2
     with pytest.raises(UnparsedTimeError, match="9/31/2026"):
         parse_times(times, strict=True)
+
+
+def test_local_time_other_patterns(spark):
+    df = spark.createDataFrame([("2026-09-04T10:11:12",), ("2026-9-4T10:11:12",), ("04.09.2026",)], "t string")
+    iso = [r[0] for r in df.select(local_time("t", "yyyy-MM-dd'T'HH:mm:ss")).collect()]
+    assert iso == [datetime.datetime(2026, 9, 4, 10, 11, 12), None, None]
+    dates = [r[0] for r in df.select(local_time("t", "dd.MM.yyyy")).collect()]
+    assert dates == [None, None, datetime.datetime(2026, 9, 4)]
+    with pytest.raises(ValueError, match="unsupported"):
+        local_time("t", "yyyy-MM-dd hh:mm")
+    with pytest.raises(ValueError, match="exactly once"):
+        local_time("t", "HH:mm")
+
+
+def test_parse_times_tries_formats_in_order(spark):
+    df = spark.createDataFrame([("9/4/2026 10:11:12",), ("2026-09-04T10:11:12",), ("junk",)], "date_time string")
+    parsed = parse_times(df, formats=("M/d/yyyy H:mm:ss", "yyyy-MM-dd'T'HH:mm:ss"))
+    got = [r.date_time for r in parsed.collect()]
+    assert got == [datetime.datetime(2026, 9, 4, 10, 11, 12)] * 2 + [None]
+    with pytest.raises(UnparsedTimeError, match="junk"):
+        parse_times(df, strict=True, formats=("M/d/yyyy H:mm:ss", "yyyy-MM-dd'T'HH:mm:ss"))

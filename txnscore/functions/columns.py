@@ -3,6 +3,7 @@ so it stays inside generated code and needs no Python worker."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnscore.schema import LABEL_WORDS, TYPE_CODES
+from txnscore.schema import LABEL_WORDS, PICKUP_TIME_FORMAT, TYPE_CODES
 
 ColumnOrName = Column | str
 
@@ -70,20 +71,64 @@ def day_of_step(step: ColumnOrName) -> Column:
     return (F.floor((_col(step) - 1) / 24) + 1).cast("bigint")
 
 
-# M/d/yyyy H:mm:ss: one- or two-digit month, day and hour, four-digit year,
-# two-digit minutes and seconds; surrounding white space is allowed.
-_LOCAL_TIME = r"^\s*(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2})\s*$"
-
-
-def local_time(c: ColumnOrName) -> Column:
-    """Parse M/d/yyyy H:mm:ss text into a TIMESTAMP_NTZ, exactly as written.
-
-    No time zone is involved, so the session zone cannot shift the value. Text
-    in any other form, and impossible dates or times (September 31, hour 25,
-    minute or second 60 and above) give NULL.
+# Pattern letters understood by ``local_time``: the field each one fills and
+# the digits it accepts. Longer letters come first so that MM wins over M.
+_PATTERN_LETTERS = (
+    ("yyyy", "year", r"(\d{4})"),
+    ("MM", "month", r"(\d{2})"),
+    ("M", "month", r"(\d{1,2})"),
+    ("dd", "day", r"(\d{2})"),
+    ("d", "day", r"(\d{1,2})"),
+    ("HH", "hour", r"(\d{2})"),
+    ("H", "hour", r"(\d{1,2})"),
+    ("mm", "minute", r"(\d{2})"),
+    ("ss", "second", r"(\d{2})"),
+)
+
+
+def _time_regex(pattern: str) -> tuple[str, list[str]]:
+    """A Java regex for ``pattern`` (surrounding white space allowed) and the
+    field filled by each group, in order. Quoted text ('T') is literal."""
+    parts, fields, i = [], [], 0
+    while i < len(pattern):
+        if pattern[i] == "'":
+            end = pattern.index("'", i + 1)
+            parts.append(re.escape(pattern[i + 1 : end]))
+            i = end + 1
+            continue
+        for letters, field, digits in _PATTERN_LETTERS:
+            if pattern.startswith(letters, i):
+                parts.append(digits)
+                fields.append(field)
+                i += len(letters)
+                break
+        else:
+            if pattern[i].isalpha():
+                raise ValueError(f"unsupported pattern letter {pattern[i]!r} in {pattern!r}")
+            parts.append(re.escape(pattern[i]))
+            i += 1
+    missing = {"year", "month", "day"} - set(fields)
+    if missing or len(fields) != len(set(fields)):
+        raise ValueError(f"pattern {pattern!r} needs year, month and day exactly once")
+    return r"^\s*" + "".join(parts) + r"\s*$", fields
+
+
+def local_time(c: ColumnOrName, pattern: str = PICKUP_TIME_FORMAT) -> Column:
+    """Parse text written in ``pattern`` into a TIMESTAMP_NTZ, exactly as written.
+
+    The default pattern, M/d/yyyy H:mm:ss, takes one- or two-digit month, day
+    and hour and two-digit minutes and seconds. Surrounding white space is
+    allowed. No time zone is involved, so the session zone cannot shift the
+    value. Text in any other form, and impossible dates or times (September
+    31, hour 25, minute or second 60 and above) give NULL.
     """
+    regex, fields = _time_regex(pattern)
     text = _col(c)
-    part = [F.regexp_extract(text, _LOCAL_TIME, i).try_cast("int") for i in range(1, 7)]
-    month, day, year, hour, minute, second = part
-    valid = text.rlike(_LOCAL_TIME) & (second < 60) & (minute < 60)
-    return F.when(valid, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+    value = {
+        field: F.regexp_extract(text, regex, i + 1).try_cast("int") for i, field in enumerate(fields)
+    }
+    zero = F.lit(0)
+    hour, minute, second = (value.get(f, zero) for f in ("hour", "minute", "second"))
+    valid = text.rlike(regex) & (second < 60) & (minute < 60)
+    made = F.try_make_timestamp_ntz(value["year"], value["month"], value["day"], hour, minute, second)
+    return F.when(valid, made)

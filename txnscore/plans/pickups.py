@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,6 +12,7 @@ from txnscore.functions.columns import local_time
 from txnscore.operators.reports import zero_filled
 from txnscore.operators.validate import lowercase_columns
 from txnscore.plans.common import PICKUPS
+from txnscore.schema import PICKUP_TIME_FORMAT
 from txnscore.sources.tables import read_table
 from txnscore.workspace import job_dir, path_exists
 
@@ -21,16 +23,24 @@ class UnparsedTimeError(ValueError):
     """Strict parsing met time text in no accepted form."""
 
 
-def parse_times(df: DataFrame, col: str = TIME, strict: bool = False) -> DataFrame:
-    """Replace ``col`` by its parsed time (M/d/yyyy H:mm:ss, no zone), NULL where it does not parse.
+def parse_times(
+    df: DataFrame,
+    col: str = TIME,
+    strict: bool = False,
+    formats: Sequence[str] = (PICKUP_TIME_FORMAT,),
+) -> DataFrame:
+    """Replace ``col`` by its parsed time (no zone), NULL where it does not parse.
 
-    With ``strict``, non-NULL text that does not parse is an error naming one such value.
+    ``formats`` are tried in order and the first that parses wins. With
+    ``strict``, non-NULL text that parses in no format is an error naming one
+    such value.
     """
     text = F.col(f"`{col}`")
-    parsed = df.withColumn(col, local_time(text))
+    parsed_value = F.coalesce(*[local_time(text, f) for f in formats])
+    parsed = df.withColumn(col, parsed_value)
     if strict:
         bad = (
-            df.where(text.isNotNull() & local_time(text).isNull())
+            df.where(text.isNotNull() & parsed_value.isNull())
             .select(text)
             .limit(1)
             .collect()
