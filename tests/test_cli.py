@@ -25,3 +25,12 @@ def test_runs_a_job_into_a_folder(spark, scratch):
 def test_unknown_job_is_refused():
     with pytest.raises(SystemExit):
         main(["no_such_job", "/nowhere"])
+
+
+def test_job_parameters_are_typed(spark, scratch):
+    out = os.path.join(scratch, "nine")
+    assert main(["pickups_at_hour", data_dir("sf0.001"), "--set", "hour=9", "--output", out]) == 0
+    hours = {r.h for r in spark.read.parquet(out).selectExpr("hour(date_time) AS h").distinct().collect()}
+    assert hours == {9}
+    with pytest.raises(SystemExit):
+        main(["pickups_at_hour", data_dir("sf0.001"), "--set", "minute=3"])

@@ -1,11 +1,14 @@
 """Run one job from the command line.
 
-    python -m txnscore JOB SOURCE_DIR [--output URI] [--format parquet|csv] [--show N]
+    python -m txnscore JOB SOURCE_DIR [--set KEY=VALUE ...] [--output URI] [--format parquet|csv] [--show N]
     spark-submit txnscore/__main__.py JOB SOURCE_DIR --output URI
 
 JOB is the name of a job function in ``txnscore.plans`` or
 ``txnscore.streaming.jobs`` (``python -m txnscore --list`` prints them).
-With ``--output`` the result is written there, replacing what was there;
+``--set`` passes a job's optional parameters, such as ``--set hour=9`` for
+the pickup jobs or ``--set k=25`` for the top destinations, converted to the
+type of the parameter's default. With ``--output`` the result is written
+there, replacing what was there;
 otherwise its first rows are shown. The Spark session comes from the
 environment (``spark-submit`` options or ``spark-defaults.conf``).
 """
@@ -47,6 +50,24 @@ def jobs() -> dict:
     return found
 
 
+def parameters(job, settings: list[str]) -> dict:
+    """KEY=VALUE settings as keyword arguments of ``job``, typed like their defaults."""
+    accepted = {
+        name: p.default
+        for name, p in inspect.signature(job).parameters.items()
+        if p.default is not inspect.Parameter.empty
+    }
+    out = {}
+    for item in settings:
+        key, sep, text = item.partition("=")
+        if not sep or key not in accepted:
+            names = ", ".join(sorted(accepted)) or "none"
+            raise ValueError(f"cannot set {item!r}; this job takes: {names}")
+        default = accepted[key]
+        out[key] = type(default)(text) if isinstance(default, (int, float)) else text
+    return out
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="txnscore", description="Run one txnscore job.")
     parser.add_argument("job", nargs="?", help="job name, such as fraud_rate_by_type")
@@ -55,6 +76,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--show", type=int, default=20, help="rows to show without --output")
     parser.add_argument("--list", action="store_true", help="list the job names and stop")
+    parser.add_argument(
+        "--set", action="append", default=[], metavar="KEY=VALUE", help="an optional job parameter"
+    )
     args = parser.parse_args(argv)
 
     registry = jobs()
@@ -66,8 +90,13 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; --list shows the names")
 
+    job = registry[args.job]
+    try:
+        options = parameters(job, args.set)
+    except ValueError as err:
+        parser.error(str(err))
     spark = SparkSession.builder.appName(f"txnscore {args.job}").getOrCreate()
-    result: DataFrame = registry[args.job](spark, args.source)
+    result: DataFrame = job(spark, args.source, **options)
     if args.output:
         if args.format == "csv":
             from txnscore.sources.csv import write_csv
