@@ -235,3 +235,18 @@ def test_scoring_run_writes_shares_and_preview(spark):
     assert spark.read.parquet(f"{folder}/preview").count() == 20
     exported = spark.read.option("header", "true").csv(f"{folder}/scored")
     assert exported.count() == scored.count()
+
+
+def test_quarantine_tables_split_the_feed(spark):
+    from txnscore.workspace import job_dir
+
+    source = data_dir("odd")
+    raw = read_table(spark, source, "transfers")
+    cleaning.quarantine_bad_transfers(spark, source)
+    folder = job_dir(spark, "quarantine", source)
+    clean = spark.read.parquet(f"{folder}/_table=clean")
+    held = spark.read.parquet(f"{folder}/_table=quarantine")
+    assert held.where("problem IS NULL").count() == 0
+    assert clean.where("problem IS NOT NULL").count() == 0
+    assert clean.count() + held.count() == raw.count()
+    assert clean.drop("problem").exceptAll(raw).count() == 0
