@@ -65,7 +65,7 @@ class WordEncoder(dict):
         latin, lower = word.isascii() or max(word) < "\u0250", word.lower()
         if latin and lower.isalpha():
             ids = self._packed(self._merger(lower + "\0"))
-        elif latin and word[-1:] in (".", ",") and word[:-1].isalpha():
+        elif latin and word[-1:] in (".", ",") and lower[:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1]]
         elif latin and word.isprintable() and "<|" not in word:
             ids = self._packed(self._merger("\0".join([*self._parts(lower), ""])))
