@@ -22,13 +22,14 @@ from txnscore.llm.near_duplicates import WordHashes
 from txnscore.llm.wordgrams import batches_of_texts
 from txnscore.sources.tables import read_table
 
-# Windows start at every fourth word, and items are embedded from each of their first four.
+# Windows start at every fourth word, and items are embedded from every word of their first half.
 STRIDE = 4
 # Steps of the walk. Each start in an item takes the longest walk that stays within the item.
 WALKS = (12, 24, 48)
 SAMPLED = 4
 MOST_EDITS = 0.2
 _SHORT = 12
+_PLACES = 1 << 20
 _FILTER = 1 << 18
 
 
@@ -99,18 +100,19 @@ class ItemIndex:
         ends = np.zeros(WALKS[-1] + STRIDE, dtype=np.uint32)
         laid = np.concatenate([part for at in long for part in (self._items[at][1], ends)])
         first = np.cumsum(sizes[long] + len(ends)) - sizes[long] - len(ends)
-        starts = (first[:, None] + np.arange(STRIDE)).ravel()
-        source = (long[:, None] * STRIDE + np.arange(STRIDE)).ravel()
-        written, places = random_walks(laid, starts, WALKS[-1])
-        inside = places < np.repeat(first + sizes[long], STRIDE)
-        taken = np.zeros(len(starts), dtype=bool)
+        tried = np.maximum(STRIDE, sizes[long] // 2)
+        within = np.arange(tried.sum()) - np.repeat(np.cumsum(tried) - tried, tried)
+        source = np.repeat(long, tried) * _PLACES + within
+        written, places = random_walks(laid, np.repeat(first, tried) + within, WALKS[-1])
+        inside = places < np.repeat(first + sizes[long], tried)
+        taken = np.zeros(len(source), dtype=bool)
         for steps in WALKS[::-1]:
             fits = np.flatnonzero(inside[steps - 1] & ~taken)
             taken[fits] = True
             if len(fits):
                 keys = sampled_keys(written[:steps, fits], self._tables)
                 self._walks[steps] = [self._table(key, source[fits]) for key in keys]
-        for at in np.unique(source[~taken] // STRIDE):
+        for at in np.unique(source[~taken & (within < STRIDE)] // _PLACES):
             self._short.append((int(at), b" " + b" ".join(words_of(items[at][1].lower())) + b" "))
 
     @staticmethod
@@ -156,8 +158,8 @@ class ItemIndex:
                     high = np.searchsorted(keys, key[maybe], "right")
                     for window, a, b in zip(maybe[high > low], low[high > low], high[high > low]):
                         for found in source[a:b]:
-                            start = int(within[part + window]) - int(found) % STRIDE
-                            possible.add((int(owner[part + window]), int(found) // STRIDE, start))
+                            start = int(within[part + window]) - int(found) % _PLACES
+                            possible.add((int(owner[part + window]), int(found) // _PLACES, start))
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         for text, at, start in sorted(possible):
             number, item = self._items[at]

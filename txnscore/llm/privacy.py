@@ -172,14 +172,16 @@ def find_private_data(docs: DataFrame, **thresholds: float) -> DataFrame:
 def sanitised(docs: DataFrame, **thresholds: float) -> DataFrame:
     """``docs`` with private data in ``text`` generalised to its kind, such as ``[EMAIL]``.
 
-    All columns stay; ``n_chars`` follows the new text if the table has it.
+    All columns stay; ``n_chars``, if the table has it, follows a changed text.
     """
     found = find_private_data(docs, **thresholds)
-    text = F.when(F.size("private") > 0, masked(F.col("text"), F.col("private"))).otherwise(F.col("text"))
-    clean = found.withColumn("text", text)
+    holds = F.size("private") > 0
+    clean = found.withColumn(
+        "text", F.when(holds, masked(F.col("text"), F.col("private"))).otherwise(F.col("text"))
+    )
     if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        clean = clean.withColumn("n_chars", F.length("text").cast(kind))
+        counted = F.length("text").cast(docs.schema["n_chars"].dataType)
+        clean = clean.withColumn("n_chars", F.when(holds, counted).otherwise(F.col("n_chars")))
     return clean.select(*docs.columns)
 
 

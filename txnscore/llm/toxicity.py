@@ -205,7 +205,7 @@ class ToxicityScorer:
         return out
 
 
-def train_network(texts: list[str], toxic: list[int], steps: int = 400, seed: int = 11) -> ToxicityNetwork:
+def train_network(texts: list[str], toxic: list[int], steps: int = 300, seed: int = 11) -> ToxicityNetwork:
     """Train on texts of which only the whole is labelled.
 
     First every window takes its text's label. Later, only the windows of toxic texts
@@ -219,6 +219,12 @@ def train_network(texts: list[str], toxic: list[int], steps: int = 400, seed: in
     number: dict[str, int] = {}
     words = [number.setdefault(w, len(number)) for words in each for w in words]
     vocabulary, places = np.array(list(number), dtype=object), np.array(words, dtype=np.int64)
+    # What only one or two texts use says nothing about others; its vectors stay at zero.
+    in_texts = np.bincount(
+        np.unique(places * len(counts) + np.repeat(np.arange(len(counts)), counts)) // len(counts)
+    )
+    gram_of, bucket = word_grams(vocabulary.tolist(), _SIZES, _BUCKETS)
+    rare = np.bincount(bucket, in_texts[gram_of], minlength=_BUCKETS) < 3
     owner, first = windows_of(counts)
     end = np.cumsum(counts)[owner]
     label = np.asarray(toxic)[owner]
@@ -227,7 +233,8 @@ def train_network(texts: list[str], toxic: list[int], steps: int = 400, seed: in
     if not len(bad) or not len(good):
         return network
     for step in range(steps):
-        if step and step % max(1, steps // 8) == 0:
+        network.parts["grams"][rare] = 0
+        if step and step % max(1, steps // 6) == 0:
             scorer = ToxicityScorer(network, remembered=len(vocabulary))
             known = scorer.places(vocabulary.tolist())[places]
             scores = scorer.window_scores(known, counts)[1]
@@ -242,6 +249,7 @@ def train_network(texts: list[str], toxic: list[int], steps: int = 400, seed: in
         words = places[np.minimum(where, len(places) - 1)]
         used, within = np.unique(words, return_inverse=True)
         network.learn(vocabulary[used].tolist(), within.reshape(words.shape), real, label[picked])
+    network.parts["grams"][rare] = 0
     return network
 
 
