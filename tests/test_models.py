@@ -165,3 +165,17 @@ def test_point_models_by_name(spark):
     assert result.accuracy > majority
     with pytest.raises(KeyError):
         points.evaluate_named_model(spark, source, "no_such_model")
+
+
+def test_models_do_not_depend_on_how_rows_arrive(spark):
+    rows = spark.range(3_000).selectExpr(
+        "cast(hash(id) % 1000 as double) AS a", "cast(hash(id, 1) % 50 as double) AS b"
+    )
+    rows = rows.selectExpr("a", "b", "int(a * b > 3000 or a < -700) AS label")
+    for algorithm in ("boosted_trees", "random_forest"):
+        settings = ModelSettings(
+            model_name="m", algorithm=algorithm, label="label", features=("a", "b"),
+            num_trees=5, max_iter=4, max_depth=4, step_size=0.3, seed=3,
+        )
+        trees = [fit(settings, rows.repartition(n)).stages[-1].toDebugString for n in (2, 11)]
+        assert trees[0].split("\n")[1:] == trees[1].split("\n")[1:]

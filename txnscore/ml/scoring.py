@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.ml import PipelineModel
@@ -13,22 +14,27 @@ from txnscore.ml.settings import FEATURE_VECTOR, PREDICTION, ModelSettings
 from txnscore.operators.validate import drop_incomplete, require_columns
 
 
+# Rows per partition of a training set, and the fewest partitions it is spread over.
+ROWS_PER_PARTITION = 1_000_000
+LEAST_PARTITIONS = 8
+
+
 def training_rows(train: DataFrame, features, label: str) -> DataFrame:
-    """The feature and label columns of complete rows, spread over every core
-    and cached for the passes a fit makes. Unpersist it when done.
+    """The feature and label columns of complete rows, cached for the passes a fit makes.
+    Unpersist it when done.
 
-    Rows with a missing feature or label are left out, since a tree cannot
-    learn from NaN. Each boosting round or tree level is one pass, run as one
-    task per partition, so a small input is spread over all cores; a large
-    input already has more partitions and is left as it is.
+    Rows with a missing feature or label are left out, since a tree cannot learn from NaN.
+    Tree learners draw samples per partition, so rows are placed by a hash of their values,
+    in a number of partitions that follows from their count, and sorted there: the same rows
+    give the same model however they arrive and however large the cluster is.
     """
     names = [*features, label]
     require_columns(train, names)
-    rows = drop_incomplete(train.select(*[F.col(f"`{n}`") for n in names]))
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        rows = rows.repartition(cores)
-    return rows.persist()
+    columns = [F.col(f"`{n}`") for n in names]
+    rows = drop_incomplete(train.select(*columns))
+    partitions = max(LEAST_PARTITIONS, math.ceil(rows.count() / ROWS_PER_PARTITION))
+    placed = rows.repartition(partitions, F.xxhash64(*columns))
+    return placed.sortWithinPartitions(*columns).persist()
 
 
 def fit(settings: ModelSettings, train: DataFrame) -> PipelineModel:

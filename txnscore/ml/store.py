@@ -7,12 +7,14 @@ the older model. Loading reads the store each time; nothing is cached.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscore.ml.settings import BOOSTED, FOREST
-from txnscore.workspace import path_exists
+from txnscore.workspace import child_names, move, path_exists
 
 
 class ModelNotFoundError(LookupError):
@@ -26,14 +28,27 @@ def model_uri(store: str, name: str) -> str:
 
 
 def publish_model(model: PipelineModel, store: str, name: str) -> str:
-    """Save ``model`` as ``name``, replacing any model stored under that name."""
-    uri = model_uri(store, name)
-    model.write().overwrite().save(uri)
+    """Save ``model`` as ``name``, replacing any model stored under that name.
+
+    The model is written beside the store's models and moved into place when it is
+    complete, so an interrupted save leaves the earlier model as it was. That one is
+    moved to ``_replaced`` and kept.
+    """
+    uri, turn = model_uri(store, name), uuid.uuid4().hex
+    new = f"{store.rstrip('/')}/_saving/{name}-{turn}"
+    model.write().save(new)
+    spark = SparkSession.getActiveSession()
+    if path_exists(spark, uri):
+        move(spark, uri, f"{store.rstrip('/')}/_replaced/{name}-{turn}")
+    move(spark, new, uri)
     return uri
 
 
 def has_model(spark: SparkSession, store: str, name: str) -> bool:
-    return path_exists(spark, model_uri(store, name) + "/metadata")
+    """Whether a complete model is stored under ``name``: saving ends with its last stage."""
+    stages = child_names(spark, model_uri(store, name) + "/stages")
+    last = f"{model_uri(store, name)}/stages/{max(stages, default='')}"
+    return bool(stages) and path_exists(spark, last + "/data/_SUCCESS")
 
 
 def load_model(spark: SparkSession, store: str, name: str) -> PipelineModel:

@@ -28,7 +28,7 @@ from txnscore.plans.common import (
 from txnscore.plans.training import prepare_training_set, read_holdout
 from txnscore.schema import ARRIVAL, FEATURES, KEY, LABEL
 from txnscore.sources.csv import read_csv, write_csv
-from txnscore.workspace import job_dir, path_exists
+from txnscore.workspace import job_dir
 
 
 def scored_transfers(spark: SparkSession, source: str) -> DataFrame:
@@ -84,8 +84,9 @@ def fraud_verdict_share_by_type(spark: SparkSession, source: str) -> DataFrame:
 
 
 def preview_scored_rows(spark: SparkSession, source: str, n: int = 20) -> DataFrame:
-    """The first ``n`` scored transfers by txn_id, then arrival."""
-    return first_rows(scored_transfers(spark, source), n, [F.col(KEY).asc(), F.col(ARRIVAL).asc()])
+    """The first ``n`` transfers by txn_id, then arrival, with their scores. Only they are scored."""
+    first = first_rows(transfers(spark, source), n, [F.col(KEY).asc(), F.col(ARRIVAL).asc()])
+    return score(first, published_model(spark, source), verdict="verdict")
 
 
 def daily_model_accuracy(spark: SparkSession, source: str) -> DataFrame:
@@ -113,8 +114,7 @@ def score_holdout_csv(spark: SparkSession, source: str) -> DataFrame:
     accuracy and rows called Fraud."""
     model = published_model(spark, source)
     uri = holdout_uri(spark, source)
-    if not path_exists(spark, uri):
-        prepare_training_set(spark, source)
+    prepare_training_set(spark, source)  # an earlier file may come from an older table
     holdout = require_columns(read_holdout(spark, uri), FEATURES)
     scored = score(holdout, model)
     lab, pred = F.col(LABEL), F.col("prediction")
@@ -148,7 +148,7 @@ def detect_fraud(df: DataFrame, model, export: str | None = None, preview_rows:
     require_columns(df, FEATURES)
     scored = score(df, model, verdict="verdict")
     order = [F.col(c).asc() for c in (KEY, ARRIVAL) if c in df.columns]
-    preview = first_rows(scored, preview_rows, order)
+    preview = score(first_rows(df, preview_rows, order), model, verdict="verdict")
     if not export:
         return FraudReport(scored, verdict_share(scored), preview)
     seen = Observation("verdicts")

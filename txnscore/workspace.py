@@ -76,6 +76,15 @@ def path_exists(spark: SparkSession, uri: str) -> bool:
     return bool(fs.exists(path))
 
 
+def move(spark: SparkSession, uri: str, target: str) -> None:
+    """Move a folder to ``target``, which must not exist yet, on the same file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(uri).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(path(target).getParent())
+    if not fs.rename(path(uri), path(target)):
+        raise OSError(f"could not move {uri} to {target}")
+
+
 def child_names(spark: SparkSession, uri: str) -> list[str]:
     """Names of the entries directly under ``uri``; empty if it does not exist."""
     jvm = spark.sparkContext._jvm
