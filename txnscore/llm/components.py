@@ -45,7 +45,6 @@ def connected_components(links: DataFrame) -> DataFrame:
             .distinct()
         )
         # Then it hangs itself and its smaller partners on the smallest of them.
-        large = stored(large, "large-star")
         joined = large.join(_nearest(large), "high")
         edges = stored(
             joined.select(F.col("low").alias("high"), F.col("least").alias("low"))
