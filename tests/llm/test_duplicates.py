@@ -50,9 +50,26 @@ def test_documents_group_as_by_all_pairs(spark):
             rows.append((len(rows), " ".join(text)))
     sets = {i: {tuple(t.split()[k : k + 5]) for k in range(76)} for i, t in rows}
     linked = [(a, b) for a in sets for b in sets if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
-    found = group_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r["doc_id"]: r["component_id"] for r in found} == _groups(list(sets), linked)
-    assert all(r["n_shingles"] == len(sets[r["doc_id"]]) for r in found)
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    for small_bucket in (32, 2):
+        found = group_documents(table, small_bucket).collect()
+        assert {r["doc_id"]: r["component_id"] for r in found} == _groups(list(sets), linked)
+        assert all(r["n_shingles"] == len(sets[r["doc_id"]]) for r in found)
+
+
+def test_groups_around_one_template_are_told_apart(spark):
+    """Texts that share buckets with an unlike, smallest one are still linked with each other."""
+    common, rows = [f"c{i}" for i in range(100)], []
+    for group in range(12):
+        own = [f"g{group}x{i}" for i in range(24)]
+        for copy in range(1 + group % 3):
+            rows.append((len(rows), " ".join([*common, *own[: 24 - copy]])))
+    sets = {i: {tuple(t.split()[k : k + 5]) for k in range(len(t.split()) - 4)} for i, t in rows}
+    linked = [(a, b) for a in sets for b in sets if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    for small_bucket in (32, 2):
+        found = group_documents(table, small_bucket).collect()
+        assert {r["doc_id"]: r["component_id"] for r in found} == _groups(list(sets), linked)
 
 
 def test_odd_documents_link_with_nothing(odd_docs, no_docs):

@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnscore.llm.storage import stored
 
 
+def least_reached(near: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each of ``ids``, the smallest one reachable through the links of the square table ``near``."""
+    least = ids
+    while len(ids):
+        reached = np.where(near, least[None], np.iinfo(np.int64).max).min(axis=1)
+        reached = np.minimum(reached, least)
+        if (reached == least).all():
+            break
+        least = reached
+    return least
+
+
 def _nearest(links: DataFrame) -> DataFrame:
     """For each node on the ``high`` side, its smallest partner. Hubs are reduced before the shuffle."""
     return links.groupBy("high").agg(F.min("low").alias("least"))

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscore.llm.components import connected_components
+from txnscore.llm.components import connected_components, least_reached
 from txnscore.llm.storage import stored
 from txnscore.sources.tables import read_table
 
@@ -60,13 +60,7 @@ def compare_block(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     near = np.concatenate(links)
     linked = np.flatnonzero(near.any(axis=1))
     near = near[np.ix_(linked, linked)]
-    least = ids[linked]
-    while len(linked):
-        reached = np.where(near, least[None], np.iinfo(np.int64).max).min(axis=1)
-        reached = np.minimum(reached, least)
-        if (reached == least).all():
-            break
-        least = reached
+    least = least_reached(near, ids[linked])
     return pd.DataFrame({"rep": ids[linked], "n_links": near @ copies[linked], "joined": least})
 
 
@@ -166,6 +160,8 @@ def _compare(distinct: DataFrame, centres: np.ndarray, threshold: float, border:
         .withColumn("second", F.greatest("own", "partner"))
         .withColumn("side", (F.col("own") != F.col("first")).cast("int"))
     )
+    # The join dealt rows by cell alone; each pair of blocks needs a task of its own.
+    pairs = pairs.repartition("cell", "first", "second")
     return pairs.groupBy("cell", "first", "second").applyInPandas(
         lambda rows: compare_block(rows, threshold), "rep long, n_links long, joined long"
     )

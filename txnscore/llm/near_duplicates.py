@@ -14,11 +14,11 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from txnscore.llm.components import connected_components
+from txnscore.llm.components import connected_components, least_reached
 from txnscore.llm.storage import stored
 from txnscore.sources.tables import read_table
 
@@ -26,8 +26,8 @@ SHINGLE = 5
 PLACES, BAND = 128, 4
 # Percent of the union that two sets must share.
 SIMILARITY = 75
-# Buckets of up to so many documents are compared in full; larger ones through pivots.
-_SMALL_BUCKET = 32
+# A block of a large bucket holds about so many documents or shingles.
+_BLOCK, _BLOCK_SHINGLES = 128, 400_000
 _ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], dtype=np.uint64)
 
 
@@ -135,54 +135,103 @@ def alike(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         yield pd.Series(found, dtype=bool)
 
 
-def _candidates(buckets: DataFrame, turn: int) -> DataFrame:
-    """Pairs ``a < b`` of different groups to compare within each bucket.
+def _stars(banded: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of each document with the smallest one of each of its buckets."""
+    first = F.min(F.struct("rep", "n_shingles")).alias("first")
+    pairs = banded.join(banded.groupBy("band").agg(first), "band")
+    return (
+        pairs.where(F.col("rep") != F.col("first.rep"))
+        .where(_close_in_size(F.col("n_shingles"), F.col("first.n_shingles")))
+        .select(F.col("first.rep").alias("a"), F.col("rep").alias("b"))
+        .distinct()
+    )
 
-    Large buckets give each document one partner, the bucket's pivot of this turn.
-    """
-    order = F.col("rep") if turn == 0 else F.xxhash64("rep", F.lit(turn))
-    first = F.struct(order.alias("order"), "rep", "component", "n_shingles")
-    summary = buckets.groupBy("band").agg(
-        F.min(first).alias("pivot"),
-        F.count("*").alias("held"),
-        F.min("component").alias("low"),
-        F.max("component").alias("high"),
+
+def _close_in_size(one: Column, other: Column) -> Column:
+    """Whether sets of these sizes can be alike at all."""
+    return 100 * F.least(one, other) >= SIMILARITY * F.greatest(one, other)
+
+
+def _pairs_within(small: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of different groups that share one of the ``small`` buckets."""
+    left = small.select("band", F.col("rep").alias("a"), F.col("component").alias("of_a"), F.col("n_shingles").alias("in_a"))
+    right = small.select("band", F.col("rep").alias("b"), F.col("component").alias("of_b"), F.col("n_shingles").alias("in_b"))
+    return (
+        left.join(right, "band")
+        .where((F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b")))
+        .where(_close_in_size(F.col("in_a"), F.col("in_b")))
+        .select("a", "b")
+        .distinct()
     )
-    mixed_up = buckets.join(summary.where(F.col("low") < F.col("high")), "band")
-    star = mixed_up.select(
-        "rep", "component", "n_shingles",
-        F.col("pivot.rep").alias("other"),
-        F.col("pivot.component").alias("other_component"),
-        F.col("pivot.n_shingles").alias("other_shingles"),
+
+
+def linked_in_block(texts: list[str], ids: np.ndarray) -> pd.DataFrame:
+    """Links ``a, b`` that join whatever is alike among ``texts``, without listing all pairs.
+
+    Common shingles are counted by matrix products over a few thousand shingles at a time.
+    """
+    hashes = WordHashes()
+    sets = [shingles(text, hashes) for text in texts]
+    sizes = np.array([len(found) for found in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    # Shingles of one text only cannot be common.
+    place = np.cumsum(times > 1) - 1
+    owner, column = owner[times[column] > 1], place[column[times[column] > 1]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    both = np.zeros((len(sets), len(sets)))
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4_096):
+        low, high = np.searchsorted(column, [start, start + 4_096])
+        held = np.zeros((len(sets), 4_096), dtype=np.float32)
+        held[owner[low:high], column[low:high] - start] = 1
+        both += held @ held.T
+    near = 100 * both >= SIMILARITY * (sizes[:, None] + sizes[None] - both)
+    least = least_reached(near, ids)
+    return pd.DataFrame({"a": least, "b": ids})[least != ids]
+
+
+def _links_within(docs: DataFrame, large: DataFrame) -> DataFrame:
+    """Links between different groups that share one of the ``large`` buckets.
+
+    Most of such a bucket usually belongs to one group already. The others are compared with
+    each other and with that group, block by block, each pair of blocks in a task of its own.
+    """
+    settled = F.col("component") == F.col("main")
+    blocks = F.ceil(F.greatest(F.count("*") / _BLOCK, F.sum("n_shingles") / _BLOCK_SHINGLES)).cast("int")
+    counts = large.groupBy("band", settled.alias("settled")).agg(blocks.alias("blocks"))
+    counts = counts.groupBy("band").agg(
+        F.coalesce(F.max(F.when(F.col("settled"), F.col("blocks"))), F.lit(0)).alias("main_blocks"),
+        F.max(F.when(~F.col("settled"), F.col("blocks"))).alias("other_blocks"),
     )
-    small = mixed_up.where((F.col("held") > 2) & (F.col("held") <= _SMALL_BUCKET)).select(
-        "band", "rep", "component", "n_shingles"
+    own = F.when(settled, F.pmod(F.xxhash64("rep"), "main_blocks")).otherwise(
+        F.col("main_blocks") + F.pmod(F.xxhash64("rep"), "other_blocks")
     )
-    partner = small.select(
-        "band",
-        F.col("rep").alias("other"),
-        F.col("component").alias("other_component"),
-        F.col("n_shingles").alias("other_shingles"),
+    last = F.col("main_blocks") + F.col("other_blocks") - 1
+    met = F.explode(F.sequence(F.when(settled, F.col("main_blocks")).otherwise(F.lit(0)), last))
+    dealt = (
+        large.join(counts, "band")
+        .withColumn("own", own.cast("int"))
+        .withColumn("met", met)
+        .select("band", "rep", F.least("own", "met").alias("first"), F.greatest("own", "met").alias("second"))
     )
-    full = small.join(partner, "band").where(F.col("rep") < F.col("other")).drop("band")
-    fewer, more = F.least("n_shingles", "other_shingles"), F.greatest("n_shingles", "other_shingles")
-    pairs = star if turn == 0 else star.union(full)
+    key = ["band", "first", "second"]
     return (
-        pairs.where(F.col("component") != F.col("other_component"))
-        .where(100 * fewer >= SIMILARITY * more)
-        .select(F.least("rep", "other").alias("a"), F.greatest("rep", "other").alias("b"))
+        dealt.join(_texts_of(docs, dealt.select("rep")).withColumnRenamed("doc_id", "rep"), "rep")
+        .repartition(*key)
+        .groupBy(*key)
+        .applyInPandas(lambda rows: linked_in_block(rows["text"].tolist(), rows["rep"].to_numpy()), "a long, b long")
         .distinct()
     )
 
 
-def group_documents(docs: DataFrame, most_turns: int = 8) -> DataFrame:
+def group_documents(docs: DataFrame, small_bucket: int = 32) -> DataFrame:
     """Group the rows of ``docs`` (``doc_id, text``) whose shingle sets are alike.
 
     Returns ``doc_id, n_shingles, component_id, kept`` for every row. Equal sets form one
-    class, of which only the smallest id is compared. In the first turn each document of a
-    bucket meets the bucket's smallest; later turns look only at buckets that still hold
-    several groups, compare small ones in full and large ones with ever new pivots, and
-    end when a turn finds no link. Texts without words, and rows without a ``doc_id``, are
+    class, of which only the smallest id is compared. First each document of a bucket meets the
+    bucket's smallest. Then every bucket that still holds several groups is compared in full:
+    pair by pair with up to ``small_bucket`` documents, in blocks beyond. Texts without words, and rows without a ``doc_id``, are
     linked with nothing. Other columns are ignored.
     """
     signed = stored(signatures(docs), "signatures")
@@ -196,29 +245,28 @@ def group_documents(docs: DataFrame, most_turns: int = 8) -> DataFrame:
     banded = classes.select("rep", "n_shingles", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").count().where(F.col("count") > 1)
     buckets = stored(banded.join(shared.select("band"), "band"), "buckets")
-    buckets = buckets.withColumn("component", F.col("rep"))
-    tried = links = groups = None
-    for turn in range(most_turns):
-        pairs = _candidates(buckets, turn)
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "pairs")
-        new = stored(_confirmed(docs, pairs), "confirmed")
-        if new.isEmpty():
-            break
-        tried = pairs if tried is None else tried.union(pairs)
-        links = new if links is None else links.union(new)
-        groups = connected_components(links).withColumnRenamed("node", "rep")
-        buckets = (
-            buckets.drop("component")
-            .join(groups, "rep", "left")
-            .withColumn("component", F.coalesce("component", "rep"))
-        )
-    named = classes.drop("bands")
-    if groups is not None:
-        named = named.join(groups, "rep", "left")
-    else:
-        named = named.withColumn("component", F.col("rep"))
+    links = stored(_confirmed(docs, stored(_stars(buckets), "pairs")), "links")
+    groups = connected_components(links).withColumnRenamed("node", "rep")
+    placed = buckets.join(groups, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
+    summary = placed.groupBy("band").agg(
+        F.count("*").alias("held"),
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+        F.min_by("component", F.xxhash64("rep")).alias("main"),
+    )
+    open_ = summary.where((F.col("held") > 2) & (F.col("low") < F.col("high"))).select("band", "held", "main")
+    left = stored(placed.join(open_, "band"), "open-buckets")
+    pairs = stored(_pairs_within(left.where(F.col("held") <= small_bucket)), "pairs")
+    more = _confirmed(docs, pairs)
+    large = left.where(F.col("held") > small_bucket)
+    if not large.isEmpty():
+        more = more.union(_links_within(docs, large))
+    more = stored(more, "links")
+    if not more.isEmpty():
+        # Groups stand for their documents, so that only what is new is joined again.
+        known = groups.select(F.col("rep").alias("a"), F.col("component").alias("b"))
+        groups = connected_components(known.union(more)).withColumnRenamed("node", "rep")
+    named = classes.drop("bands").join(groups, "rep", "left")
     component = F.coalesce("component", "rep", "doc_id")
     return (
         signed.drop("bands")
@@ -232,12 +280,16 @@ def group_documents(docs: DataFrame, most_turns: int = 8) -> DataFrame:
     )
 
 
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """One row ``doc_id, text`` for each document in the only column of ``ids``."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = texts.join(ids.toDF("doc_id").distinct(), "doc_id", "left_semi")
+    return stored(texts.groupBy("doc_id").agg(F.min("text").alias("text")), "compared-texts")
+
+
 def _confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The ``pairs`` of documents whose full shingle sets are alike."""
-    involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    texts = texts.join(involved, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text"))
-    texts = stored(texts, "compared-texts")
+    texts = _texts_of(docs, pairs.select("a").union(pairs.select("b")))
     left, right = texts.toDF("a", "left"), texts.toDF("b", "right")
     return pairs.join(right, "b").join(left, "a").where(alike("left", "right")).select("a", "b")
 
