@@ -34,6 +34,7 @@ CASES = [
     (cleaning.feed_replay_profile, cleaning.FEED_REPLAY_PROFILE_SQL),
     (training.split_shapes, training.SPLIT_SHAPES_SQL),
     (labels.latest_fraud_labels, labels.LATEST_FRAUD_LABELS_SQL),
+    (labels.label_reversal_rate, labels.LABEL_REVERSAL_RATE_SQL),
     (labels.attach_fraud_labels, labels.ATTACH_FRAUD_LABELS_SQL),
     (labels.fraud_report_agreement, labels.FRAUD_REPORT_AGREEMENT_SQL),
     (pickups.lowercase_pickup_columns, pickups.LOWERCASE_PICKUP_COLUMNS_SQL),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from tests.compare import normalised
@@ -12,8 +13,11 @@ from tests.conftest import data_dir
 from txnscore.ml.scoring import fit, score
 from txnscore.ml.settings import BOOSTED, FOREST, ModelSettings
 from txnscore.ml.store import publish_model
+from txnscore.operators.dedup import latest_verdicts
+from txnscore.operators.validate import MissingColumnsError
 from txnscore.plans import labels, pickups
 from txnscore.schema import FEATURES, FRAUD_REPORTS_DDL, PICKUPS_DDL, TRANSFERS_DDL
+from txnscore.sources.label_table import LabelTable
 from txnscore.sources.tables import read_table
 from txnscore.streaming import jobs
 
@@ -120,10 +124,44 @@ def test_label_upserts_are_order_free_and_replay_safe(spark, scratch):
     want = labels.latest_fraud_labels(spark, source)
     assert _multiset(got) == _multiset(want)
     table = jobs.LabelTable(spark, os.path.join(out, "labels"))
-    assert table.merge(reports, "epoch:0") is False
+    assert table.merge(reports, "0", feed="again") is True
+    assert table.merge(reports, "0", feed="again") is False
     assert _multiset(table.current()) == _multiset(want)
 
 
+def test_labels_after_growth_overlap_and_a_reset_checkpoint(spark, scratch):
+    reports = read_table(spark, data_dir("odd"), "fraud_reports")
+    want = _multiset(latest_verdicts(reports))
+    part = reports.where("txn_id % 3 = 0")
+    table = LabelTable(spark, os.path.join(scratch, "grown"))
+    table.merge(part, "0", feed="first")
+    table.merge(reports, "0", feed="grown")
+    table.merge(reports.where("txn_id % 2 = 0"), "0", feed="overlap")
+    assert _multiset(table.current()) == want
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "job")
+    land(part, landing, 1)
+    jobs.latest_labels_to(stream_of(spark, landing, FRAUD_REPORTS_DDL), out)
+    os.rename(os.path.join(out, "checkpoint"), os.path.join(out, "lost"))
+    land(reports.where("txn_id % 3 != 0 OR txn_id IS NULL"), landing, 1, start=1)
+    assert _multiset(jobs.latest_labels_to(stream_of(spark, landing, FRAUD_REPORTS_DDL), out)) == want
+
+
+def test_streams_follow_a_rewritten_file(spark, scratch, transfers):
+    source, file = os.path.join(scratch, "in"), os.path.join(scratch, "in", "transfers.parquet")
+    os.makedirs(source)
+    for rows in (transfers.where("txn_id % 5 = 0"), transfers):
+        parquet.write_table(rows.toArrow(), file)
+        assert jobs.stream_step_volume(spark, source).agg(F.sum("n")).first()[0] == rows.where("step IS NOT NULL").count()
+
+
+@pytest.mark.parametrize("job", [jobs.stream_score_transfers, jobs.stream_score_with_model_refresh])
+def test_streams_name_a_missing_feature(spark, scratch, transfers, job):
+    for name, rows in (("absent", transfers.drop("amount")), ("case", transfers.withColumnRenamed("amount", "Amount"))):
+        rows.write.parquet(os.path.join(scratch, name, "transfers.parquet"))
+        with pytest.raises(MissingColumnsError, match="amount"):
+            job(spark, os.path.join(scratch, name))
+
+
 def test_model_refresh_switches_without_restart(spark, scratch, transfers, model):
     store, out = os.path.join(scratch, "store"), os.path.join(scratch, "job")
     landing = os.path.join(scratch, "landing")

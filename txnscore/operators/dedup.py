@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnscore.schema import ARRIVAL, KEY, LABEL
@@ -35,10 +35,20 @@ def latest_verdicts(
     with a verdict, exact repeats included). Reports that tie on ``at`` are
     decided by their values, the same way every time.
     """
+    return newest_report(reports.where(F.col(label).isNotNull()), F.count(F.lit(1)), key, label, at, carry)
+
+
+def newest_report(
+    reports: DataFrame,
+    count: Column,
+    key: str = KEY,
+    label: str = LABEL,
+    at: str = "reported_at",
+    carry: tuple[str, ...] = ("channel",),
+) -> DataFrame:
+    """The newest row of each key, with the aggregate ``count`` as ``n_reports``."""
     newest = F.max(F.struct(F.col(at), F.col(label), *[F.col(c) for c in carry])).alias("_newest")
-    kept = reports.where(F.col(label).isNotNull()).groupBy(key).agg(
-        newest, F.count(F.lit(1)).alias("n_reports")
-    )
+    kept = reports.groupBy(key).agg(newest, count.alias("n_reports"))
     return kept.select(
         key,
         F.col(f"_newest.{label}").alias(label),

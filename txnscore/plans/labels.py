@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnscore.operators.dedup import first_arrival, latest_verdicts
@@ -22,12 +22,12 @@ def reports(spark: SparkSession, source: str) -> DataFrame:
 def latest_fraud_labels(spark: SparkSession, source: str) -> DataFrame:
     """Merge all fraud reports into the stored label table and return it.
 
-    The batch is identified by its content, so rerunning with the same reports
-    changes nothing.
+    The reports are identified by their content, so rerunning with the same ones
+    changes nothing, and of a grown table only the new ones count.
     """
     batch = reports(spark, source)
     table = LabelTable(spark, job_dir(spark, "labels", source))
-    table.merge(batch, "reports:" + fingerprint(batch))
+    table.merge(batch, "whole", feed=fingerprint(batch))
     return table.current()
 
 
@@ -59,6 +59,32 @@ def fraud_report_agreement(spark: SparkSession, source: str) -> DataFrame:
     return pair_counts(both, "feed_isFraud", "reported_isFraud")
 
 
+def label_reversal_rate(spark: SparkSession, source: str) -> DataFrame:
+    """Per channel, the share of reports that reverse the verdict before them on their transfer.
+
+    Reports of one transfer follow each other by time, then verdict, then channel; exact
+    repeats count once. They are compared within days, and each day's first report with the
+    last one of the transfer's day before, so that a transfer with very many reports is not
+    sorted in one task.
+    """
+    order = ["reported_at", LABEL, "channel"]
+    given = reports(spark, source).where(F.col(LABEL).isNotNull()).distinct()
+    given = given.withColumn("_day", F.to_date("reported_at"))
+    within = Window.partitionBy(KEY, "_day").orderBy(*order)
+    same_day = given.select("channel", LABEL, F.lag(LABEL).over(within).alias("_before"), F.lit(1).alias("_n"))
+    days = given.groupBy(KEY, "_day").agg(
+        F.min(F.struct(*order)).alias("_first"), F.max(F.struct(*order)).alias("_last")
+    )
+    before = F.lag(f"_last.{LABEL}").over(Window.partitionBy(KEY).orderBy("_day"))
+    next_day = days.select("_first.channel", f"_first.{LABEL}", before.alias("_before"), F.lit(0).alias("_n"))
+    counts = same_day.union(next_day).groupBy("channel").agg(
+        F.sum("_n").alias("n_reports"),
+        F.count("_before").alias("n_followups"),
+        F.count_if(F.col("_before") != F.col(LABEL)).alias("n_reversals"),
+    )
+    return counts.withColumn("reversal_rate", F.col("n_reversals") / F.col("n_reports"))
+
+
 # Reference SQL (DuckDB), over views named ``transfers`` and ``fraud_reports``.
 # Reports that tie on reported_at are decided by verdict, then channel, highest first.
 LATEST_FRAUD_LABELS_SQL = """
@@ -90,3 +116,15 @@ SELECT a.x AS feed_isFraud, b.x AS reported_isFraud,
        (SELECT count(*) FROM f JOIN l USING (txn_id) WHERE f.isFraud = a.x AND l.isFraud = b.x) AS n
 FROM v a, v b
 """
+
+LABEL_REVERSAL_RATE_SQL = """
+WITH r AS (SELECT DISTINCT * FROM fraud_reports WHERE isFraud IS NOT NULL),
+o AS (
+  SELECT channel, isFraud,
+         lag(isFraud) OVER (PARTITION BY txn_id ORDER BY reported_at NULLS FIRST, isFraud, channel NULLS FIRST) AS before
+  FROM r)
+SELECT channel, count(*) AS n_reports, count(before) AS n_followups,
+       count(*) FILTER (WHERE before <> isFraud) AS n_reversals,
+       count(*) FILTER (WHERE before <> isFraud) / count(*) AS reversal_rate
+FROM o GROUP BY channel
+"""

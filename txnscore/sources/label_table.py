@@ -1,28 +1,31 @@
-"""A keyed table of current fraud verdicts, updated by merging batches of reports.
+"""A keyed table of current fraud verdicts, fed by batches of reports.
 
-The table lives in one folder: ``data/v=<n>`` holds the whole table after the
-n-th merge, and ``commits/<n>-<digest>`` records which batch that merge
-applied (the digest of its id is in the folder name, so finding the version
-and the applied batches only lists names). A batch is merged at most once:
-merging a batch id that is already committed changes nothing, so a replayed
-stream batch or a rerun job cannot count reports twice. A merge that stops
-before its commit is simply redone.
+The table lives in one folder: ``batches`` holds one folder per merged batch, with its
+distinct reports and how often each occurs, so that merging costs what the batch costs. A
+batch appears there only when it is complete, and a batch that is there is not merged
+again: a replayed stream batch or a rerun job cannot count reports twice.
 
-Merging unions the current rows with the batch's newest verdict per key and
-aggregates by key once more: the newer report wins, and report counts add up.
+Batches of one feed add up. Feeds are taken to deliver the same reports, as when a grown
+report table is merged again or a stream starts over: a report then counts as often as the
+feed with most copies of it says, and only what is new changes the table.
 """
 
 from __future__ import annotations
 
 import hashlib
-import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscore.operators.dedup import latest_verdicts
+from txnscore.operators.dedup import newest_report
 from txnscore.schema import KEY, LABEL
-from txnscore.workspace import child_names
+from txnscore.workspace import move, path_exists
+
+REPORT = (KEY, LABEL, "reported_at", "channel")
+BATCH_DDL = (
+    "txn_id BIGINT, isFraud INT, reported_at TIMESTAMP_NTZ, channel STRING, copies BIGINT, feed STRING"
+)
 
 
 def fingerprint(df: DataFrame) -> str:
@@ -41,56 +44,25 @@ class LabelTable:
         self.spark = spark
         self.uri = uri.rstrip("/")
 
-    @staticmethod
-    def _digest(batch: str) -> str:
-        return hashlib.sha1(batch.encode("utf-8")).hexdigest()[:20]
-
-    def _commits(self) -> list[tuple[int, str]]:
-        """(version, batch digest) of every commit, from folder names alone."""
-        out = []
-        for name in child_names(self.spark, f"{self.uri}/commits"):
-            version, _, digest = name.partition("-")
-            if version.isdigit() and digest:
-                out.append((int(version), digest))
-        return sorted(out)
-
-    def version(self) -> int:
-        commits = self._commits()
-        return commits[-1][0] if commits else 0
-
-    def applied(self, batch: str) -> bool:
-        """Whether ``batch`` has been merged."""
-        digest = self._digest(batch)
-        return any(d == digest for _, d in self._commits())
-
     def current(self) -> DataFrame:
-        """The committed table; empty before the first merge."""
-        version = self.version()
-        if version == 0:
-            schema = "txn_id BIGINT, isFraud INT, reported_at TIMESTAMP_NTZ, channel STRING, n_reports BIGINT"
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(f"{self.uri}/data/v={version}")
-
-    def merge(self, reports: DataFrame, batch: str) -> bool:
-        """Merge a batch of reports; False when ``batch`` was merged before."""
-        commits = self._commits()
-        digest = self._digest(batch)
-        if any(d == digest for _, d in commits):
+        """The newest verdict of every key; empty before the first merge."""
+        batches = f"{self.uri}/batches"
+        if path_exists(self.spark, batches):
+            rows = self.spark.read.schema(BATCH_DDL).option("recursiveFileLookup", "true").parquet(batches)
+        else:
+            rows = self.spark.createDataFrame([], BATCH_DDL)
+        fed = rows.groupBy("feed", *REPORT).agg(F.sum("copies").alias("copies"))
+        reports = fed.groupBy(*REPORT).agg(F.max("copies").alias("copies"))
+        return newest_report(reports, F.sum("copies"))
+
+    def merge(self, reports: DataFrame, batch: str, feed: str) -> bool:
+        """Merge a batch of a feed; False when that feed's ``batch`` was merged before."""
+        name = hashlib.sha1(f"{feed}\n{batch}".encode()).hexdigest()
+        target = f"{self.uri}/batches/{name}"
+        if path_exists(self.spark, target):
             return False
-        version = commits[-1][0] if commits else 0
-        incoming = latest_verdicts(reports)
-        rows = incoming if version == 0 else self.current().unionByName(incoming)
-        newest = F.max(F.struct("reported_at", LABEL, "channel")).alias("_newest")
-        merged = rows.groupBy(KEY).agg(newest, F.sum("n_reports").alias("n_reports")).select(
-            KEY,
-            F.col(f"_newest.{LABEL}").alias(LABEL),
-            F.col("_newest.reported_at").alias("reported_at"),
-            F.col("_newest.channel").alias("channel"),
-            "n_reports",
-        )
-        merged.write.mode("overwrite").parquet(f"{self.uri}/data/v={version + 1}")
-        record = json.dumps({"version": version + 1, "batch": batch})
-        self.spark.createDataFrame([(record,)], "value STRING").coalesce(1).write.mode(
-            "overwrite"
-        ).text(f"{self.uri}/commits/{version + 1:08d}-{digest}")
+        counted = reports.where(F.col(LABEL).isNotNull()).groupBy(*REPORT).agg(F.count("*").alias("copies"))
+        staged = f"{self.uri}/incoming/{uuid.uuid4().hex}"
+        counted.withColumn("feed", F.lit(feed)).write.parquet(staged)
+        move(self.spark, staged, target)
         return True

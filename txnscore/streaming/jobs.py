@@ -9,8 +9,8 @@ to a sink that tolerates replays:
 * running aggregates keep their totals in the checkpointed state store and
   publish the whole (small, bounded) result after every batch, each batch to
   its own folder, so a replayed batch rewrites its own output only;
-* label upserts merge each batch into the label table, which skips batch ids
-  it has already applied.
+* label upserts merge each batch into the label table, which skips batches of
+  the same stream that it has already applied.
 
 ``run`` drives a job with ``availableNow``: it processes everything present and
 stops, which is how a scheduled job catches up. The same queries run
@@ -19,7 +19,8 @@ continuously with a processing-time trigger.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,8 +48,8 @@ from txnscore.schema import (
     TRANSFERS_DDL,
 )
 from txnscore.sources.label_table import LabelTable
-from txnscore.sources.tables import table_uri
-from txnscore.workspace import child_names, is_directory, job_dir
+from txnscore.sources.tables import read_table, table_uri
+from txnscore.workspace import child_names, file_version, is_directory, job_dir
 
 
 def read_stream(
@@ -71,19 +72,36 @@ def read_stream(
     return reader.load(folder)
 
 
-def table_stream(spark: SparkSession, source: str, table: str, ddl: str) -> DataFrame:
+def table_stream(
+    spark: SparkSession, source: str, table: str, ddl: str, needed: Iterable[str] = ()
+) -> DataFrame:
     """The named table of an input folder, read as a stream.
 
     A table stored as a folder of Parquet files is streamed from that folder,
     so new files landing in it are picked up; a table stored as one file is
-    streamed from the input folder, filtered to that file's name.
+    streamed from the input folder, filtered to that file's name. The declared
+    schema would fill absent columns with NULL, so files that are already there
+    are checked for the ``needed`` ones.
     """
     folder = table_uri(source, table)
-    if is_directory(spark, folder):
+    landing = is_directory(spark, folder)
+    if needed and (not landing or child_names(spark, folder)):
+        require_columns(read_table(spark, source, table), needed)
+    if landing:
         return read_stream(spark, folder, ddl)
     return read_stream(spark, source, ddl, files=f"{table}.parquet")
 
 
+def stream_dir(spark: SparkSession, job: str, source: str, table: str) -> str:
+    """The folder of a stream over a table of ``source``.
+
+    A folder of files only gains files and keeps its progress. A table stored as one
+    file changes by being rewritten, so each version of it is a new stream.
+    """
+    folder, uri = job_dir(spark, f"streams/{job}", source), table_uri(source, table)
+    return folder if is_directory(spark, uri) else f"{folder}/{file_version(spark, uri)}"
+
+
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Start a query that keeps its progress at ``checkpoint``.
 
@@ -138,9 +156,9 @@ def score_stream_to(stream: DataFrame, model, folder: str) -> DataFrame:
 
 
 def stream_score_transfers(spark: SparkSession, source: str) -> DataFrame:
-    stream = table_stream(spark, source, TRANSFERS, TRANSFERS_DDL)
+    stream = table_stream(spark, source, TRANSFERS, TRANSFERS_DDL, FEATURES)
     model = published_model(spark, source)
-    return score_stream_to(stream, model, job_dir(spark, "streams/scored_transfers", source))
+    return score_stream_to(stream, model, stream_dir(spark, "scored_transfers", source, TRANSFERS))
 
 
 def verdict_counts_to(stream: DataFrame, model, folder: str) -> DataFrame:
@@ -159,9 +177,9 @@ def verdict_counts_to(stream: DataFrame, model, folder: str) -> DataFrame:
 
 
 def stream_fraud_verdict_counts(spark: SparkSession, source: str) -> DataFrame:
-    stream = table_stream(spark, source, TRANSFERS, TRANSFERS_DDL)
+    stream = table_stream(spark, source, TRANSFERS, TRANSFERS_DDL, FEATURES)
     model = published_model(spark, source)
-    return verdict_counts_to(stream, model, job_dir(spark, "streams/verdict_counts", source))
+    return verdict_counts_to(stream, model, stream_dir(spark, "verdict_counts", source, TRANSFERS))
 
 
 def start_scoring_with_refresh(
@@ -210,9 +228,9 @@ def score_with_refresh_to(stream: DataFrame, store: str, name: str, folder: str)
 
 
 def stream_score_with_model_refresh(spark: SparkSession, source: str) -> DataFrame:
-    stream = table_stream(spark, source, TRANSFERS, TRANSFERS_DDL)
+    stream = table_stream(spark, source, TRANSFERS, TRANSFERS_DDL, FEATURES)
     published_model(spark, source)
-    folder = job_dir(spark, "streams/scored_with_refresh", source)
+    folder = stream_dir(spark, "scored_with_refresh", source, TRANSFERS)
     return score_with_refresh_to(stream, store_of(spark, source), PUBLISHED_MODEL, folder)
 
 
@@ -246,7 +264,7 @@ def step_volume_to(stream: DataFrame, folder: str, epoch_start: str = FEED_EPOCH
 
 def stream_step_volume(spark: SparkSession, source: str) -> DataFrame:
     stream = table_stream(spark, source, TRANSFERS, TRANSFERS_DDL)
-    return step_volume_to(stream, job_dir(spark, "streams/step_volume", source))
+    return step_volume_to(stream, stream_dir(spark, "step_volume", source, TRANSFERS))
 
 
 # ---------------------------------------------------------------- pickups
@@ -278,7 +296,7 @@ def hourly_pickups_to(stream: DataFrame, folder: str) -> DataFrame:
 
 def stream_hourly_pickups(spark: SparkSession, source: str) -> DataFrame:
     stream = table_stream(spark, source, PICKUPS, PICKUPS_DDL)
-    return hourly_pickups_to(stream, job_dir(spark, "streams/hourly_pickups", source))
+    return hourly_pickups_to(stream, stream_dir(spark, "hourly_pickups", source, PICKUPS))
 
 
 # ---------------------------------------------------------------- labels
@@ -290,7 +308,9 @@ def latest_labels_to(stream: DataFrame, folder: str) -> DataFrame:
     table = LabelTable(spark, f"{folder}/labels")
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        table.merge(batch, f"epoch:{epoch}")
+        # The checkpoint names its stream; after a reset, numbers start again under a new name.
+        record = spark.read.text(f"{folder}/checkpoint/metadata").first()
+        table.merge(batch, str(epoch), feed=json.loads(record["value"])["id"])
 
     run(stream.writeStream.foreachBatch(merge), f"{folder}/checkpoint")
     return table.current()
@@ -298,7 +318,7 @@ def latest_labels_to(stream: DataFrame, folder: str) -> DataFrame:
 
 def stream_latest_fraud_labels(spark: SparkSession, source: str) -> DataFrame:
     stream = table_stream(spark, source, FRAUD_REPORTS, FRAUD_REPORTS_DDL)
-    return latest_labels_to(stream, job_dir(spark, "streams/latest_labels", source))
+    return latest_labels_to(stream, stream_dir(spark, "latest_labels", source, FRAUD_REPORTS))
 
 
 # Reference SQL (DuckDB) for the final results of the aggregating streams, over

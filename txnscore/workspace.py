@@ -28,7 +28,7 @@ WORK_DIR_CONF = "spark.txnscore.workDir"
 # Version of the folder layout and of what jobs store in it. A library version
 # that stores things differently uses a new layout, so it never picks up a
 # stream checkpoint, label table or model written by an older one.
-LAYOUT = "v2"
+LAYOUT = "v3"
 MODEL_STORE_CONF = "spark.txnscore.modelStore"
 
 
@@ -101,3 +101,10 @@ def is_directory(spark: SparkSession, uri: str) -> bool:
     path = jvm.org.apache.hadoop.fs.Path(uri)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(path) and fs.getFileStatus(path).isDirectory())
+
+
+def file_version(spark: SparkSession, uri: str) -> str:
+    """Size and modification time of a file, which change when it is rewritten."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)
+    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+    return f"{status.getLen()}-{status.getModificationTime()}"
