@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept and returns a table with the
-same columns, except the last, which returns the places of token pieces in sequences.
+same columns, except the last, which returns token pieces and their places in sequences.
 """
 
 from __future__ import annotations
@@ -41,8 +41,8 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, source: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Where each document's token pieces lie in training sequences."""
-    return pack_documents(docs, with_ids=False)
+    """Each document's token pieces, with their ids and places in training sequences."""
+    return pack_documents(docs)
 
 
 STAGES = [

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import pack_sequences
 from txnscore.llm.packing import VOCABULARY, WordEncoder, pack_documents, pack_lengths
 from txnscore.llm.sharding import assign_shards
 
@@ -44,6 +45,12 @@ def test_sequences_give_the_documents_back(odd_docs, no_docs):
     assert pack_documents(no_docs).count() == 0
 
 
+def test_the_packed_corpus_holds_its_tokens(spark):
+    docs = spark.createDataFrame([(1, "a text to train on")], "doc_id long, text string")
+    (piece,) = pack_sequences(spark, docs, "").collect()
+    assert piece["ids"] == WordEncoder().encode("a text to train on") + bytes(4)
+
+
 def test_shards_have_equal_bytes_also_for_equal_rows(spark, odd_docs, no_docs):
     docs = spark.range(4_000).select(
         F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "copy").otherwise(F.repeat(F.lit("z"), F.col("id").cast("int") % 90)).alias("text")
