@@ -23,7 +23,7 @@ RULES = {
     "assign": r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*+[:=]\x20*+[\"']?([A-Za-z0-9+/_.=-]++)",
     "access": r"AKIA[A-Z0-9]{16,}+",
     "hex": r"(?<![0-9a-f])[0-9a-f]{24,}+",
-    "pem": r"-----BEGIN (?:[A-Z]++ )*+PRIVATE KEY-----",
+    "pem": r"-----BEGIN (?:(?!PRIVATE KEY-----)[A-Z]++ )*+PRIVATE KEY-----",
     "github": r"(?:ghp|gho|ghu|ghs|ghr)_[A-Za-z0-9]{36,}+",
     "slack": r"xox[abprs]-[A-Za-z0-9-]{10,}+",
     "jwt": r"eyJ[A-Za-z0-9_-]++\.eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++",
