@@ -54,7 +54,10 @@ def span_text(spans: Column) -> Column:
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """``text`` with each span replaced by its kind in brackets; of overlapping spans the first wins."""
+    """``text`` with each span replaced by its kind in brackets.
+
+    Overlapping spans are replaced together, by the kind of the first.
+    """
     begin = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
 
     def cut(done: Column, span: Column) -> Column:
@@ -63,7 +66,7 @@ def masked(text: Column, spans: Column) -> Column:
         later = span["start"] >= done["at"]
         return F.struct(
             F.when(later, F.concat(done["out"], kept, label)).otherwise(done["out"]).alias("out"),
-            F.when(later, span["end"]).otherwise(done["at"]).alias("at"),
+            F.greatest(done["at"], span["end"]).alias("at"),
         )
 
     rest = F.length(text)
