@@ -100,9 +100,28 @@ def test_benchmark_items_are_found_despite_edits(spark, odd_docs, no_docs):
         around = f"{_text('yy', number, 33 + number)} %s {_text('yy', 50 + number, 70)}"
         found += number in {leak[1] for leak in index.search([around % " ".join(words)])}
         assert number in {leak[1] for leak in index.search([around % text.upper()])}
-    assert found >= 24
+    assert found == 30
     assert [leak[1:] for leak in index.search(["so Five short, words stand here now"])] == [(99, 1, 5, 0)]
     assert fewest_edits(np.array([1, 2, 3]), np.array([9, 1, 3, 9])) == (1, 3)
     listed = spark.createDataFrame(items + [(None, "x"), (5, None)], "item_id long, text string")
     assert find_benchmark_items(odd_docs, listed).where(F.size("leaks") > 0).count() == 0
     assert find_benchmark_items(no_docs, listed.limit(0)).count() == 0
+
+
+def test_items_are_found_at_every_allowed_number_of_edits():
+    """Passages with words changed, dropped and added at random, against an exact search."""
+    draw = random.Random(8)
+    items = [(n, _text("xx", 100 + n, 5 + n % 56)) for n in range(224)]
+    index = ItemIndex(items, recall=0.99, most_edits=0.2)
+    for share in (0.05, 0.1, 0.2):
+        for number, text in items:
+            words = text.split()
+            for _ in range(int(share * len(words))):
+                at = draw.randrange(len(words))
+                words[at : at + draw.randrange(2)] = draw.choice([[], ["other"]])
+            around = _text("yy", number, draw.randrange(40)), _text("yy", 300 + number, 30)
+            changed = " ".join([around[0], *words, around[1]])
+            numbers = {word: at for at, word in enumerate({*text.split(), *changed.split()})}
+            item, whole = (np.array([numbers[w] for w in t.split()]) for t in (text, changed))
+            found = {leak[1]: leak[4] for leak in index.search([changed])}
+            assert found == {number: fewest_edits(item, whole)[0]}

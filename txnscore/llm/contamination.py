@@ -1,11 +1,8 @@
 """Finding benchmark items in a corpus, also when words were changed.
 
-Windows of words are embedded by the random walk of Chakraborty, Goldenberg and Koucky
-(2016): at every step the current word is written down, and a random bit that depends
-on the step and the word says whether to move on. After an insertion or deletion two
-walks soon fall into step again, so a small edit distance becomes a small Hamming
-distance. Sampling a few steps per table then finds near items by hashing, and every
-find is confirmed by its exact edit distance in words.
+An item that may have k words changed is cut into k + 1 pieces. However the edits fall,
+one piece stays whole, so looking up the word sequences of a text among the pieces of
+all items misses none. Every place found is confirmed by its exact edit distance in words.
 """
 
 from __future__ import annotations
@@ -22,51 +19,19 @@ from txnscore.llm.near_duplicates import WordHashes
 from txnscore.llm.wordgrams import batches_of_texts
 from txnscore.sources.tables import read_table
 
-# Windows start at every fourth word, and items are embedded from every word of their first half.
-STRIDE = 4
-# Steps of the walk. Each start in an item takes the longest walk that stays within the item.
-WALKS = (12, 24, 48)
-SAMPLED = 4
 MOST_EDITS = 0.2
-_SHORT = 12
-_PLACES = 1 << 20
-_FILTER = 1 << 18
+# Of longer pieces only so many words are looked up.
+_LONGEST_PIECE = 8
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def tables_for(recall: float, agreement: float = 0.75) -> int:
-    """How many tables find an item with the given probability when walks agree so often."""
-    return int(np.ceil(np.log(1 - recall) / np.log(1 - agreement**SAMPLED)))
-
-
-def random_walks(
-    words: np.ndarray, starts: np.ndarray, steps: int, seed: int = 3
-) -> tuple[np.ndarray, np.ndarray]:
-    """What the walks from ``starts`` write down and where they stand, as (steps, walks).
-
-    ``words`` must go on for so many words after each start.
-    """
-    odd = np.random.default_rng(seed).integers(1 << 31, size=steps, dtype=np.uint32)
-    odd = odd * np.uint32(2) + np.uint32(1)
-    at = starts.astype(np.int32)
-    written, places = np.empty((2, steps, len(starts)), dtype=np.uint32)
-    for step in range(steps):
-        places[step] = at
-        written[step] = words[at]
-        at += ((written[step] * odd[step]) >> np.uint32(31)).astype(np.int32)
-    return written, places
-
-
-def sampled_keys(written: np.ndarray, tables: int, seed: int = 4) -> Iterator[np.ndarray]:
-    """For each table, one hash per walk of the steps that the table samples."""
-    random = np.random.default_rng(seed + len(written))
-    for table in range(tables):
-        key = np.full(written.shape[1], table + 1, dtype=np.uint64)
-        # One step from each part of the walk, so that they seldom show the same word.
-        for step in (np.arange(SAMPLED) + random.random(SAMPLED)) * len(written) // SAMPLED:
-            step = int(step)
-            key = (key + written[step]) * np.uint64(0x9E3779B97F4A7C15)
-            key ^= key >> np.uint64(29)
-        yield key
+def word_runs(words: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """Hashes of the runs of 1, 2, ... ``longest`` words that start at each word."""
+    runs = np.zeros(len(words), dtype=np.uint64)
+    for size in range(1, min(longest, len(words)) + 1):
+        runs = (runs[: len(words) - size + 1] + words[size - 1 :]) * _ODD
+        runs ^= runs >> np.uint64(29)
+        yield runs
 
 
 def fewest_edits(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -81,95 +46,82 @@ def fewest_edits(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 
 
 class ItemIndex:
-    """Hash tables over the embedded items, and the search for them in texts."""
+    """The pieces of all items by their hashes, and the search for them in texts.
+
+    Every item within ``most_edits`` is found, whatever ``recall`` asks for.
+    """
 
     def __init__(self, items: list[tuple[int, str]], recall: float, most_edits: float):
-        self._hashes, self._most_edits = WordHashes(), most_edits
-        self._tables = tables_for(recall)
+        self._hashes = WordHashes()
         self._items = [(number, self._numbers(words_of(text.lower()))) for number, text in items]
-        self._short = [
-            (at, b" " + b" ".join(words_of(text.lower())) + b" ")
-            for at, (_, text) in enumerate(items)
-            if 0 < len(self._items[at][1]) < _SHORT
-        ]
-        self._walks = {}
-        sizes = np.array([len(words) for _, words in self._items])
-        long = np.flatnonzero(sizes >= _SHORT)
-        if not len(long):
-            return
-        ends = np.zeros(WALKS[-1] + STRIDE, dtype=np.uint32)
-        laid = np.concatenate([part for at in long for part in (self._items[at][1], ends)])
-        first = np.cumsum(sizes[long] + len(ends)) - sizes[long] - len(ends)
-        tried = np.maximum(STRIDE, sizes[long] // 2)
-        within = np.arange(tried.sum()) - np.repeat(np.cumsum(tried) - tried, tried)
-        source = np.repeat(long, tried) * _PLACES + within
-        written, places = random_walks(laid, np.repeat(first, tried) + within, WALKS[-1])
-        inside = places < np.repeat(first + sizes[long], tried)
-        taken = np.zeros(len(source), dtype=bool)
-        for steps in WALKS[::-1]:
-            fits = np.flatnonzero(inside[steps - 1] & ~taken)
-            taken[fits] = True
-            if len(fits):
-                keys = sampled_keys(written[:steps, fits], self._tables)
-                self._walks[steps] = [self._table(key, source[fits]) for key in keys]
-        for at in np.unique(source[~taken & (within < STRIDE)] // _PLACES):
-            self._short.append((int(at), b" " + b" ".join(words_of(items[at][1].lower())) + b" "))
+        sizes = np.array([len(words) for _, words in self._items], dtype=np.int64)
+        self._spare = np.maximum(0, np.minimum((most_edits * sizes + 1e-9).astype(np.int64), sizes - 1))
+        pieces: dict[int, list[tuple[int, int, int]]] = {}
+        for at, (_, words) in enumerate(self._items):
+            runs = list(word_runs(words, _LONGEST_PIECE))
+            cuts = np.arange(self._spare[at] + 2) * len(words) // (self._spare[at] + 1)
+            for first, end in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+                if size := min(end - first, _LONGEST_PIECE):
+                    pieces.setdefault(size, []).append((int(runs[size - 1][first]), at, first))
+        self._pieces = {size: self._table(found) for size, found in pieces.items()}
 
     @staticmethod
-    def _table(key: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A quick filter of keys, the sorted keys, and the item and start of each."""
-        order = np.argsort(key, kind="stable")
-        seen = np.zeros(_FILTER, dtype=bool)
-        seen[key % np.uint64(_FILTER)] = True
-        return seen, key[order], source[order]
+    def _table(pieces: list[tuple[int, int, int]]) -> tuple[np.ndarray, ...]:
+        """A quick filter of keys, the sorted keys, and the item and first word of each."""
+        keys = np.array([key for key, _, _ in pieces], dtype=np.uint64)
+        places = np.array([place for _, *place in pieces], dtype=np.int64)
+        order = np.argsort(keys, kind="stable")
+        seen = np.zeros(1 << max(16, (16 * len(keys)).bit_length()), dtype=bool)
+        seen[keys & np.uint64(len(seen) - 1)] = True
+        return seen, keys[order], places[order, 0], places[order, 1]
 
     def _numbers(self, words: list[bytes]) -> np.ndarray:
-        found = np.fromiter(map(self._hashes.__getitem__, words), np.uint64, len(words))
-        return (found >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+        return np.fromiter(map(self._hashes.__getitem__, words), np.uint64, len(words)) | np.uint64(1)
+
+    def _shared(self, laid: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pieces in ``laid``: where each begins there, its item, and its first word in the item."""
+        found = [np.zeros((3, 0), dtype=np.int64)]
+        for size, runs in enumerate(word_runs(laid, max(self._pieces, default=0)), 1):
+            if size not in self._pieces:
+                continue
+            seen, keys, item, first = self._pieces[size]
+            maybe = np.flatnonzero(seen[runs & np.uint64(len(seen) - 1)])
+            low = np.searchsorted(keys, runs[maybe], "left")
+            times = np.searchsorted(keys, runs[maybe], "right") - low
+            piece = np.arange(times.sum()) + np.repeat(low - np.cumsum(times) + times, times)
+            found.append(np.stack([np.repeat(maybe, times), item[piece], first[piece]]))
+        return tuple(np.concatenate(found, axis=1))
 
     def search(self, texts: list[str]) -> Iterator[tuple[int, int, int, int, int]]:
         """Finds as ``(text number, item number, first word, last word, edits)``, the best per item."""
-        split = [words_of(text.lower()) for text in texts]
-        for number, words in enumerate(split if self._short else []):
-            line = b" " + b" ".join(words) + b" "
-            for at, phrase in self._short:
-                if (place := line.find(phrase)) >= 0:
-                    first = line.count(b" ", 0, place)
-                    yield number, self._items[at][0], first, first + len(self._items[at][1]) - 1, 0
-        if not self._walks:
-            return
-        longest = max(self._walks)
-        gap = np.zeros(longest, dtype=np.uint32)
-        each = [self._numbers(words) for words in split]
-        laid = np.concatenate([part for words in each for part in (words, gap)])
-        counts = np.array([len(words) for words in each])
-        first = np.cumsum(counts + longest) - counts - longest
-        windows = -(-counts // STRIDE)
-        owner = np.repeat(np.arange(len(each)), windows)
-        within = (np.arange(len(owner)) - (np.cumsum(windows) - windows)[owner]) * STRIDE
-        possible: set[tuple[int, int, int]] = set()
-        for part in range(0, len(owner), 16_384):
-            chunk = slice(part, part + 16_384)
-            written, _ = random_walks(laid, first[owner[chunk]] + within[chunk], longest)
-            for steps, tables in self._walks.items():
-                for (seen, keys, source), key in zip(tables, sampled_keys(written[:steps], self._tables)):
-                    maybe = np.flatnonzero(seen[key % np.uint64(_FILTER)])
-                    low = np.searchsorted(keys, key[maybe], "left")
-                    high = np.searchsorted(keys, key[maybe], "right")
-                    for window, a, b in zip(maybe[high > low], low[high > low], high[high > low]):
-                        for found in source[a:b]:
-                            start = int(within[part + window]) - int(found) % _PLACES
-                            possible.add((int(owner[part + window]), int(found) // _PLACES, start))
+        each = [self._numbers(words_of(text.lower())) for text in texts]
+        # Zeros, which no word has, keep pieces from being found across two texts.
+        gap = np.zeros(1, dtype=np.uint64)
+        laid = np.concatenate([gap, *(part for words in each for part in (words, gap))])
+        begins = np.cumsum([1, *(len(words) + 1 for words in each)])
+        place, item, first = self._shared(laid)
+        owner = np.searchsorted(begins, place, "right") - 1
+        start = place - begins[owner] - first
+        order = np.lexsort((start, item, owner))
+        owner, item, start = owner[order], item[order], start[order]
+        # Pieces of one item that lie as in the item, but for edits, are confirmed together.
+        apart = np.ones(len(order), dtype=bool)
+        apart[1:] = (np.diff(owner) != 0) | (np.diff(item) != 0) | (np.diff(start) > self._spare[item[1:]])
+        low = np.flatnonzero(apart)
+        high = np.append(low[1:], len(order))[: len(low)] - 1
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for text, at, start in sorted(possible):
-            number, item = self._items[at]
-            spare = int(self._most_edits * len(item))
+        for text, at, earliest, latest in np.stack([owner[low], item[low], start[low], start[high]]).T.tolist():
+            number, words = self._items[at]
+            spare = int(self._spare[at])
             if best.get((text, number), (1,))[0] == 0:
                 continue
-            begin = max(0, start - spare - STRIDE)
-            edits, end = fewest_edits(item, each[text][begin : start + len(item) + spare + STRIDE])
+            begin = max(0, earliest - spare)
+            stretch = each[text][begin : latest + len(words) + spare]
+            if np.isin(words, stretch).sum() < len(words) - spare:
+                continue
+            edits, end = fewest_edits(words, stretch)
             if edits <= spare and edits < best.get((text, number), (edits + 1,))[0]:
-                best[text, number] = (edits, max(0, begin + end - len(item)), begin + end - 1)
+                best[text, number] = (edits, max(0, begin + end - len(words)), begin + end - 1)
         for (text, number), (edits, begin, end) in best.items():
             yield text, number, begin, end, edits
 
@@ -185,8 +137,8 @@ def find_benchmark_items(
 
     A leak is an array entry ``item_id, first, last, edits``: words from ``first`` to ``last``
     hold the item with ``edits`` words changed, at most the share ``most_edits`` of the item.
-    ``recall`` is the aim for items whose walks agree in three steps of four; unchanged items
-    are always found. Items (``item_id, text``) shorter than 12 words must stand unchanged;
+    Every such place counts, so ``recall`` is met whatever it asks for. Items (``item_id, text``)
+    of fewer words than one edit needs, four at a share of 0.2, must stand unchanged;
     those without words or id are left out. ``items_per_pass`` of them travel with the tasks at
     a time, and a longer list takes several passes. NULL texts and texts without words hold
     nothing; other columns pass through, but one named ``leaks`` is replaced.
