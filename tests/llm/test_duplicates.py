@@ -97,3 +97,17 @@ def test_vectors_link_as_by_all_pairs(spark):
         assert (found[i]["n_links"], found[i]["component_id"]) == (near[i].sum() - 1, groups[i])
     assert all(found[100 + i]["n_links"] == 0 and found[100 + i]["kept"] for i in range(len(odd)))
     assert link_vectors(table.limit(0)).count() == 0
+
+
+def test_vectors_link_across_cells_along_one_direction(spark):
+    """Neighbours that differ only along the line between two centres, in 64 dimensions."""
+    random_ = np.random.default_rng(6)
+    turn = np.linspace(0, np.pi / 2, 60)
+    vectors = 0.002 * random_.standard_normal((60, 64))
+    vectors[:, 0] += np.cos(turn)
+    vectors[:, 1] += np.sin(turn)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r["n_links"] for r in link_vectors(table, vectors_per_cell=20).collect()}
+    assert found == dict(enumerate(links.tolist()))

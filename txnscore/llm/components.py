@@ -13,8 +13,10 @@ def least_reached(near: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """For each of ``ids``, the smallest one reachable through the links of the square table ``near``."""
     least = ids
     while len(ids):
-        reached = np.where(near, least[None], np.iinfo(np.int64).max).min(axis=1)
-        reached = np.minimum(reached, least)
+        # A few rows at a time, as the table of partners takes eight times the memory of ``near``.
+        parts = (near[at : at + 512] for at in range(0, len(ids), 512))
+        reached = [np.where(part, least[None], np.iinfo(np.int64).max).min(axis=1) for part in parts]
+        reached = np.minimum(np.concatenate(reached), least)
         if (reached == least).all():
             break
         least = reached

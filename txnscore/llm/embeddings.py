@@ -13,7 +13,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscore.llm.components import connected_components, least_reached
@@ -21,7 +21,7 @@ from txnscore.llm.storage import stored
 from txnscore.sources.tables import read_table
 
 THRESHOLD = 0.95
-_BLOCK = 2_000
+_BLOCK = 4_000
 
 
 def fit_centres(vectors: np.ndarray, cells: int, rounds: int = 12, seed: int = 5) -> np.ndarray:
@@ -41,27 +41,26 @@ def compare_block(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Links among the vectors of one pair of blocks: ``vec_id, n_links, joined``.
 
     Rows with ``side`` 0 and 1 are compared across; with one side only, among
-    themselves. Two guests are not compared, as they meet in another cell. ``n_links``
-    counts every copy of a linked vector; ``joined`` is the smallest vector reachable
-    within the block.
+    themselves. ``n_links`` counts every copy of a linked vector; ``joined`` is the
+    smallest vector reachable within the block.
     """
     rows = rows.sort_values(["side", "rep"], ignore_index=True)
     unit = np.stack(rows["unit"].to_numpy())
-    ids, copies = rows["rep"].to_numpy(), rows["copies"].to_numpy()
-    guest, side = rows["guest"].to_numpy(), rows["side"].to_numpy()
-    across = side.min() != side.max()
-    links: list[np.ndarray] = []
-    for at in range(0, len(rows), 512):
-        part = slice(at, at + 512)
-        near = unit[part] @ unit.T >= threshold
-        near &= ~(guest[part, None] & guest[None])
-        near &= (side[part, None] != side[None]) if across else (ids[part, None] != ids[None])
-        links.append(near)
-    near = np.concatenate(links)
-    linked = np.flatnonzero(near.any(axis=1))
-    near = near[np.ix_(linked, linked)]
-    least = least_reached(near, ids[linked])
-    return pd.DataFrame({"rep": ids[linked], "n_links": near @ copies[linked], "joined": least})
+    ids, copies, side = (rows[name].to_numpy() for name in ("rep", "copies", "side"))
+    first = int((side == side[0]).sum())
+    other = first if first < len(rows) else 0
+    near = np.concatenate(
+        [unit[at : min(at + 512, first)] @ unit[other:].T >= threshold for at in range(0, first, 512)]
+    )
+    if not other:
+        np.fill_diagonal(near, False)
+    left, right = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+    linked = np.union1d(left, right + other)
+    both = np.zeros((len(linked), len(linked)), dtype=bool)
+    both[np.ix_(np.searchsorted(linked, left), np.searchsorted(linked, right + other))] = near[np.ix_(left, right)]
+    both |= both.T
+    least = least_reached(both, ids[linked])
+    return pd.DataFrame({"rep": ids[linked], "n_links": both @ copies[linked], "joined": least})
 
 
 def link_vectors(
@@ -69,7 +68,6 @@ def link_vectors(
     threshold: float = THRESHOLD,
     sample_size: int = 20_000,
     vectors_per_cell: int = 2_000,
-    border: float = 4.0,
 ) -> DataFrame:
     """Group the rows of ``vectors`` (``vec_id, embedding``) by cosine similarity.
 
@@ -77,9 +75,8 @@ def link_vectors(
     precision. A vector that is NULL, zero, or holds a NULL or non-finite component links
     with nothing, and so does one without a ``vec_id``. Equal vectors are compared once
     and counted each. Centres are fitted to at most ``sample_size`` vectors; all are
-    compared. A vector is a guest in cells whose border is within ``border`` standard
-    deviations of where a neighbour at the threshold may lie, for neighbours in any
-    direction alike. All vectors must have the same length.
+    compared. A vector is a guest in every cell in which a neighbour at the threshold may
+    lie, so no link is lost. All vectors must have the same length.
     """
     embedding = F.col("embedding").cast("array<double>")
     length = F.sqrt(F.aggregate(embedding, F.lit(0.0), lambda total, x: total + x * x))
@@ -109,7 +106,7 @@ def link_vectors(
     if len(sample):
         units = np.stack(sample["unit"].to_numpy())
         centres = fit_centres(units, min(1_024, math.ceil(many / vectors_per_cell)))
-        links = stored(_compare(distinct, centres, threshold, border), "vector-links")
+        links = stored(_compare(distinct, centres, threshold), "vector-links")
     same = ids.join(distinct.select("same", "rep", "copies"), "same", "left")
     if links is None:
         found = same.withColumn("links", F.lit(0)).withColumn("component", F.col("rep"))
@@ -129,9 +126,10 @@ def link_vectors(
     )
 
 
-def _compare(distinct: DataFrame, centres: np.ndarray, threshold: float, border: float) -> DataFrame:
+def _compare(distinct: DataFrame, centres: np.ndarray, threshold: float) -> DataFrame:
     gaps = np.linalg.norm(centres[:, None] - centres[None], axis=2)
-    slack = min(1.0, border / math.sqrt(centres.shape[1])) * math.sqrt(max(0.0, 1 - threshold**2))
+    # No neighbour reaches further across a border; the rest is for rounding.
+    slack = math.sqrt(max(0.0, 1 - threshold**2)) + 1e-9
 
     @F.pandas_udf("array<struct<cell: int, guest: boolean>>")
     def cells_of(units: pd.Series) -> pd.Series:
@@ -148,17 +146,24 @@ def _compare(distinct: DataFrame, centres: np.ndarray, threshold: float, border:
 
     placed = distinct.select("rep", "copies", "unit", F.explode(cells_of("unit")).alias("at"))
     placed = stored(placed.select("rep", "copies", "unit", "at.*"), "cells")
-    blocks = placed.groupBy("cell").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
-    # A block meets every block of its cell, itself included.
-    partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    # Guests have blocks of their own, after those of the cell's vectors.
+    def blocks_of(guest: bool) -> Column:
+        return F.ceil(F.count_if(F.col("guest") == guest) / _BLOCK).cast("int")
+
+    blocks = placed.groupBy("cell").agg(blocks_of(False).alias("homes"), blocks_of(True).alias("guests"))
+    own = F.when(F.col("guest"), F.col("homes") + F.pmod(F.xxhash64("rep"), "guests")).otherwise(
+        F.pmod(F.xxhash64("rep"), "homes")
+    )
+    # A block meets every block of its cell, itself included, but guests meet each other elsewhere.
+    last = F.col("homes") - 1 + F.when(F.col("guest"), 0).otherwise(F.col("guests"))
     pairs = (
-        placed.join(blocks, "cell")
-        .withColumn("own", own)
-        .withColumn("partner", partner)
+        placed.join(blocks.where(F.col("homes") > 0), "cell")
+        .withColumn("own", own.cast("int"))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), last)))
         .withColumn("first", F.least("own", "partner"))
         .withColumn("second", F.greatest("own", "partner"))
         .withColumn("side", (F.col("own") != F.col("first")).cast("int"))
+        .select("cell", "first", "second", "side", "rep", "copies", "unit")
     )
     # The join dealt rows by cell alone; each pair of blocks needs a task of its own.
     pairs = pairs.repartition("cell", "first", "second")
