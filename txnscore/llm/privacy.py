@@ -1,9 +1,9 @@
 """Finding and masking personal data, and words that give it away.
 
 Direct identifiers (e-mail addresses, IP addresses, card and phone numbers) are found
-by pattern. Around them, the corpus shows which words disclose them: a word is held
-back when knowing it makes one identifier likely, that is when a large share of all
-its occurrences lies beside that one identifier, in several different surroundings.
+by pattern. The corpus shows which words disclose them: a word is held back when
+knowing it makes one identifier likely, that is when a large share of all documents
+with the word also hold that one identifier, in several different texts.
 Everything is Spark SQL; no Python runs on the executors.
 """
 
@@ -27,8 +27,6 @@ PATTERNS = {
 }
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
-# Words beside an identifier: so many characters on each side, whole words only.
-CONTEXT = 40
 WORD = r"\p{L}{3,}"
 MIN_SURROUNDINGS = 3
 MIN_DISCLOSURE = 0.5
@@ -73,6 +71,11 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
 
 
+def _words_beside_addresses(text: Column) -> Column:
+    """The distinct words of ``text`` outside e-mail addresses, the only identifiers with letters."""
+    return F.array_distinct(_words(F.regexp_replace(text, PATTERNS["email"], " ")))
+
+
 def disclosing_words(
     docs: DataFrame,
     min_surroundings: int = MIN_SURROUNDINGS,
@@ -80,46 +83,42 @@ def disclosing_words(
 ) -> DataFrame:
     """Words that reveal an identifier: ``word, disclosure, surroundings``.
 
-    ``disclosure`` estimates P(identifier | word) over the whole corpus for the
-    identifier that the word reveals most. Copies of a passage count as one
-    surrounding, so a word is not held back for standing in a copied text.
+    ``disclosure`` estimates P(identifier | word) over all documents for the identifier
+    that the word reveals most, wherever in a document the two stand. ``surroundings`` counts
+    the different texts that hold both. Copies of a text count as one, so a word is not held
+    back for standing in a copied text.
     """
+    text_key = F.xxhash64("text").alias("text_key")
     spans = F.concat(*[F.col(f"_{kind}") for kind in PATTERNS])
-    beside = (
-        with_identifiers(docs.select("text"))
-        .select("text", F.explode(spans).alias("span"))
-        .select(
-            F.substr("text", F.col("span.start") + 1, F.col("span.end") - F.col("span.start")).alias(
-                "identifier"
-            ),
-            F.substr(
-                "text",
-                F.greatest(F.col("span.start") - CONTEXT, F.lit(0)) + 1,
-                F.least(F.col("span.start"), F.lit(CONTEXT)),
-            ).alias("left"),
-            F.substr("text", F.col("span.end") + 1, F.lit(CONTEXT)).alias("right"),
-        )
+
+    def identifier(span: Column) -> Column:
+        return F.xxhash64(F.substr("text", span["start"] + 1, span["end"] - span["start"]))
+
+    holding = with_identifiers(docs.select("text")).select(
+        text_key, F.explode(F.array_distinct(F.transform(spans, identifier))).alias("identifier")
+    )
+    holding = stored(holding.groupBy("text_key", "identifier").agg(F.count("*").alias("copies")), "identifiers")
+    # Only an identifier in so many texts can be revealed.
+    common = holding.groupBy("identifier").count().where(F.col("count") >= min_surroundings)
+    holding = holding.join(common.select("identifier"), "identifier", "left_semi")
+    holding = holding.groupBy("text_key").agg(
+        F.first("copies").alias("copies"), F.collect_set("identifier").alias("identifiers")
     )
-    # A word cut off at the outer edge of the context is left out.
-    left, right = F.regexp_replace("left", r"^\p{L}+", ""), F.regexp_replace("right", r"\p{L}+$", "")
-    around = F.concat_ws(" ", left, right)
     pairs = (
-        beside.select(
-            F.xxhash64("identifier").alias("identifier"),
-            F.xxhash64(around).alias("surrounding"),
-            F.explode(_words(around)).alias("word"),
-        )
-        .groupBy("word", "identifier", "surrounding")
-        .count()
+        docs.select(text_key, "text")
+        .join(stored(holding, "common-identifiers"), "text_key")
+        .select("copies", "identifiers", F.explode(_words_beside_addresses(F.col("text"))).alias("word"))
+        .select("copies", "word", F.explode("identifiers").alias("identifier"))
         .groupBy("word", "identifier")
-        .agg(F.sum("count").alias("together"), F.count("*").alias("surroundings"))
+        # The copies of a text add up to one.
+        .agg(F.count("*").alias("together"), F.round(F.sum(1 / F.col("copies"))).cast("long").alias("surroundings"))
         .where(F.col("surroundings") >= min_surroundings)
         .groupBy("word")
         .agg(F.max("together").alias("together"), F.max("surroundings").alias("surroundings"))
     )
     pairs = stored(pairs, "beside-identifiers")
     everywhere = (
-        docs.select(F.explode(_words(F.col("text"))).alias("word"))
+        docs.select(F.explode(_words_beside_addresses(F.col("text"))).alias("word"))
         .join(pairs.select("word"), "word", "left_semi")
         .groupBy("word")
         .agg(F.count("*").alias("total"))
