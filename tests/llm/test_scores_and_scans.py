@@ -108,6 +108,16 @@ def test_benchmark_items_are_found_despite_edits(spark, odd_docs, no_docs):
     assert find_benchmark_items(no_docs, listed.limit(0)).count() == 0
 
 
+def test_long_item_lists_are_searched_in_stored_passes(spark):
+    items = spark.createDataFrame([(n, _text("xx", n, 15)) for n in range(6)], "item_id long, text string")
+    rows = [(1, _text("xx", 0, 15) + " " + _text("xx", 5, 15)), (2, _text("xx", 3, 15)), (3, None), (2, _text("xx", 3, 15))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = find_benchmark_items(docs, items, items_per_pass=2)
+    assert "ArrowEvalPython" not in found._jdf.queryExecution().executedPlan().toString()
+    numbers = [(r["doc_id"], [leak["item_id"] for leak in r["leaks"]]) for r in found.collect()]
+    assert sorted(numbers) == [(1, [0, 5]), (2, [3]), (2, [3]), (3, [])]
+
+
 def test_items_are_found_at_every_allowed_number_of_edits():
     """Passages with words changed, dropped and added at random, against an exact search."""
     draw = random.Random(8)

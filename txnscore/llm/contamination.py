@@ -8,6 +8,7 @@ all items misses none. Every place found is confirmed by its exact edit distance
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from txnscore.llm.licenses import words_of
 from txnscore.llm.near_duplicates import WordHashes
+from txnscore.llm.storage import stored
 from txnscore.llm.wordgrams import batches_of_texts
 from txnscore.sources.tables import read_table
 
@@ -140,7 +142,7 @@ def find_benchmark_items(
     Every such place counts, so ``recall`` is met whatever it asks for. Items (``item_id, text``)
     of fewer words than one edit needs, four at a share of 0.2, must stand unchanged;
     those without words or id are left out. ``items_per_pass`` of them travel with the tasks at
-    a time, and a longer list takes several passes. NULL texts and texts without words hold
+    a time; a longer list takes several passes, whose finds are stored one after the other. NULL texts and texts without words hold
     nothing; other columns pass through, but one named ``leaks`` is replaced.
     """
     schema = "array<struct<item_id: long, first: long, last: long, edits: int>>"
@@ -163,13 +165,23 @@ def find_benchmark_items(
 
         return search
 
-    leaks = F.array().cast(schema)
-    for turn in range(passes):
+    def listed(turn: int) -> list[tuple[int, str]]:
         part = known.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == turn).orderBy("item_id", "text")
-        listed = [(row["item_id"], row["text"]) for row in part.collect()]
-        leaks = F.concat(leaks, searcher(listed)("text"))
+        return [(row["item_id"], row["text"]) for row in part.collect()]
+
     given = [c for c in docs.columns if c != "leaks"]
-    return docs.select(*given, leaks.alias("leaks"))
+    nothing = F.array().cast(schema)
+    if passes <= 1:
+        return docs.select(*given, (searcher(listed(0))("text") if passes else nothing).alias("leaks"))
+    key = F.sha2("text", 256).alias("_text_key")
+    finds = [
+        stored(docs.select(key, F.explode(searcher(listed(turn))("text")).alias("leak")), "leaks")
+        for turn in range(passes)
+    ]
+    found = reduce(DataFrame.union, finds).groupBy("_text_key")
+    found = found.agg(F.sort_array(F.collect_set("leak")).alias("_leaks"))
+    rows = docs.select(*given, key).join(found, "_text_key", "left")
+    return rows.select(*given, F.coalesce("_leaks", nothing).alias("leaks"))
 
 
 def contaminated_documents(spark: SparkSession, source: str) -> DataFrame:
