@@ -1,9 +1,9 @@
 """Finding and masking personal data, and words that give it away.
 
 Direct identifiers (e-mail addresses, IP addresses, card and phone numbers) are found
-by pattern. The corpus shows which words disclose them: a word is held back when
-knowing it makes one identifier likely, that is when a large share of all documents
-with the word also hold that one identifier, in several different texts.
+by pattern. The corpus shows which words disclose them: a word is held back when it and
+one identifier mostly occur in the same documents, in several different texts, and far more
+often than chance has it. Common words stay, also where many documents share an address.
 Everything is Spark SQL; no Python runs on the executors.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscore.llm.spans import masked, match_spans, span_text
-from txnscore.llm.storage import stored
+from txnscore.llm.storage import stored, whole_rows
 from txnscore.sources.tables import read_table
 
 # Possessive quantifiers and look-behinds keep matching linear on long runs; they find
@@ -30,6 +30,7 @@ _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 WORD = r"\p{L}{3,}"
 MIN_SURROUNDINGS = 3
 MIN_DISCLOSURE = 0.5
+MIN_LIFT = 2.0
 
 
 def _digits(match: Column) -> Column:
@@ -80,13 +81,15 @@ def disclosing_words(
     docs: DataFrame,
     min_surroundings: int = MIN_SURROUNDINGS,
     min_disclosure: float = MIN_DISCLOSURE,
+    min_lift: float = MIN_LIFT,
 ) -> DataFrame:
     """Words that reveal an identifier: ``word, disclosure, surroundings``.
 
     ``disclosure`` estimates P(identifier | word) over all documents for the identifier
-    that the word reveals most, wherever in a document the two stand. ``surroundings`` counts
-    the different texts that hold both. Copies of a text count as one, so a word is not held
-    back for standing in a copied text.
+    that the word reveals most, wherever in a document the two stand. It and P(word |
+    identifier) must reach ``min_disclosure``, and the word must make the identifier at
+    least ``min_lift`` times as likely as it is anyway. ``surroundings`` counts the
+    different texts that hold both; copies of a text count as one.
     """
     text_key = F.xxhash64("text").alias("text_key")
     spans = F.concat(*[F.col(f"_{kind}") for kind in PATTERNS])
@@ -98,36 +101,52 @@ def disclosing_words(
         text_key, F.explode(F.array_distinct(F.transform(spans, identifier))).alias("identifier")
     )
     holding = stored(holding.groupBy("text_key", "identifier").agg(F.count("*").alias("copies")), "identifiers")
-    # Only an identifier in so many texts can be revealed.
-    common = holding.groupBy("identifier").count().where(F.col("count") >= min_surroundings)
-    holding = holding.join(common.select("identifier"), "identifier", "left_semi")
-    holding = holding.groupBy("text_key").agg(
-        F.first("copies").alias("copies"), F.collect_set("identifier").alias("identifiers")
+    # Only an identifier in so many texts can be revealed, and not one that most documents hold.
+    everything = docs.count()
+    common = (
+        holding.groupBy("identifier")
+        .agg(F.count("*").alias("texts"), F.sum("copies").alias("holders"))
+        .where((F.col("texts") >= min_surroundings) & (min_lift * F.col("holders") <= everything))
     )
-    pairs = (
-        docs.select(text_key, "text")
-        .join(stored(holding, "common-identifiers"), "text_key")
-        .select("copies", "identifiers", F.explode(_words_beside_addresses(F.col("text"))).alias("word"))
-        .select("copies", "word", F.explode("identifiers").alias("identifier"))
-        .groupBy("word", "identifier")
-        # The copies of a text add up to one.
-        .agg(F.count("*").alias("together"), F.round(F.sum(1 / F.col("copies"))).cast("long").alias("surroundings"))
-        .where(F.col("surroundings") >= min_surroundings)
-        .groupBy("word")
-        .agg(F.max("together").alias("together"), F.max("surroundings").alias("surroundings"))
+    holding = (
+        holding.join(common, "identifier")
+        .groupBy("text_key")
+        .agg(
+            F.first("copies").alias("copies"),
+            F.collect_set(F.struct("identifier", "holders")).alias("identifiers"),
+        )
     )
-    pairs = stored(pairs, "beside-identifiers")
-    everywhere = (
+    texts = docs.select(text_key, "text").join(stored(holding, "common-identifiers"), "text_key")
+    words = texts.select("copies", "identifiers", F.explode(_words_beside_addresses(F.col("text"))).alias("word"))
+    # A word that mostly stands in documents without any of them reveals none.
+    beside = words.groupBy("word").agg(F.count("*").alias("beside")).where(F.col("beside") >= min_surroundings)
+    beside = stored(beside, "beside-identifiers")
+    totals = (
         docs.select(F.explode(_words_beside_addresses(F.col("text"))).alias("word"))
-        .join(pairs.select("word"), "word", "left_semi")
+        .join(beside.select("word"), "word", "left_semi")
         .groupBy("word")
         .agg(F.count("*").alias("total"))
+        .join(beside, "word")
+        .where(F.col("beside") >= min_disclosure * F.col("total"))
+        .select("word", "total")
+    )
+    # Both shares can only be reached by words and identifiers that are about as frequent.
+    alike = F.filter(
+        "identifiers",
+        lambda i: F.least(i["holders"], F.col("total")) >= min_disclosure * F.greatest(i["holders"], F.col("total")),
     )
+    together = F.col("together")
     return (
-        pairs.join(everywhere, "word")
-        .withColumn("disclosure", F.col("together") / F.col("total"))
-        .where(F.col("disclosure") >= min_disclosure)
-        .select("word", "disclosure", "surroundings")
+        words.join(stored(totals, "word-totals"), "word")
+        .select("copies", "word", "total", F.explode(alike).alias("met"))
+        .groupBy("word", "total", "met")
+        # The copies of a text add up to one.
+        .agg(F.count("*").alias("together"), F.round(F.sum(1 / F.col("copies"))).cast("long").alias("surroundings"))
+        .where(F.col("surroundings") >= min_surroundings)
+        .where(together >= min_disclosure * F.greatest("total", "met.holders"))
+        .where(together * everything >= min_lift * F.col("total") * F.col("met.holders"))
+        .groupBy("word")
+        .agg(F.max(together / F.col("total")).alias("disclosure"), F.max("surroundings").alias("surroundings"))
     )
 
 
@@ -171,17 +190,17 @@ def find_private_data(docs: DataFrame, **thresholds: float) -> DataFrame:
 def sanitised(docs: DataFrame, **thresholds: float) -> DataFrame:
     """``docs`` with private data in ``text`` generalised to its kind, such as ``[EMAIL]``.
 
-    All columns stay; ``n_chars``, if the table has it, follows a changed text.
+    All columns stay, whatever their names; ``n_chars``, if the table has it, follows a
+    changed text.
     """
-    found = find_private_data(docs, **thresholds)
-    holds = F.size("private") > 0
-    clean = found.withColumn(
-        "text", F.when(holds, masked(F.col("text"), F.col("private"))).otherwise(F.col("text"))
-    )
+    found = find_private_data(whole_rows(docs), **thresholds)
+    clean = F.when(F.size("private") > 0, masked(F.col("text"), F.col("private"))).otherwise(F.col("text"))
+    found = found.select("row", "private", clean.alias("text"))
+    changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         counted = F.length("text").cast(docs.schema["n_chars"].dataType)
-        clean = clean.withColumn("n_chars", F.when(holds, counted).otherwise(F.col("n_chars")))
-    return clean.select(*docs.columns)
+        changed["n_chars"] = F.when(F.size("private") > 0, counted).otherwise(F.col("row.n_chars"))
+    return found.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def private_spans(spark: SparkSession, source: str) -> DataFrame:

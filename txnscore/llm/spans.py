@@ -14,6 +14,35 @@ from pyspark.sql import functions as F
 NO_SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
 
+# Growing an array copies it, so long ones are put together in blocks of this size.
+_BLOCK = 512
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is worked out once however often ``body`` names it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _blocks(items: Column) -> Column:
+    last = F.floor((F.greatest(F.size(items), F.lit(1)) - 1) / _BLOCK).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda at: F.slice(items, at * _BLOCK + 1, F.lit(_BLOCK)))
+
+
+def running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """What ``merge`` makes of 0 and the first, the first two, ... of the integers in ``values``."""
+
+    def after_each(part: Column, start: Column) -> Column:
+        grown = F.aggregate(part, F.array(start), lambda seen, v: F.concat(seen, F.array(merge(F.element_at(seen, -1), v))))
+        return F.slice(grown, F.lit(2), F.size(part))
+
+    def joined(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda part: F.aggregate(part, F.lit(0), merge))
+        starts = F.slice(F.concat(F.array(F.lit(0)), after_each(totals, F.lit(0))), F.lit(1), F.size(blocks))
+        return F.flatten(F.zip_with(blocks, starts, after_each))
+
+    return _let(_blocks(values), joined)
+
+
 def match_spans(
     text: Column,
     pattern: Column,
@@ -26,23 +55,21 @@ def match_spans(
     The text between two matches and the matches themselves alternate, so their
     lengths give every start. Patterns must not match the empty string.
     """
-    matches = F.regexp_extract_all(text, pattern, F.lit(0))
-    pieces = F.arrays_zip(matches.alias("found"), F.split(text, pattern, -1).alias("gap"))
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(NO_SPANS).alias("spans"))
-
-    def add(seen: Column, piece: Column) -> Column:
-        start = (seen["at"] + F.length(piece["gap"])).cast("int")
-        end = (start + F.coalesce(F.length(piece["found"]), F.lit(0))).cast("int")
-        span = F.struct(
-            start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind")
-        )
-        fits = piece["found"].isNotNull()
-        if accept is not None:
-            fits = fits & accept(piece["found"])
-        spans = F.when(fits, F.concat(seen["spans"], F.array(span))).otherwise(seen["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
 
-    return F.aggregate(pieces, nothing, add, lambda seen: seen["spans"])
+    def span(piece: Column, end: Column) -> Column:
+        found = piece["found"]
+        fits = found.isNotNull() if accept is None else found.isNotNull() & accept(found)
+        start = (end - F.length(found)).cast("int")
+        place = [start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind")]
+        return F.when(fits, F.struct(*place))
+
+    def spans(pieces: Column) -> Column:
+        sizes = F.transform(pieces, lambda p: F.length(p["gap"]) + F.coalesce(F.length(p["found"]), F.lit(0)))
+        found = F.zip_with(pieces, running(sizes, lambda a, b: a + b), span)
+        return F.when(F.size(pieces) > 1, F.filter(found, lambda s: s.isNotNull())).otherwise(F.array().cast(NO_SPANS))
+
+    matches = F.regexp_extract_all(text, pattern, F.lit(0))
+    return _let(F.arrays_zip(matches.alias("found"), F.split(text, pattern, -1).alias("gap")), spans)
 
 
 def span_text(spans: Column) -> Column:
@@ -58,21 +85,30 @@ def masked(text: Column, spans: Column) -> Column:
 
     Overlapping spans are replaced together, by the kind of the first.
     """
-    begin = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
 
-    def cut(done: Column, span: Column) -> Column:
-        kept = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        label = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        later = span["start"] >= done["at"]
+    def cut(span: Column, done: Column) -> Column:
+        """The text to keep after ``done``, and what follows it."""
+        label = F.when(span["start"] >= done, F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
         return F.struct(
-            F.when(later, F.concat(done["out"], kept, label)).otherwise(done["out"]).alias("out"),
-            F.greatest(done["at"], span["end"]).alias("at"),
+            done.alias("start"),
+            F.greatest(done, span["start"]).alias("end"),
+            F.coalesce(label, F.lit("")).alias("label"),
         )
 
-    rest = F.length(text)
-    return F.aggregate(
-        F.array_sort(spans),
-        begin,
-        cut,
-        lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, rest)),
-    )
+    def shown(part: Column) -> Column:
+        base = F.get(part, F.lit(0))["start"]
+        near = F.substring(text, base + 1, F.element_at(part, -1)["end"] - base)
+        piece = lambda near, c: F.concat(F.substring(near, c["start"] - base + 1, c["end"] - c["start"]), c["label"])
+        return _let(near, lambda near: F.array_join(F.transform(part, lambda c: piece(near, c)), ""))
+
+    def replaced(ordered: Column, ends: Column) -> Column:
+        before = F.slice(F.concat(F.array(F.lit(0)), ends), F.lit(1), F.size(ordered))
+        rest = F.substring(text, F.element_at(ends, -1) + 1, F.length(text))
+        kept = _let(_blocks(F.zip_with(ordered, before, cut)), lambda blocks: F.array_join(F.transform(blocks, shown), ""))
+        return F.concat(kept, rest)
+
+    def whole(ordered: Column) -> Column:
+        ends = running(F.transform(ordered, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+        return _let(ends, lambda ends: replaced(ordered, ends))
+
+    return F.when(F.size(spans) > 0, _let(F.array_sort(spans), whole)).otherwise(text)

@@ -23,6 +23,15 @@ def stored(rows: DataFrame, step: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(uri)
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` as ``row, doc_id, text``, ``row`` holding all its columns.
+
+    An operator can then add columns of any name; ``row.*`` gives the given ones back.
+    """
+    every = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    return docs.select(every.alias("row"), "doc_id", "text")
+
+
 def numbered(
     rows: DataFrame, group: str, unique: str, name: str, rows_per_block: int = 10_000
 ) -> DataFrame:

@@ -23,6 +23,8 @@ WINDOW, STRIDE = 32, 24
 _SIZES = (3, 4, 5, 6)
 _BUCKETS = 1 << 15
 _INPUT, _STATE = 12, 8
+# Words whose n-grams are held at once.
+_WORDS_AT_ONCE = 10_000
 
 
 def words_of(text: str | None) -> list[str]:
@@ -81,9 +83,12 @@ class ToxicityNetwork:
 
     def gate_inputs(self, words: list[str]) -> np.ndarray:
         """What each word adds to the gates of both directions."""
-        vectors = self.word_vectors(words)[0]
-        both = vectors @ self.parts["inputs"] + self.parts["shift"]
-        return np.concatenate([both[0], both[1]], axis=1).astype(np.float32)
+        gates = np.empty((len(words), 6 * _STATE), np.float32)
+        for at in range(0, len(words), _WORDS_AT_ONCE):
+            vectors = self.word_vectors(words[at : at + _WORDS_AT_ONCE])[0]
+            both = vectors @ self.parts["inputs"] + self.parts["shift"]
+            gates[at : at + _WORDS_AT_ONCE] = np.concatenate([both[0], both[1]], axis=1)
+        return gates
 
     def read(self, gates: np.ndarray, real: np.ndarray, keep: bool = False):
         """States of both directions for ``gates`` of shape (steps, 2, windows, 3 * state).
@@ -183,8 +188,8 @@ class ToxicityScorer:
         end = np.cumsum(counts)[owner]
         scores = np.empty(len(owner), np.float32)
         steps = np.arange(WINDOW)[:, None]
-        for at in range(0, len(owner), 4096):
-            part = slice(at, at + 4096)
+        for at in range(0, len(owner), 1024):
+            part = slice(at, at + 1024)
             where = first[part] + steps
             real = where < end[part]
             rows = self._memory.rows[places[np.minimum(where, len(places) - 1)]]
@@ -205,6 +210,29 @@ class ToxicityScorer:
         return out
 
 
+def numbered_texts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all ``texts`` in turn as places in a vocabulary, each text's count, and the vocabulary."""
+    number: dict[str, int] = {}
+    each = []
+    for text in texts:
+        words = words_of(text)
+        each.append(np.fromiter((number.setdefault(w, len(number)) for w in words), np.int32, len(words)))
+    counts = np.array([len(words) for words in each], dtype=np.int64)
+    return np.concatenate([np.zeros(0, np.int32), *each]), counts, np.array(list(number), dtype=object)
+
+
+def rare_grams(places: np.ndarray, counts: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
+    """Which n-grams only one or two texts use. They say nothing about others; their vectors stay at zero."""
+    in_texts = np.zeros(len(vocabulary))
+    for words in np.split(places, np.cumsum(counts)[:-1]):
+        in_texts[np.unique(words)] += 1
+    used = np.zeros(_BUCKETS)
+    for at in range(0, len(vocabulary), _WORDS_AT_ONCE):
+        gram_of, bucket = word_grams(vocabulary[at : at + _WORDS_AT_ONCE].tolist(), _SIZES, _BUCKETS)
+        used += np.bincount(bucket, in_texts[at + gram_of], minlength=_BUCKETS)
+    return used < 3
+
+
 def train_network(texts: list[str], toxic: list[int], steps: int = 300, seed: int = 11) -> ToxicityNetwork:
     """Train on texts of which only the whole is labelled.
 
@@ -214,17 +242,8 @@ def train_network(texts: list[str], toxic: list[int], steps: int = 300, seed: in
     """
     random = np.random.default_rng(seed)
     network = ToxicityNetwork(seed)
-    each = [words_of(text) for text in texts]
-    counts = np.array([len(words) for words in each], dtype=np.int64)
-    number: dict[str, int] = {}
-    words = [number.setdefault(w, len(number)) for words in each for w in words]
-    vocabulary, places = np.array(list(number), dtype=object), np.array(words, dtype=np.int64)
-    # What only one or two texts use says nothing about others; its vectors stay at zero.
-    in_texts = np.bincount(
-        np.unique(places * len(counts) + np.repeat(np.arange(len(counts)), counts)) // len(counts)
-    )
-    gram_of, bucket = word_grams(vocabulary.tolist(), _SIZES, _BUCKETS)
-    rare = np.bincount(bucket, in_texts[gram_of], minlength=_BUCKETS) < 3
+    places, counts, vocabulary = numbered_texts(texts)
+    rare = rare_grams(places, counts, vocabulary)
     owner, first = windows_of(counts)
     end = np.cumsum(counts)[owner]
     label = np.asarray(toxic)[owner]
@@ -253,19 +272,18 @@ def train_network(texts: list[str], toxic: list[int], steps: int = 300, seed: in
     return network
 
 
-def labelled_passages(docs: DataFrame, labels: DataFrame, most: int, characters: int) -> pd.DataFrame:
-    """Passages of at most ``most`` labelled documents, up to a third of them toxic.
+def labelled_texts(docs: DataFrame, labels: DataFrame, most: int, characters: int) -> pd.DataFrame:
+    """Whole texts of at most ``most`` labelled documents, up to a third of them toxic.
 
-    The chosen ids are few, so they travel to the documents, not the other way round.
+    The chosen ids are few, so they travel to the documents, not the other way round. The
+    label of a text beyond ``characters`` says little about any part of it; it is not used.
     """
     judged = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     order = F.xxhash64("doc_id")
     most_of = {0: most - most // 3, 1: most // 3}
     chosen = [judged.where(F.col("toxic") == k).orderBy(order).limit(n) for k, n in most_of.items()]
-    room = F.greatest(F.length("text") - characters, F.lit(0)) + 1
-    start = F.pmod(F.xxhash64("doc_id"), room).cast("int") + 1
-    passages = docs.select("doc_id", F.substr("text", start, F.lit(characters)).alias("text"))
-    found = passages.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").where(F.length("text") > 0)
+    texts = docs.select("doc_id", "text").where(F.length("text").between(1, characters))
+    found = texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
     return found.toPandas().drop_duplicates("doc_id").sort_values("doc_id")
 
 
@@ -274,17 +292,16 @@ def score_toxicity(
     training: DataFrame,
     labels: DataFrame,
     sample_size: int = 6_000,
-    sample_characters: int = 2_500,
+    sample_characters: int = 8_000,
 ) -> DataFrame:
     """Add ``toxicity``, from 0 to 1, to every row of ``docs``.
 
-    The network learns from a passage of ``sample_characters`` of each of at most
-    ``sample_size`` rows of ``training`` (``doc_id, text``) that ``labels`` (``doc_id,
-    toxic``) marks. Every word of every text is scored. A NULL text or one without words
+    The network learns from at most ``sample_size`` whole texts of up to ``sample_characters``
+    of ``training`` (``doc_id, text``) that ``labels`` (``doc_id, toxic``) marks. Every word of every text is scored. A NULL text or one without words
     scores 0, as does every text when nothing toxic or nothing clean is labelled. Other
     columns pass through, but one named ``toxicity`` is replaced.
     """
-    sample = labelled_passages(training, labels, sample_size, sample_characters)
+    sample = labelled_texts(training, labels, sample_size, sample_characters)
     network = None
     if sample["toxic"].nunique() == 2:
         network = train_network(sample["text"].tolist(), sample["toxic"].tolist())
