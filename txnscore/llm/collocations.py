@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from txnscore.llm.bittable import bit_table, held
 from txnscore.llm.near_duplicates import WordHashes, mixed
 from txnscore.llm.storage import stored
 from txnscore.sources.tables import read_table
@@ -29,9 +30,8 @@ from txnscore.sources.tables import read_table
 LONGEST, MIN_COUNT, MOST_PHRASES = 4, 30, 2_000
 MOST_RANKED = 1 << 17
 _TILE, _TILES = 1_024, 16
-_SIEVE_BITS = 25
 _UNRANKED = np.int64(1 << 40)
-_WORDS_AT_ONCE = 2_000_000
+_WORDS_AT_ONCE = 600_000
 # A byte that UTF-8 text never holds stands for the end of a run of words.
 _BREAK = b"\xff"
 _PLAIN = bytes.maketrans(
@@ -62,9 +62,7 @@ class Frequent:
         """The rank of each key, ``_UNRANKED`` if it may be frequent without one, else -1."""
         found = np.full(len(keys), -1, dtype=np.int64)
         if self.sieve is not None:
-            bit = keys >> np.uint64(64 - _SIEVE_BITS)
-            held = self.sieve[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))
-            found[(held & np.uint64(1)) == 1] = _UNRANKED
+            found[held(self.sieve, keys)] = _UNRANKED
         known = self.keys.get(lang)
         if known is not None:
             at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
@@ -104,20 +102,21 @@ def _count_words(docs: DataFrame) -> DataFrame:
     """``lang, word, w0, n``: all words of each language, with their keys and counts."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, held = WordHashes(), {}
+        hashes, seen = WordHashes(), {}
 
         def rows() -> pd.DataFrame:
-            found = [(lang, w.decode(), hashes[w], n) for lang, seen in held.items() for w, n in seen.items()]
-            held.clear()
-            table = pd.DataFrame(found, columns=["lang", "word", "w0", "n"])
-            return table.assign(w0=table["w0"].astype("uint64").view("int64"))
+            found = [(lang, w, n) for lang, counts in seen.items() for w, n in counts.items()]
+            seen.clear()
+            keys = np.fromiter((hashes[w] for _, w, _ in found), np.uint64, len(found)).view(np.int64)
+            table = pd.DataFrame(found, columns=["lang", "word", "n"]).assign(w0=keys)
+            return table.assign(word=table["word"].str.decode("utf-8"))
 
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
                 words = Counter(words_and_breaks(text))
                 words.pop(_BREAK, None)
-                held.setdefault(lang, Counter()).update(words)
-                if sum(map(len, held.values())) > 500_000:
+                seen.setdefault(lang, Counter()).update(words)
+                if sum(map(len, seen.values())) > 150_000:
                     yield rows()
         yield rows()
 
@@ -144,20 +143,20 @@ def _count_phrases(docs: DataFrame, shorter: list[Frequent]) -> DataFrame:
         return pd.DataFrame({"lang": lang, **parts, "n": times})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, held, waiting = WordHashes(), {}, 0
+        hashes, texts, waiting = WordHashes(), {}, 0
         hashes[_BREAK] = 0
         end = np.zeros(1, dtype=np.uint64)
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
                 words = words_and_breaks(text)
                 keys = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-                held.setdefault(lang, []).extend([keys, end])
+                texts.setdefault(lang, []).extend([keys, end])
                 waiting += len(words) + 1
                 if waiting > _WORDS_AT_ONCE:
-                    for each, parts in held.items():
+                    for each, parts in texts.items():
                         yield counted(each, np.concatenate([*parts, *[end] * size]))
-                    held, waiting = {}, 0
-        for each, parts in held.items():
+                    texts, waiting = {}, 0
+        for each, parts in texts.items():
             yield counted(each, np.concatenate([*parts, *[end] * size]))
 
     schema = f"lang string, {', '.join(f'{name} long' for name in columns)}, n long"
@@ -195,15 +194,11 @@ def _ranked(frequent: DataFrame, size: int, most: int) -> Frequent:
         return Frequent(keys, ranks, None)
 
     @F.pandas_udf("long")
-    def bit_of(words: pd.DataFrame) -> pd.Series:
-        return pd.Series((_keys_of(words) >> np.uint64(64 - _SIEVE_BITS)).astype(np.int64))
+    def key_of(words: pd.DataFrame) -> pd.Series:
+        return pd.Series(_keys_of(words).view(np.int64))
 
     others = frequent if least is None else frequent.where(step < least)
-    bits = others.select(bit_of(F.struct(*columns)).alias("bit")).groupBy(F.shiftright("bit", 6).alias("at"))
-    bits = bits.agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 AS int)))").alias("bits")).toPandas()
-    sieve = np.zeros(1 << (_SIEVE_BITS - 6), dtype=np.uint64)
-    sieve[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).view(np.uint64)
-    return Frequent(keys, ranks, sieve)
+    return Frequent(keys, ranks, bit_table(others.select(key_of(F.struct(*columns)))))
 
 
 def frequent_phrases(

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from txnscore.llm.bittable import bit_table, held
 from txnscore.llm.components import connected_components, least_reached
 from txnscore.llm.storage import stored
 from txnscore.sources.tables import read_table
@@ -191,7 +192,7 @@ def linked_in_block(texts: list[str], ids: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"a": least, "b": ids})[least != ids]
 
 
-def _links_within(docs: DataFrame, large: DataFrame) -> DataFrame:
+def _links_within(docs: DataFrame, large: DataFrame, parts: int) -> DataFrame:
     """Links between different groups that share one of the ``large`` buckets.
 
     Most of such a bucket usually belongs to one group already. The others are compared with
@@ -209,8 +210,12 @@ def _links_within(docs: DataFrame, large: DataFrame) -> DataFrame:
     )
     last = F.col("main_blocks") + F.col("other_blocks") - 1
     met = F.explode(F.sequence(F.when(settled, F.col("main_blocks")).otherwise(F.lit(0)), last))
+    # A bucket's counts go to as many places as it has documents at least, so that no task
+    # deals out a whole bucket.
+    part = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
     dealt = (
-        large.join(counts, "band")
+        large.withColumn("part", F.pmod(F.xxhash64("rep"), F.lit(parts)).cast("int"))
+        .join(counts.withColumn("part", part), ["band", "part"])
         .withColumn("own", own.cast("int"))
         .withColumn("met", met)
         .select("band", "rep", F.least("own", "met").alias("first"), F.greatest("own", "met").alias("second"))
@@ -260,7 +265,7 @@ def group_documents(docs: DataFrame, small_bucket: int = 32) -> DataFrame:
     more = _confirmed(docs, pairs)
     large = left.where(F.col("held") > small_bucket)
     if not large.isEmpty():
-        more = more.union(_links_within(docs, large))
+        more = more.union(_links_within(docs, large, small_bucket))
     more = stored(more, "links")
     if not more.isEmpty():
         # Groups stand for their documents, so that only what is new is joined again.
@@ -282,8 +287,16 @@ def group_documents(docs: DataFrame, small_bucket: int = 32) -> DataFrame:
 
 def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """One row ``doc_id, text`` for each document in the only column of ``ids``."""
+    ids = ids.toDF("doc_id").distinct()
+    table = bit_table(ids.select(F.xxhash64("doc_id")))
+
+    @F.pandas_udf(BooleanType())
+    def may_be_wanted(hashes: pd.Series) -> pd.Series:
+        return pd.Series(held(table, hashes.to_numpy(np.int64).view(np.uint64)))
+
+    # Only texts that are compared are shuffled.
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    texts = texts.join(ids.toDF("doc_id").distinct(), "doc_id", "left_semi")
+    texts = texts.where(may_be_wanted(F.xxhash64("doc_id"))).join(ids, "doc_id", "left_semi")
     return stored(texts.groupBy("doc_id").agg(F.min("text").alias("text")), "compared-texts")
 
 
@@ -304,13 +317,14 @@ def deduplicated(docs: DataFrame) -> DataFrame:
 
     Rows that repeat both ``doc_id`` and ``text`` count as one document. All columns stay.
     """
+    given = [F.col(f"`{c}`") for c in docs.columns]
     groups = stored(group_documents(docs), "groups")
     gone = groups.where(~F.col("kept")).select("doc_id").distinct()
     repeated = groups.where(F.col("kept") & F.col("doc_id").isNotNull()).groupBy("doc_id").count()
     repeated = stored(repeated.where(F.col("count") > 1).select("doc_id"), "repeated")
-    kept = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(gone, "doc_id", "left_anti").select(*given)
     if repeated.isEmpty():
         return kept
-    once = kept.join(repeated, "doc_id", "left_anti").select(*docs.columns)
-    more = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns)
+    once = kept.join(repeated, "doc_id", "left_anti").select(*given)
+    more = kept.join(repeated, "doc_id", "left_semi").select(*given)
     return once.union(more.dropDuplicates(["doc_id", "text"]))
