@@ -9,7 +9,7 @@ import struct
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from txnscore.llm.sentencepieces import VOCABULARY, PieceCoder, encode_documents, piece_text
+from txnscore.llm.sentencepieces import VOCABULARY, PieceCoder, encode_documents, piece_round_trip, piece_text
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +28,7 @@ def _random_texts(count: int) -> list[str]:
 def test_ids_and_texts_equal_the_librarys(library):
     texts = _random_texts(20_000) + ["", " ", "   ", "x" * 3_000, " " * 50 + "y" + " " * 50]
     # A small table is started afresh many times.
-    for characters in (8_000_000, 100):
+    for characters in (2_000_000, 100):
         coder = PieceCoder(characters=characters)
         encoded = coder.encode(texts)
         for text, ids in zip(texts, encoded):
@@ -47,8 +47,10 @@ def test_any_ids_decode_as_by_the_library(library):
 def test_documents_round_trip(odd_docs, no_docs):
     encoded = encode_documents(odd_docs)
     assert encoded.columns == [*odd_docs.columns, "ids"]
-    for row in encoded.withColumn("again", piece_text("ids")).collect():
-        assert row["again"] == (row["text"] or "")
+    both = encoded.withColumn("again", piece_text("ids")).withColumn("coded", piece_round_trip("text"))
+    for row in both.collect():
+        assert row["again"] == row["coded"]["decoded"] == (row["text"] or "")
+        assert row["ids"] == row["coded"]["ids"]
     assert encoded.count() == odd_docs.count()
     assert encode_documents(encoded).columns == encoded.columns
     assert encode_documents(no_docs).count() == 0

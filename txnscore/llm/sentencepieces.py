@@ -47,7 +47,7 @@ class PieceCoder:
     At most ``characters`` of distinct words are remembered; then the table starts afresh.
     """
 
-    def __init__(self, path: str | None = None, characters: int = 8_000_000):
+    def __init__(self, path: str | None = None, characters: int = 2_000_000):
         import sentencepiece
 
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
@@ -94,7 +94,7 @@ class PieceCoder:
         """The text of ``ids``: their pieces joined, without the space put before the text."""
         if ids is None:
             return None
-        numbers = struct.unpack(f"<{len(ids) // 4}I", ids)
+        numbers = memoryview(ids).cast("I")
         try:
             text = b"".join(map(self._bytes.__getitem__, numbers)).decode()
         except (TypeError, UnicodeDecodeError):
@@ -128,6 +128,19 @@ def piece_text(ids: Column, tokenizer_path: str | None = None) -> Column:
     return decode(ids)
 
 
+def piece_round_trip(text: Column, tokenizer_path: str | None = None) -> Column:
+    """Both results in one pass: a struct of ``ids`` and ``decoded``, the text they stand for."""
+
+    @F.pandas_udf("ids binary, decoded string")
+    def code(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        coder = PieceCoder(tokenizer_path)
+        for texts in parts:
+            ids = coder.encode(texts.tolist())
+            yield pd.DataFrame({"ids": ids, "decoded": [coder.decode(each) for each in ids]}, dtype=object)
+
+    return code(text)
+
+
 def encode_documents(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Add ``ids`` to every row of ``docs``: its text as :func:`piece_ids` encodes it.
 
@@ -139,10 +152,10 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | None = None) -> Data
 
 def round_trip_digests(spark: SparkSession, source: str) -> DataFrame:
     """Encode and decode the ``documents`` table; returns counts and digests of both results."""
-    docs = read_table(spark, source, "documents").select("doc_id", "text")
-    return encode_documents(docs).select(
+    docs = read_table(spark, source, "documents")
+    return docs.select("doc_id", piece_round_trip(F.col("text")).alias("coded")).select(
         "doc_id",
-        (F.length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(piece_text(F.col("ids")), 256).alias("decoded_sha256"),
+        (F.length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
