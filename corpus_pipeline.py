@@ -13,15 +13,15 @@ from txnscore.llm.contamination import find_benchmark_items
 from txnscore.llm.near_duplicates import deduplicated
 from txnscore.llm.packing import pack_documents
 from txnscore.llm.privacy import sanitised
-from txnscore.llm.storage import stored
+from txnscore.llm.storage import stored, whole_rows
 from txnscore.llm.toxicity import score_toxicity
 from txnscore.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Documents that the network, trained on the ``labels`` table, does not find toxic."""
-    scored = score_toxicity(docs, docs, read_table(spark, source, "labels"))
-    return scored.where(F.col("toxicity") < 0.5).select(*docs.columns)
+    scored = score_toxicity(whole_rows(docs), docs, read_table(spark, source, "labels"))
+    return scored.where(F.col("toxicity") < 0.5).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
@@ -31,8 +31,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Documents that hold no item of the ``benchmark`` table."""
-    found = find_benchmark_items(docs, read_table(spark, source, "benchmark"))
-    return found.where(F.size("leaks") == 0).select(*docs.columns)
+    found = find_benchmark_items(whole_rows(docs), read_table(spark, source, "benchmark"))
+    return found.where(F.size("leaks") == 0).select("row.*")
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
