@@ -46,7 +46,7 @@ class WordHashes(dict):
         import xxhash
 
         value = xxhash.xxh3_64_intdigest(word)
-        if len(self) < 500_000:
+        if len(self) < 150_000:
             self[word] = value
         return value
 

@@ -174,7 +174,7 @@ class ToxicityNetwork:
 class ToxicityScorer:
     """Scores whole texts with a trained network, remembering what words add to the gates."""
 
-    def __init__(self, network: ToxicityNetwork, remembered: int = 300_000):
+    def __init__(self, network: ToxicityNetwork, remembered: int = 100_000):
         self._network = network
         self._memory = WordMemory(network.gate_inputs, remembered)
 
