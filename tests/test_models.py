@@ -113,6 +113,21 @@ def test_publish_replaces_and_describe_reads_store(spark, prepared, scratch):
     assert not has_model(spark, scratch, "absent")
 
 
+def test_a_failed_check_leaves_the_earlier_model_live(spark, prepared, scratch):
+    train = prepared.withColumn("second_half", (F.col("step") > 372).cast("int"))
+    model = fit(KNOWN, train)
+    publish_model(model, scratch, "live")
+    before = model_version(spark, scratch, "live")
+
+    def refuse(saved):
+        assert saved.stages[-1].getNumTrees == model.stages[-1].getNumTrees
+        raise RuntimeError("not good enough")
+
+    with pytest.raises(RuntimeError, match="not good enough"):
+        publish_model(fit(KNOWN, train), scratch, "live", refuse)
+    assert model_version(spark, scratch, "live") == before
+
+
 def test_describe_uses_plain_numbers(spark, prepared, scratch):
     rows = prepared.withColumn("second_half", (F.col("step") > 372).cast("int"))
     publish_model(fit(KNOWN, rows), scratch, "k")

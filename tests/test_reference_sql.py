@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_views
-from txnscore.plans import cleaning, labels, pickups, scoring, training, transfer_reports
+from txnscore.plans import cleaning, labels, monitoring, pickups, scoring, training, transfer_reports
 from txnscore.streaming import jobs as streaming
 
 CASES = [
@@ -45,6 +45,8 @@ CASES = [
     (pickups.pickup_grid_at_hour, pickups.PICKUP_GRID_AT_HOUR_SQL),
     (pickups.pickup_date_hour_matrix, pickups.PICKUP_DATE_HOUR_MATRIX_SQL),
     (pickups.pickups_by_base_and_hour, pickups.PICKUPS_BY_BASE_AND_HOUR_SQL),
+    (monitoring.fraud_account_rings, monitoring.FRAUD_ACCOUNT_RINGS_SQL),
+    (monitoring.feature_drift, monitoring.FEATURE_DRIFT_SQL),
     (scoring.export_results_csv, cleaning.DECODE_FRAUD_LABEL_SQL),
     (streaming.stream_step_volume, streaming.STREAM_STEP_VOLUME_SQL),
     (streaming.stream_hourly_pickups, pickups.HOURLY_PICKUP_ACTIVITY_SQL),

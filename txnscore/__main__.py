@@ -5,6 +5,8 @@
 
 JOB is the name of a job function in ``txnscore.plans`` or
 ``txnscore.streaming.jobs`` (``python -m txnscore --list`` prints them).
+SOURCE_DIR holds the input tables; jobs on one CSV file, such as
+``score_csv_file`` and ``infer_csv_types``, take the file's URI instead.
 ``--set`` passes a job's optional parameters, such as ``--set hour=9`` for
 the pickup jobs or ``--set k=25`` for the top destinations, converted to the
 type of the parameter's default. With ``--output`` the result is written
@@ -30,6 +32,9 @@ MODULES = (
     "txnscore.plans.points",
     "txnscore.plans.labels",
     "txnscore.plans.pickups",
+    "txnscore.plans.monitoring",
+    "txnscore.plans.customers",
+    "txnscore.sources.csv",
     "txnscore.streaming.jobs",
 )
 

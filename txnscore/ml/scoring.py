@@ -99,6 +99,20 @@ def predict_holdout(model: PipelineModel, holdout: DataFrame, keep: Iterable[str
     return score(holdout, model).select(*[F.col(f"`{c}`") for c in keep], PREDICTION)
 
 
+def evaluate_all(df: DataFrame, models: dict[str, PipelineModel], label: str) -> DataFrame:
+    """Measure several models in one pass over ``df``: ``model_name, n_rows, n_counted, accuracy``."""
+    require_columns(df, [label])
+    scored, measures, rows = df, [F.count(F.lit(1)).alias("n_rows")], []
+    for at, (name, model) in enumerate(models.items()):
+        scored = score(scored, model, prediction=f"_prediction{at}")
+        lab, pred = F.col(f"`{label}`"), F.col(f"_prediction{at}")
+        right = F.when(lab.isNotNull() & pred.isNotNull(), (lab == pred).cast("double"))
+        measures += [F.count(right).alias(f"n{at}"), F.avg(right).alias(f"accuracy{at}")]
+        own = [F.col(f"n{at}").alias("n_counted"), F.col(f"accuracy{at}").alias("accuracy")]
+        rows.append(F.struct(F.lit(name).alias("model_name"), F.col("n_rows"), *own))
+    return scored.agg(*measures).select(F.inline(F.array(*rows)))
+
+
 def evaluate(df: DataFrame, model: PipelineModel, label: str) -> DataFrame:
     """One row: all rows, rows with both label and prediction, and accuracy over those."""
     scored = score(df, model, prediction="_prediction")

@@ -8,6 +8,7 @@ the older model. Loading reads the store each time; nothing is cached.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -27,16 +28,21 @@ def model_uri(store: str, name: str) -> str:
     return f"{store.rstrip('/')}/{name}"
 
 
-def publish_model(model: PipelineModel, store: str, name: str) -> str:
+def publish_model(
+    model: PipelineModel, store: str, name: str, check: Callable[[PipelineModel], None] | None = None
+) -> str:
     """Save ``model`` as ``name``, replacing any model stored under that name.
 
     The model is written beside the store's models and moved into place when it is
     complete, so an interrupted save leaves the earlier model as it was. That one is
-    moved to ``_replaced`` and kept.
+    moved to ``_replaced`` and kept. ``check`` gets the saved copy, loaded again, before it
+    goes live; an error it raises leaves the earlier model live.
     """
     uri, turn = model_uri(store, name), uuid.uuid4().hex
     new = f"{store.rstrip('/')}/_saving/{name}-{turn}"
     model.write().save(new)
+    if check:
+        check(PipelineModel.load(new))
     spark = SparkSession.getActiveSession()
     if path_exists(spark, uri):
         move(spark, uri, f"{store.rstrip('/')}/_replaced/{name}-{turn}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txnscore.operators.dedup import first_arrival, latest_verdicts
+from txnscore.operators.dedup import latest_verdicts
 from txnscore.operators.join import attach_labels
 from txnscore.operators.reports import pair_counts
 from txnscore.plans.common import FRAUD_REPORTS, transfers
@@ -51,14 +51,26 @@ def fraud_report_agreement(spark: SparkSession, source: str) -> DataFrame:
     Each side is first reduced to one row per txn_id, keeping only the columns
     the comparison needs, so the join's shuffle carries three columns.
     """
-    feed = first_arrival(transfers(spark, source).select(KEY, ARRIVAL, LABEL), KEY, ARRIVAL)
-    verdicts = latest_verdicts(reports(spark, source), carry=()).select(
-        KEY, F.col(LABEL).alias("reported_isFraud")
-    )
-    both = feed.select(KEY, F.col(LABEL).alias("feed_isFraud")).join(verdicts, KEY, "inner")
+    both = first_labels(transfers(spark, source)).join(last_labels(reports(spark, source)), KEY)
     return pair_counts(both, "feed_isFraud", "reported_isFraud")
 
 
+def first_labels(feed: DataFrame) -> DataFrame:
+    """``txn_id, feed_isFraud``: the label of each transfer's first arrival.
+
+    Of arrivals at the same time the smallest label counts, NULL only if they have no other.
+    """
+    first = F.min(F.struct(F.col(ARRIVAL), F.isnull(LABEL).alias("_none"), F.col(LABEL))).alias("_first")
+    return feed.groupBy(KEY).agg(first).select(KEY, F.col(f"_first.{LABEL}").alias("feed_isFraud"))
+
+
+def last_labels(verdicts: DataFrame) -> DataFrame:
+    """``txn_id, reported_isFraud``: the newest verdict, the smallest of those at the same time."""
+    last = F.max(F.struct(F.col("reported_at"), (-F.col(LABEL)).alias("_less"))).alias("_last")
+    newest = verdicts.where(F.col(LABEL).isNotNull()).groupBy(KEY).agg(last)
+    return newest.select(KEY, (-F.col("_last._less")).alias("reported_isFraud"))
+
+
 def label_reversal_rate(spark: SparkSession, source: str) -> DataFrame:
     """Per channel, the share of reports that reverse the verdict before them on their transfer.
 
@@ -103,12 +115,17 @@ SELECT coalesce(t.txn_id, l.txn_id) AS txn_id, t.step, t.amount, t.oldbalanceOrg
 FROM transfers t FULL OUTER JOIN l ON t.txn_id = l.txn_id
 """
 
+# Of rows that tie on their time, the smallest label counts.
 FRAUD_REPORT_AGREEMENT_SQL = """
-WITH l AS (""" + LATEST_FRAUD_LABELS_SQL + """),
+WITH l AS (
+  SELECT txn_id, isFraud FROM (
+    SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY reported_at DESC, isFraud) AS rn
+    FROM fraud_reports WHERE isFraud IS NOT NULL)
+  WHERE rn = 1),
 f AS (
   SELECT txn_id, isFraud FROM (
     SELECT txn_id, isFraud,
-           row_number() OVER (PARTITION BY txn_id ORDER BY received_at, isFraud NULLS FIRST) AS rn
+           row_number() OVER (PARTITION BY txn_id ORDER BY received_at, isFraud NULLS LAST) AS rn
     FROM transfers)
   WHERE rn = 1),
 v(x) AS (VALUES (0), (1))

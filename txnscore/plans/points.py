@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscore.ml.scoring import evaluate, fit_all, score
+from txnscore.ml.scoring import evaluate, evaluate_all, fit_all, score
 from txnscore.ml.store import has_model, load_model, publish_model
 from txnscore.operators.reports import accuracy
 from txnscore.operators.validate import drop_incomplete, require_columns
 from txnscore.plans.common import LABELLED_POINTS, POINT_MODELS, all_settings, store_of
+from txnscore.sources.csv import read_csv_typed
 from txnscore.sources.tables import read_table
 
 POINT_COLUMNS = ("feature_1", "feature_2", "target")
@@ -81,3 +82,15 @@ def evaluate_named_model(spark: SparkSession, source: str, name: str = POINT_MOD
     return evaluate(df, model, "target").select(
         F.lit(name).alias("model_name"), "n_rows", "n_counted", "accuracy"
     )
+
+
+def evaluate_csv_file(spark: SparkSession, source: str, store: str = "") -> DataFrame:
+    """Measure every point model on the labelled CSV at the URI ``source``, whose types nobody declared.
+
+    One row per model, from one pass over the file. The models come from ``store``, by
+    default the session's model store; a missing column is named in the error.
+    """
+    store = store or store_of(spark, source)
+    labelled = require_columns(read_csv_typed(spark, source), POINT_COLUMNS)
+    models = {name: load_model(spark, store, name) for name in POINT_MODELS}
+    return evaluate_all(labelled, models, "target")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from txnscore.functions.columns import day_of_step
 from txnscore.ml.scoring import score
 from txnscore.ml.store import describe_model as stored_settings
+from txnscore.ml.store import load_model
 from txnscore.operators.reports import class_share, first_rows, share_of_counts
 from txnscore.operators.validate import require_columns
 from txnscore.plans.cleaning import decode_fraud_label
@@ -27,7 +28,7 @@ from txnscore.plans.common import (
 )
 from txnscore.plans.training import prepare_training_set, read_holdout
 from txnscore.schema import ARRIVAL, FEATURES, KEY, LABEL
-from txnscore.sources.csv import read_csv, write_csv
+from txnscore.sources.csv import read_csv, read_csv_typed, write_csv
 from txnscore.workspace import job_dir
 
 
@@ -42,7 +43,7 @@ def export_uri(spark: SparkSession, source: str, name: str) -> str:
 
 
 def score_transfers(spark: SparkSession, source: str) -> DataFrame:
-    """Score every transfer with the published model; returns the scored rows.
+    """Score every transfer once with the published model; returns the exported rows.
 
     Writes, under the job's folder, the scored rows as CSV (``scored``), the
     Fraud and Fair shares (``shares``) and the first 20 scored rows
@@ -54,7 +55,22 @@ def score_transfers(spark: SparkSession, source: str) -> DataFrame:
     )
     report.shares.write.mode("overwrite").parquet(f"{folder}/shares")
     report.preview.write.mode("overwrite").parquet(f"{folder}/preview")
-    return report.scored
+    return read_csv(spark, f"{folder}/scored", types=report.scored.schema)
+
+
+def score_csv_file(spark: SparkSession, source: str, name: str = PUBLISHED_MODEL, store: str = "") -> DataFrame:
+    """Score the CSV at the URI ``source``, whose types nobody declared; returns the scored rows.
+
+    Its columns may come in any order; one that the model needs and that is missing is
+    named in the error. The model ``name`` comes from ``store``, by default the session's
+    model store. Writes the scored rows as CSV (``scored``) and the Fraud and Fair shares
+    (``shares``) under the job's folder.
+    """
+    model = load_model(spark, store or store_of(spark, source), name)
+    folder = job_dir(spark, "csv_scoring", source)
+    report = detect_fraud(read_csv_typed(spark, source), model, export=f"{folder}/scored")
+    report.shares.write.mode("overwrite").parquet(f"{folder}/shares")
+    return read_csv(spark, f"{folder}/scored", types=report.scored.schema)
 
 
 VERDICT_CLASSES = {"Fraud": "Fraud", "Fair": "Fair"}
@@ -148,7 +164,8 @@ def detect_fraud(df: DataFrame, model, export: str | None = None, preview_rows:
     require_columns(df, FEATURES)
     scored = score(df, model, verdict="verdict")
     order = [F.col(c).asc() for c in (KEY, ARRIVAL) if c in df.columns]
-    preview = score(first_rows(df, preview_rows, order), model, verdict="verdict")
+    first = first_rows(df, preview_rows, order) if order else df.limit(preview_rows)
+    preview = score(first, model, verdict="verdict")
     if not export:
         return FraudReport(scored, verdict_share(scored), preview)
     seen = Observation("verdicts")

@@ -8,6 +8,8 @@ iterations, so a lost executor never replays a whole fit.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +17,14 @@ from pyspark.sql import functions as F
 from txnscore.functions.columns import type_code
 from txnscore.ml.scoring import fit, fit_all, predict_holdout, score
 from txnscore.ml.settings import ModelSettings
-from txnscore.ml.store import describe_model, load_model, publish_model as save_model
+from txnscore.ml.store import describe_model, publish_model as save_model
+from txnscore.operators.dedup import first_arrival
 from txnscore.operators.reports import binary_metrics, class_share, pair_counts
 from txnscore.operators.split import TEST, TRAIN, exact_split, hash_split
 from txnscore.operators.validate import drop_incomplete, require_columns
 from txnscore.plans.common import (
     FOREST_MODEL,
+    FRAUD_REPORTS,
     PUBLISHED_MODEL,
     QUICK_MODEL,
     all_settings,
@@ -30,8 +34,10 @@ from txnscore.plans.common import (
     store_of,
     transfers,
 )
+from txnscore.plans.labels import last_labels
 from txnscore.schema import FEATURES, KEY, LABEL, TYPE, TYPE_CODES
 from txnscore.sources.csv import read_csv, write_csv
+from txnscore.sources.tables import read_table, stored
 
 # Columns a table needs before it can be prepared for training.
 TRAINING_COLUMNS = (*FEATURES, TYPE, LABEL)
@@ -87,10 +93,11 @@ def read_holdout(spark: SparkSession, uri: str) -> DataFrame:
 def prepare_training_set(spark: SparkSession, source: str) -> DataFrame:
     """Prepare transfers of ``source``; returns the prepared rows.
 
+    They are stored, so that fits and measures do not read the transfers again.
     Writes the holdout CSV, and the rows and feature columns of each side
     (the split's shapes) beside it.
     """
-    prepared = prepared_transfers(spark, source)
+    prepared = stored(prepared_transfers(spark, source), "prepared")
     uri = holdout_uri(spark, source)
     write_holdout(prepared, uri)
     shapes(prepared).write.mode("overwrite").parquet(f"{uri}_shapes")
@@ -193,16 +200,18 @@ def _measure_reloaded(model: PipelineModel, reloaded: PipelineModel, holdout: Da
 
 
 def train_and_publish(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Prepare and split, write the holdout CSV, fit ``name`` once, publish that
-    model, reload it by name and measure it on the holdout; one row of measures.
+    """Prepare and split, write the holdout CSV, fit ``name`` once, save that model,
+    measure the saved copy on the holdout and publish it; one row of measures.
+
+    If the saved copy predicts anything differently, the earlier model stays live.
     """
     settings = settings_for(spark, source, name)
     prepared = prepare_training_set(spark, source)
     model = fit_on_training_side(settings, prepared)
     store = store_of(spark, source)
-    save_model(model, store, name)
-    reloaded = load_model(spark, store, name)
-    n_counted, measured = _measure_reloaded(model, reloaded, prepared.where(F.col("split") == TEST))
+    holdout, measures = prepared.where(F.col("split") == TEST), []
+    save_model(model, store, name, lambda saved: measures.extend(_measure_reloaded(model, saved, holdout)))
+    n_counted, measured = measures
     n_train, n_test = prepared.agg(
         F.count_if(F.col("split") == TRAIN), F.count_if(F.col("split") == TEST)
     ).first()
@@ -221,6 +230,49 @@ def train_and_publish_forest(spark: SparkSession, source: str) -> DataFrame:
     return train_and_publish(spark, source, FOREST_MODEL)
 
 
+def with_verified_labels(feed: DataFrame, reports: DataFrame) -> DataFrame:
+    """``feed`` with the newest investigated verdict in place of its label, where there is one.
+
+    Adds ``verified``, whether the label comes from a report. Only verdicts of 0 and 1 count.
+    """
+    verdicts = last_labels(reports.where(F.col(LABEL).isin(0, 1)))
+    joined = feed.join(verdicts, KEY, "left")
+    label = F.coalesce("reported_isFraud", LABEL)
+    return joined.withColumn(LABEL, label).withColumn("verified", F.col("reported_isFraud").isNotNull()).select(
+        *feed.columns, "verified"
+    )
+
+
+def retrain_on_verified_labels(spark: SparkSession, source: str, name: str = PUBLISHED_MODEL) -> DataFrame:
+    """Fit ``name`` again on investigated labels, measure it, and publish it as ``<name>_verified``.
+
+    Labels are corrected before anything is dropped, so a transfer whose feed label is
+    missing counts if it was investigated. Then one arrival per transfer stays, and 20 % of
+    them are held out. The model stored as ``name`` is left as it is.
+    """
+    corrected = with_verified_labels(transfers(spark, source), read_table(spark, source, FRAUD_REPORTS))
+    usable = drop_incomplete(corrected).where(F.col(LABEL).isin(0, 1))
+    once = first_arrival(usable).select(KEY, *FEATURES, LABEL, "verified")
+    prepared = stored(exact_split(stored(once, "verified-transfers"), key=KEY, test_size=0.2, seed=42), "verified-split")
+    settings = replace(settings_for(spark, source, name), model_name=f"{name}_verified")
+    model = fit_on_training_side(settings, prepared)
+    test, fraud = F.col("split") == TEST, F.col(LABEL) == 1
+    right = (F.col(LABEL) == F.col("prediction")).cast("double")
+    measured = stored(
+        score(prepared, model).agg(
+            F.lit(settings.model_name).alias("model_name"),
+            F.count_if("verified").alias("n_verified"),
+            F.count_if(~test).alias("n_train"),
+            F.count_if(test).alias("n_test"),
+            F.avg(F.when(test, right)).alias("accuracy"),
+            F.avg(F.when(test & fraud, right)).alias("recall"),
+        ),
+        "verified-measures",
+    )
+    save_model(model, store_of(spark, source), settings.model_name)
+    return measured
+
+
 def compare_catalog_models(spark: SparkSession, source: str) -> DataFrame:
     """Fit every fraud model of the catalog on the same training side, publish
     each under its name and measure all of them on the same holdout."""

@@ -122,6 +122,58 @@ def read_csv(
     return _cast(raw, _types_of(types), null_tokens)
 
 
+_WHOLE = r"^[+-]?[0-9]+$"
+_NUMBER = r"^(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|[+-]?inf(?:inity)?))$"
+
+
+def column_types(text: DataFrame, null_tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
+    """The type of each text column: ``position, column_name, column_type, n_missing``.
+
+    One pass over all rows, with one small row per task. A column is ``bigint`` if all its
+    values are whole numbers within 64 bits, ``double`` if all are numbers or if it has no
+    values, else ``string``. NULLs are missing; so are the ``null_tokens``, except in text.
+    """
+    measures, columns = [], []
+    for at, name in enumerate(text.columns):
+        value = F.col(f"`{name}`")
+        token = value.isin(*null_tokens)
+        whole = value.rlike(_WHOLE) & value.try_cast("bigint").isNotNull()
+        measures += [
+            F.count_if(value.isNull()).alias(f"empty{at}"),
+            F.count_if(token).alias(f"token{at}"),
+            F.count_if(~token).alias(f"value{at}"),
+            F.count_if(~token & ~whole).alias(f"other{at}"),
+            F.count_if(~token & ~value.rlike(_NUMBER)).alias(f"text{at}"),
+        ]
+        kind = (
+            F.when(F.col(f"text{at}") > 0, "string")
+            .when((F.col(f"other{at}") > 0) | (F.col(f"value{at}") == 0), "double")
+            .otherwise("bigint")
+        )
+        tokens = F.when(F.col(f"text{at}") > 0, 0).otherwise(F.col(f"token{at}"))
+        columns.append(
+            F.struct(
+                F.lit(at + 1).alias("position"),
+                F.lit(name).alias("column_name"),
+                kind.alias("column_type"),
+                (F.col(f"empty{at}") + tokens).alias("n_missing"),
+            )
+        )
+    return text.agg(*measures).select(F.inline(F.array(*columns)))
+
+
+def infer_csv_types(spark: SparkSession, source: str, multiline: bool = True) -> DataFrame:
+    """The column types of the CSV at the URI ``source``, from all its rows; see :func:`column_types`."""
+    return column_types(read_csv(spark, source, multiline=multiline))
+
+
+def read_csv_typed(spark: SparkSession, uri: str, multiline: bool = True) -> DataFrame:
+    """Read a CSV whose types nobody declared: one pass finds them, later ones use them."""
+    # One row per column of the file.
+    types = {r["column_name"]: r["column_type"] for r in infer_csv_types(spark, uri, multiline).collect()}
+    return read_csv(spark, uri, types=types, multiline=multiline)
+
+
 def read_csv_capped(
     spark: SparkSession,
     uri: str,
