@@ -31,7 +31,7 @@ LONGEST, MIN_COUNT, MOST_PHRASES = 4, 30, 2_000
 MOST_RANKED = 1 << 17
 _TILE, _TILES = 1_024, 16
 _UNRANKED = np.int64(1 << 40)
-_WORDS_AT_ONCE = 600_000
+_WORDS_AT_ONCE = 250_000
 # A byte that UTF-8 text never holds stands for the end of a run of words.
 _BREAK = b"\xff"
 _PLAIN = bytes.maketrans(
@@ -116,7 +116,7 @@ def _count_words(docs: DataFrame) -> DataFrame:
                 words = Counter(words_and_breaks(text))
                 words.pop(_BREAK, None)
                 seen.setdefault(lang, Counter()).update(words)
-                if sum(map(len, seen.values())) > 150_000:
+                if sum(map(len, seen.values())) > 60_000:
                     yield rows()
         yield rows()
 
