@@ -19,6 +19,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,9 +42,16 @@ _PLAIN = bytes.maketrans(
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def words_and_breaks(text: str | None) -> list[bytes]:
-    """Lower-case words of ``text`` in order, with a break at each punctuation mark or line end."""
-    return (text or "").encode().translate(_PLAIN).replace(_BREAK, b" " + _BREAK + b" ").split()
+def words_and_breaks(text: bytes | None) -> list[bytes]:
+    """Lower-case words of a UTF-8 ``text`` in order, with a break at each punctuation mark or line end."""
+    return (text or b"").translate(_PLAIN).replace(_BREAK, b" " + _BREAK + b" ").split()
+
+
+def _languages_and_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes | None]]:
+    """Each row's language and text, one text at a time, so that no batch is held twice."""
+    for batch in batches:
+        for lang, text in zip(batch["lang"], batch["text"].cast(pa.large_binary())):
+            yield lang.as_py(), text.as_py()
 
 
 def longer_keys(keys: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -62,7 +71,8 @@ class Frequent:
         """The rank of each key, ``_UNRANKED`` if it may be frequent without one, else -1."""
         found = np.full(len(keys), -1, dtype=np.int64)
         if self.sieve is not None:
-            found[held(self.sieve, keys)] = _UNRANKED
+            # Zero marks a break and is never part of a phrase.
+            found[held(self.sieve, keys) & (keys != 0)] = _UNRANKED
         known = self.keys.get(lang)
         if known is not None:
             at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
@@ -101,26 +111,29 @@ def distinct_pairs(first: np.ndarray, last: np.ndarray, keys: np.ndarray) -> tup
 def _count_words(docs: DataFrame) -> DataFrame:
     """``lang, word, w0, n``: all words of each language, with their keys and counts."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, seen = WordHashes(), {}
-
-        def rows() -> pd.DataFrame:
-            found = [(lang, w, n) for lang, counts in seen.items() for w, n in counts.items()]
-            seen.clear()
-            keys = np.fromiter((hashes[w] for _, w, _ in found), np.uint64, len(found)).view(np.int64)
-            table = pd.DataFrame(found, columns=["lang", "word", "n"]).assign(w0=keys)
-            return table.assign(word=table["word"].str.decode("utf-8"))
-
-        for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"]):
-                words = Counter(words_and_breaks(text))
-                words.pop(_BREAK, None)
-                seen.setdefault(lang, Counter()).update(words)
-                if sum(map(len, seen.values())) > 60_000:
-                    yield rows()
-        yield rows()
-
-    found = docs.mapInPandas(count, "lang string, word string, w0 long, n long")
+    def rows(lang: str, counts: Counter[bytes]) -> pa.RecordBatch:
+        keys = np.fromiter(map(xxhash.xxh3_64_intdigest, counts), np.uint64, len(counts))
+        return pa.RecordBatch.from_pydict(
+            {
+                "lang": pa.repeat(lang, len(counts)),
+                "word": pa.array(counts, pa.binary()).cast(pa.string()),
+                "w0": keys.view(np.int64),
+                "n": np.fromiter(counts.values(), np.int64, len(counts)),
+            }
+        )
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[str, Counter[bytes]] = {}
+        for lang, text in _languages_and_texts(batches):
+            words = seen.setdefault(lang, Counter())
+            words.update(words_and_breaks(text))
+            words.pop(_BREAK, None)
+            if sum(map(len, seen.values())) > 60_000:
+                yield from map(rows, seen, seen.values())
+                seen.clear()
+        yield from map(rows, seen, seen.values())
+
+    found = docs.mapInArrow(count, "lang string, word string, w0 long, n long")
     return found.groupBy("lang", "word").agg(F.first("w0").alias("w0"), F.sum("n").alias("n"))
 
 
@@ -129,7 +142,7 @@ def _count_phrases(docs: DataFrame, shorter: list[Frequent]) -> DataFrame:
     size = len(shorter) + 1
     columns = [f"w{at}" for at in range(size)]
 
-    def counted(lang: str, words: np.ndarray) -> pd.DataFrame:
+    def counted(lang: str, words: np.ndarray) -> pa.RecordBatch:
         rank = unit = shorter[0].find(lang, words)
         keys = words
         for length in range(2, size + 1):
@@ -140,27 +153,31 @@ def _count_phrases(docs: DataFrame, shorter: list[Frequent]) -> DataFrame:
                 unit[both] = shorter[length - 1].find(lang, keys[both])
         place, times = distinct_pairs(unit[both], rank[both + size - 1], keys[both])
         parts = {name: words[both[place] + at].view(np.int64) for at, name in enumerate(columns)}
-        return pd.DataFrame({"lang": lang, **parts, "n": times})
+        return pa.RecordBatch.from_pydict({"lang": pa.repeat(lang, len(place)), **parts, "n": times})
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, texts, waiting = WordHashes(), {}, 0
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, waiting, held_words = WordHashes(), {}, 0
         hashes[_BREAK] = 0
-        end = np.zeros(1, dtype=np.uint64)
-        for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"]):
-                words = words_and_breaks(text)
-                keys = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-                texts.setdefault(lang, []).extend([keys, end])
-                waiting += len(words) + 1
-                if waiting > _WORDS_AT_ONCE:
-                    for each, parts in texts.items():
-                        yield counted(each, np.concatenate([*parts, *[end] * size]))
-                    texts, waiting = {}, 0
-        for each, parts in texts.items():
-            yield counted(each, np.concatenate([*parts, *[end] * size]))
+        end = np.zeros(size, dtype=np.uint64)
+        for lang, text in _languages_and_texts(batches):
+            words = words_and_breaks(text)
+            keys = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+            waiting.setdefault(lang, []).extend([keys, end])
+            held_words += len(words) + size
+            if held_words > _WORDS_AT_ONCE:
+                yield from stretches(waiting)
+                waiting, held_words = {}, 0
+        yield from stretches(waiting)
+
+    def stretches(texts: dict[str, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        """Count part by part; a phrase belongs to the part in which it begins."""
+        for lang, parts in texts.items():
+            words = np.concatenate(parts)
+            for first in range(0, len(words) - size + 1, _WORDS_AT_ONCE):
+                yield counted(lang, words[first : first + _WORDS_AT_ONCE + size - 1])
 
     schema = f"lang string, {', '.join(f'{name} long' for name in columns)}, n long"
-    return docs.mapInPandas(count, schema).groupBy("lang", *columns).agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(count, schema).groupBy("lang", *columns).agg(F.sum("n").alias("n"))
 
 
 def _keys_of(words: pd.DataFrame) -> np.ndarray:
