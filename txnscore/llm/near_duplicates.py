@@ -14,10 +14,12 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from txnscore.llm.batches import rows_of
 from txnscore.llm.bittable import bit_table, held
 from txnscore.llm.components import connected_components, least_reached
 from txnscore.llm.storage import stored
@@ -29,6 +31,7 @@ PLACES, BAND = 128, 4
 SIMILARITY = 75
 # A block of a large bucket holds about so many documents or shingles.
 _BLOCK, _BLOCK_SHINGLES = 128, 400_000
+_SIGNED_AT_ONCE = 2_000
 _ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], dtype=np.uint64)
 
 
@@ -100,23 +103,29 @@ def signatures(docs: DataFrame) -> DataFrame:
     ``same`` and ``other`` are hashes of the whole set, ``bands`` of parts of its signature.
     """
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"]):
-                found = shingles(text, hashes)
-                ranks = super_minhash(found).view(np.uint32).astype(np.uint64).reshape(-1, BAND)
-                bands = np.arange(len(ranks), dtype=np.uint64)
-                for at in range(BAND):
-                    bands = mixed(bands + ranks[:, at] * _ODD[0] + _ODD[1])
-                whole = (found.sum(dtype=np.uint64), mixed(found ^ _ODD[0]).sum(dtype=np.uint64))
-                same, other = np.array(whole, dtype=np.uint64).view(np.int64).tolist()
-                rows.append((doc_id, len(found), same, other, bands.view(np.int64) if len(found) else []))
-            columns = ["doc_id", "n_shingles", "same", "other", "bands"]
-            yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, rows = WordHashes(), []
+        for doc_id, text in rows_of(batches):
+            found = shingles(text, hashes)
+            ranks = super_minhash(found).view(np.uint32).astype(np.uint64).reshape(-1, BAND)
+            bands = np.arange(len(ranks), dtype=np.uint64)
+            for at in range(BAND):
+                bands = mixed(bands + ranks[:, at] * _ODD[0] + _ODD[1])
+            whole = (found.sum(dtype=np.uint64), mixed(found ^ _ODD[0]).sum(dtype=np.uint64))
+            same, other = np.array(whole, dtype=np.uint64).view(np.int64).tolist()
+            rows.append((doc_id, len(found), same, other, bands.view(np.int64) if len(found) else []))
+            if len(rows) == _SIGNED_AT_ONCE:
+                yield table(rows)
+                rows = []
+        if rows:
+            yield table(rows)
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        types = [pa.int64()] * 4 + [pa.list_(pa.int64())]
+        columns = ["doc_id", "n_shingles", "same", "other", "bands"]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], columns)
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         sign, "doc_id long, n_shingles long, same long, other long, bands array<long>"
     )
 

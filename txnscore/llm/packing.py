@@ -18,16 +18,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnscore.llm.batches import rows_of
 from txnscore.llm.storage import numbered, stored
 from txnscore.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 0
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 200_000
+_BYTES_AT_ONCE = 4_000_000
 
 
 class WordEncoder(dict):
@@ -109,22 +112,29 @@ def token_pieces(
     end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
     step = 4 * sequence_length
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(tokenizer_path)
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"]):
-                ids = encoder.encode(text or "") + end
-                for piece, at in enumerate(range(0, len(ids), step)):
-                    part = ids[at : at + step]
-                    row = (doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part))
-                    rows.append((*row, part) if with_ids else row)
-            yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, rows, held = WordEncoder(tokenizer_path), [], 0
+        for doc_id, text in rows_of(batches):
+            ids = encoder.encode(text or "") + end
+            for piece, at in enumerate(range(0, len(ids), step)):
+                part = ids[at : at + step]
+                row = (doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part))
+                rows.append((*row, part) if with_ids else row)
+                held += len(part)
+                if held >= _BYTES_AT_ONCE:
+                    yield table(rows)
+                    rows, held = [], 0
+        if rows:
+            yield table(rows)
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], columns)
 
     columns = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return texts.mapInPandas(cut, schema + ", ids binary" * with_ids)
+    return texts.mapInArrow(cut, schema + ", ids binary" * with_ids)
 
 
 def length_patterns(counts: np.ndarray, partners: int = 24) -> np.ndarray:
