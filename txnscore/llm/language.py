@@ -161,21 +161,28 @@ class LanguageTagger:
 
 
 def training_sample(docs: DataFrame, most: int, characters: int) -> pd.DataFrame:
-    """Passages of up to ``most`` documents chosen by a hash, equally many for each language."""
+    """Passages of up to ``most`` documents chosen by a hash, equally many for each language.
+
+    A first pass keeps the smallest hash in each of ``most`` buckets of every language, a
+    second one fetches the passages of the smallest of those. What reaches the driver
+    depends on ``most`` and the number of languages, not on the number of documents.
+    """
     named = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0))
-    languages = [row["lang"] for row in named.select("lang").distinct().collect()]
+    order = F.xxhash64("doc_id", "text")
+    lowest = (
+        named.select("lang", order.alias("order"))
+        .groupBy("lang", F.pmod("order", F.lit(most)).alias("bucket"))
+        .agg(F.min("order").alias("order"))
+        .select("lang", "order")
+        .toPandas()
+        .sort_values("order")
+    )
+    each = max(most // max(lowest["lang"].nunique(), 1), 1)
+    chosen = lowest.groupby("lang").head(each)["order"].tolist()
     room = F.greatest(F.length("text") - characters, F.lit(0)) + 1
     passage = F.substr("text", F.pmod(F.xxhash64("doc_id"), room).cast("int") + 1, F.lit(characters))
-    order = F.xxhash64("doc_id", F.lit("sample"))
-    found = [
-        named.where(F.col("lang") == language)
-        .select("lang", passage.alias("text"), order.alias("order"))
-        .orderBy("order", "text")
-        .limit(most // len(languages))
-        .toPandas()
-        for language in languages
-    ]
-    return pd.concat(found) if found else pd.DataFrame({"lang": [], "text": []})
+    found = named.where(order.isin(chosen)).select("lang", passage.alias("text"), order.alias("order"))
+    return found.dropDuplicates(["lang", "order"]).toPandas().sort_values(["order", "lang"])
 
 
 def identify_languages(
