@@ -13,8 +13,9 @@ from txnscore.llm.language import (
     fit_language_model,
     identify_languages,
     marginals,
+    training_sample,
 )
-from txnscore.llm.licenses import NOTICES, scan_licenses
+from txnscore.llm.licenses import NOTICES, NoticeIndex, license_places, scan_licenses
 from txnscore.llm.toxicity import WINDOW, score_toxicity, windows_of
 
 ENDINGS = {"xx": ("ung", "heit", "lich"), "yy": ("tion", "ment", "eau")}
@@ -50,6 +51,18 @@ def test_languages_of_plain_and_switching_texts(spark, odd_docs, no_docs):
     assert {r["language"] for r in identify_languages(odd_docs, no_docs).collect()} == {"und"}
 
 
+def test_language_sample_is_balanced_and_bounded(spark, no_docs):
+    rows = [(i % 700, f"text {i % 700}", "yy" if i % 10 else "xx") for i in range(2_100)]
+    rows += [(None, "the same", "yy")] * 900 + [(5_000, "", "xx"), (5_001, None, "xx"), (5_002, "no name", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    sample = training_sample(docs, 100, 6)
+    assert sample["lang"].value_counts()["yy"] == 50 and 30 <= (sample["lang"] == "xx").sum() <= 50
+    assert sample["order"].is_unique and sample["text"].str.len().max() <= 6
+    again = training_sample(docs.repartition(7), 100, 6)
+    assert again.values.tolist() == sample.values.tolist()
+    assert len(training_sample(no_docs, 100, 6)) == 0
+
+
 def test_windows_cover_every_word():
     counts = np.array([0, 1, WINDOW, WINDOW + 1, 500])
     owner, first = windows_of(counts)
@@ -78,7 +91,7 @@ def test_toxicity_is_learned_from_whole_documents(spark, odd_docs, no_docs):
 
 
 def test_license_phrases_and_close_notices(spark, odd_docs, no_docs):
-    notice = NOTICES["mit"].split()
+    notice = NOTICES["mit"].split("\n\n")[0].split()
     close = " ".join(notice[:10] + ["and"] + notice[12:])
     rows = [(1, f"x ALL  rights-Reserved. all rights reserved {close} end"), (2, " ".join(notice[:12]))]
     found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
@@ -89,6 +102,53 @@ def test_license_phrases_and_close_notices(spark, odd_docs, no_docs):
     assert scan_licenses(no_docs).count() == 0
 
 
+def _plain_blocks(words, notice, containment):
+    """Blocks of one paragraph by looking at every stretch of words, without any filter."""
+    wanted, stretch = set(notice), len(notice) + len(notice) // 4
+    found, best, free = [], None, 0
+    for end, word in enumerate(words):
+        if word not in wanted:
+            continue
+        if best and end - best[0] >= stretch:
+            found.append(best)
+            free, best = best[1] + 1, None
+        inside = [i for i in range(max(free, end - stretch + 1), end + 1) if words[i] in wanted]
+        share = len({words[i] for i in inside}) / len(wanted)
+        if share >= containment - 1e-9 and (best is None or share > best[2]):
+            best = (inside[0], end, share)
+    return found + [best] * (best is not None)
+
+
+def test_notice_blocks_equal_a_plain_search():
+    draw = random.Random(5)
+    letters = [bytes([c]) for c in b"abcdefghijklmnopqrstuvwxyz"]
+    blocks = skipped = 0
+    for _ in range(1_500):
+        parts = [draw.choices(letters, k=draw.randint(1, 14)) for _ in range(3)]
+        notices = {"one": b"\n\n".join(map(b" ".join, parts[:2])).decode(), "two": b" ".join(parts[2]).decode()}
+        frequency = {letter: draw.randrange(9) for letter in letters}
+        index = NoticeIndex(notices, frequency, 0.8)
+        words = draw.choices([*letters, b"0"], k=draw.randrange(80)) + draw.choice(parts) + draw.choices(letters, k=9)
+        expected = [
+            (label, *block) for label, part in zip(("one", "one", "two"), parts) for block in _plain_blocks(words, part, 0.8)
+        ]
+        assert sorted(index.search(words)) == sorted(expected)
+        blocks += len(expected)
+        known = [(place, index.rank[word]) for place, word in enumerate(words) if word in index.rank]
+        seeds = sum(len(index.postings.get(rank, ())) for _, rank in known)
+        skipped += seeds - sum(map(len, index.surroundings(known).values()))
+    assert blocks > 1_500 and skipped > 1_500
+
+
+def test_license_columns_of_a_documents_table(spark, scratch):
+    rows = [(1, "Free CC-BY or cc by. All rights reserved"), (2, None), (3, NOTICES["gpl"])]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = {r["doc_id"]: tuple(r)[1:] for r in license_places(spark, scratch).collect()}
+    assert found[1] == (9, 3, 1, 6, "cc-by,reserved", "cc-by,reserved", 1.0)
+    assert found[2] == (0, 0, None, None, "", "", 0.0)
+    assert found[3][1] == 3 and found[3][4:] == ("gpl", "gpl", 1.0)
+
+
 def test_benchmark_items_are_found_despite_edits(spark, odd_docs, no_docs):
     items = [(i, _text("xx", i, 20 + i)) for i in range(30)] + [(99, "five short words stand here")]
     index = ItemIndex(items, recall=0.99, most_edits=0.2)

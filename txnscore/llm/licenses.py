@@ -1,15 +1,17 @@
 """Finding license notices: fixed phrases, and blocks of text close to a known notice.
 
-Close blocks come from an exact set-similarity join between the notices and every
-stretch of words. Words are ordered by how often the whole corpus uses them. A block
-that holds the demanded share of a notice must hold one of the notice's rarest words
-(prefix filter), enough of its words (length filter), and enough that are no rarer
-than the rarest one they share (positional filter); only such blocks are counted out.
+Close blocks come from an exact set-similarity join between the paragraphs of all notices
+and every stretch of words. The words of the notices are ordered by how often the corpus
+uses them. A block that holds the demanded share of a paragraph must hold one of its rarest
+words (prefix filter, looked up in one index over all paragraphs), must be long enough
+(length filter), and must have enough words around that one which come later in the order
+(positional filter). Only the surroundings that pass are counted out.
 """
 
 from __future__ import annotations
 
-from collections import Counter, deque
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,17 +27,70 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
-# Opening words of widely used public license notices.
+# Widely used public license notices. An empty line separates paragraphs, each of which is
+# found by itself.
 NOTICES = {
-    "apache": "Licensed under the Apache License, Version 2.0",
-    "bsd": "Redistribution and use in source and binary forms, with or without modification, "
-    "are permitted provided that the following conditions are met",
-    "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "gpl": "This program is free software: you can redistribute it and/or modify it under the "
-    "terms of the GNU General Public License as published by the Free Software Foundation",
-    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-    "software and associated documentation files, to deal in the Software without restriction",
-    "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "apache": """
+Licensed under the Apache License, Version 2.0
+
+you may not use this file except in compliance with the License. You may obtain a copy of the
+License at http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software distributed under the License
+is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or
+implied. See the License for the specific language governing permissions and limitations under the
+License.
+""",
+    "bsd": """
+Redistribution and use in source and binary forms, with or without modification, are permitted
+provided that the following conditions are met
+
+Redistributions of source code must retain the above copyright notice, this list of conditions and
+the following disclaimer.
+
+Redistributions in binary form must reproduce the above copyright notice, this list of conditions
+and the following disclaimer in the documentation and/or other materials provided with the
+distribution.
+
+Neither the name of the copyright holder nor the names of its contributors may be used to endorse
+or promote products derived from this software without specific prior written permission.
+""",
+    "cc-by": """
+This work is licensed under a Creative Commons Attribution 4.0 International License
+""",
+    "gpl": """
+This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+General Public License as published by the Free Software Foundation
+
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU
+General Public License for more details.
+
+You should have received a copy of the GNU General Public License along with this program.
+""",
+    "mit": """
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+associated documentation files, to deal in the Software without restriction
+
+including without limitation the rights to use, copy, modify, merge, publish, distribute,
+sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions
+
+The above copyright notice and this permission notice shall be included in all copies or
+substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM,
+DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT
+OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+""",
+    "mpl": """
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0
+
+If a copy of the MPL was not distributed with this file, You can obtain one at
+https://mozilla.org/MPL/2.0/
+""",
 }
 CONTAINMENT = 0.8
 
@@ -52,46 +107,90 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_WORD_BYTES).split()
 
 
-class Notice:
-    """One notice with its distinct words from the rarest to the most frequent."""
+class Paragraph:
+    """One paragraph of a notice: the ranks of its distinct words, and what a block must share."""
 
-    def __init__(self, label: str, text: str, frequency: dict[bytes, int], containment: float):
-        words = words_of(text)
+    def __init__(self, label: str, words: list[bytes], rank: dict[bytes, int], containment: float):
         self.label = label
         self.stretch = len(words) + len(words) // 4
-        order = sorted(set(words), key=lambda word: (frequency.get(word, 0), word))
-        self.rank = {word: rank for rank, word in enumerate(order)}
-        self.needed = int(np.ceil(containment * len(order) - 1e-9))
-        self.prefix = frozenset(order[: len(order) - self.needed + 1])
-
-    def blocks(self, words: list[bytes]) -> Iterator[tuple[int, int, float]]:
-        """Non-overlapping blocks ``(first word, last word, share of the notice)``, leftmost first."""
-        shared = [(i, self.rank[w]) for i, w in enumerate(words) if w in self.rank]
-        if len({rank for _, rank in shared}) < self.needed:
-            return
+        self.ranks = frozenset(rank[word] for word in words)
+        self.needed = int(np.ceil(containment * len(self.ranks) - 1e-9))
+        self.prefix = sorted(self.ranks)[: len(self.ranks) - self.needed + 1]
+
+    def blocks(self, shared: list[tuple[int, int]]) -> Iterator[tuple[int, int, float]]:
+        """Non-overlapping blocks ``(first word, last word, share held)``, leftmost first.
+
+        ``shared`` lists the ``(place, rank)`` of the paragraph's words in a text.
+        """
         block: deque[tuple[int, int]] = deque()
         held: Counter[int] = Counter()
         best: tuple[int, int, float] | None = None
         last = -1
-        for place, rank in [*shared, (len(words) + self.stretch, -1)]:
+        for place, rank in shared:
             while block and place - block[0][0] >= self.stretch:
                 _, gone = block.popleft()
                 held[gone] -= 1
                 if not held[gone]:
                     del held[gone]
-            if best and (rank < 0 or place - best[0] >= self.stretch):
+            if best and place - best[0] >= self.stretch:
                 yield best
                 best = None
                 block = deque(item for item in block if item[0] > last)
                 held = Counter(r for _, r in block)
-            if rank < 0:
-                return
             block.append((place, rank))
             held[rank] += 1
-            enough = len(held) >= self.needed and len(self.rank) - min(held) >= self.needed
-            if enough and (best is None or len(held) / len(self.rank) > best[2]):
-                best = (block[0][0], place, len(held) / len(self.rank))
+            if len(held) >= self.needed and (best is None or len(held) / len(self.ranks) > best[2]):
+                best = (block[0][0], place, len(held) / len(self.ranks))
                 last = place
+        if best:
+            yield best
+
+
+class NoticeIndex:
+    """All paragraphs of the known notices, found by their rarest words."""
+
+    def __init__(self, notices: dict[str, str], frequency: dict[bytes, int], containment: float):
+        texts = [(label, words_of(part)) for label, text in notices.items() for part in text.split("\n\n")]
+        vocabulary = {word for _, words in texts for word in words}
+        order = sorted(vocabulary, key=lambda word: (frequency.get(word, 0), word))
+        self.rank = {word: rank for rank, word in enumerate(order)}
+        self.postings: defaultdict[int, list[Paragraph]] = defaultdict(list)
+        for label, words in texts:
+            if words:
+                paragraph = Paragraph(label, words, self.rank, containment)
+                for rank in paragraph.prefix:
+                    self.postings[rank].append(paragraph)
+
+    def surroundings(self, known: list[tuple[int, int]]) -> dict[Paragraph, list[tuple[int, int]]]:
+        """Ranges of ``known`` that can hold a block of a paragraph, in order of their starts.
+
+        ``known`` lists the ``(place, rank)`` of all indexed words in a text. The rarest word
+        that a block shares with its paragraph is in the prefix, and all others it shares
+        stand within the paragraph's stretch of it and have higher ranks.
+        """
+        places = [place for place, _ in known]
+        found: defaultdict[Paragraph, list[tuple[int, int]]] = defaultdict(list)
+        for place, rank in known:
+            for paragraph in self.postings.get(rank, ()):
+                start = bisect_right(places, place - paragraph.stretch)
+                end = bisect_left(places, place + paragraph.stretch)
+                if end - start < paragraph.needed:
+                    continue
+                if len({r for _, r in known[start:end] if r >= rank}) >= paragraph.needed:
+                    found[paragraph].append((start, end))
+        return found
+
+    def search(self, words: list[bytes]) -> list[tuple[str, int, int, float]]:
+        """``(label, first word, last word, share held)`` of every block in a text."""
+        known = [(place, self.rank[word]) for place, word in enumerate(words) if word in self.rank]
+        blocks = []
+        for paragraph, ranges in self.surroundings(known).items():
+            shared, done = [], 0
+            for start, end in ranges:
+                shared += [item for item in known[max(start, done) : end] if item[1] in paragraph.ranks]
+                done = max(done, end)
+            blocks += [(paragraph.label, *block) for block in paragraph.blocks(shared)]
+        return sorted(blocks, key=lambda block: (block[1], block[2], block[0]))
 
 
 def word_frequencies(docs: DataFrame, wanted: set[bytes]) -> dict[bytes, int]:
@@ -118,7 +217,7 @@ def scan_licenses(
     """License phrases and notice-like blocks of every document, found over whole texts.
 
     Returns ``doc_id, n_words, phrases, blocks``: arrays of ``label, first, last`` word
-    places, blocks also with the ``share`` of the notice's distinct words they hold. A
+    places, blocks also with the ``share`` of a notice paragraph's distinct words they hold. A
     NULL or empty text has no words and empty arrays; repeated rows are scanned each;
     columns other than ``doc_id`` and ``text`` are ignored. Notices are few and short,
     so they travel with the tasks.
@@ -127,7 +226,7 @@ def scan_licenses(
     phrases = PHRASES if phrases is None else phrases
     vocabulary = {word for text in notices.values() for word in words_of(text)}
     frequency = word_frequencies(docs, vocabulary)
-    known = [Notice(label, text, frequency, containment) for label, text in notices.items()]
+    index = NoticeIndex(notices, frequency, containment)
     sought = [
         (b" " + b" ".join(words_of(phrase)) + b" ", label) for phrase, label in phrases.items()
     ]
@@ -146,12 +245,9 @@ def scan_licenses(
                         last = word + phrase.count(b" ") - 2
                         places.append({"label": label, "first": word, "last": last})
                         at = line.find(phrase, at + 1)
-                distinct = set(words)
                 blocks = [
-                    {"label": notice.label, "first": first, "last": last, "share": share}
-                    for notice in known
-                    if not notice.prefix.isdisjoint(distinct)
-                    for first, last, share in notice.blocks(words)
+                    {"label": label, "first": first, "last": last, "share": share}
+                    for label, first, last, share in index.search(words)
                 ]
                 rows.append((doc_id, len(words), places, blocks))
             columns = ["doc_id", "n_words", "phrases", "blocks"]
