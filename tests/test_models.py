@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from txnscore.ml import store
 from txnscore.ml.scoring import fit, score
 from txnscore.ml.settings import BOOSTED, FOREST, ModelSettings
 from txnscore.ml.store import (
@@ -22,6 +24,7 @@ from txnscore.operators.validate import MissingColumnsError
 from txnscore.plans import points, scoring, training
 from txnscore.schema import FEATURES
 from txnscore.sources.tables import read_table
+from txnscore.workspace import move
 
 # A problem with one exact answer: the label is "the step is in the second half
 # of the span". With more bins than distinct steps every step is a candidate
@@ -128,6 +131,26 @@ def test_a_failed_check_leaves_the_earlier_model_live(spark, prepared, scratch):
     assert model_version(spark, scratch, "live") == before
 
 
+def test_a_model_loads_at_every_moment_of_a_publish(spark, prepared, scratch, monkeypatch):
+    train = prepared.withColumn("second_half", (F.col("step") > 372).cast("int"))
+    model = fit(KNOWN, train)
+    publish_model(model, scratch, "live")
+    first = model_version(spark, scratch, "live")
+    moves = []
+
+    def watched(session, uri, target):
+        assert load_model(spark, scratch, "live") and model_version(spark, scratch, "live") == first
+        move(session, uri, target)
+        assert load_model(spark, scratch, "live") and load_model(spark, scratch, "live", first)
+        moves.append(target)
+
+    monkeypatch.setattr(store, "move", watched)
+    uri = publish_model(model, scratch, "live")
+    assert moves == [uri] and uri.endswith(model_version(spark, scratch, "live"))
+    os.makedirs(os.path.join(scratch, "live", "99999999-incomplete", "stages"))
+    assert uri.endswith(model_version(spark, scratch, "live"))
+
+
 def test_describe_uses_plain_numbers(spark, prepared, scratch):
     rows = prepared.withColumn("second_half", (F.col("step") > 372).cast("int"))
     publish_model(fit(KNOWN, rows), scratch, "k")

@@ -1,8 +1,10 @@
 """The model store: fitted pipelines saved by name under one root URI.
 
 Models are saved in Spark ML's own format (JSON metadata and Parquet data), so
-loading one never runs stored code. Publishing under an existing name replaces
-the older model. Loading reads the store each time; nothing is cached.
+loading one never runs stored code. Each name has a folder of numbered versions, and the
+newest one is live. A version appears there in one step and stays, so loading works
+at any moment, also while a newer model is being published. Loading reads the store
+each time; nothing is cached.
 """
 
 from __future__ import annotations
@@ -31,49 +33,59 @@ def model_uri(store: str, name: str) -> str:
 def publish_model(
     model: PipelineModel, store: str, name: str, check: Callable[[PipelineModel], None] | None = None
 ) -> str:
-    """Save ``model`` as ``name``, replacing any model stored under that name.
+    """Save ``model`` as the newest version of ``name``, which makes it live.
 
     The model is written beside the store's models and moved into place when it is
-    complete, so an interrupted save leaves the earlier model as it was. That one is
-    moved to ``_replaced`` and kept. ``check`` gets the saved copy, loaded again, before it
-    goes live; an error it raises leaves the earlier model live.
+    complete, so an interrupted save leaves the earlier model live. ``check`` gets the
+    saved copy, loaded again, before it goes live; an error it raises leaves the earlier
+    model live, too. Earlier versions are kept.
     """
-    uri, turn = model_uri(store, name), uuid.uuid4().hex
+    spark, turn = SparkSession.getActiveSession(), uuid.uuid4().hex
     new = f"{store.rstrip('/')}/_saving/{name}-{turn}"
     model.write().save(new)
     if check:
         check(PipelineModel.load(new))
-    spark = SparkSession.getActiveSession()
-    if path_exists(spark, uri):
-        move(spark, uri, f"{store.rstrip('/')}/_replaced/{name}-{turn}")
+    newest = model_version(spark, store, name)
+    number = int(newest.split("-")[0]) + 1 if newest else 1
+    uri = f"{model_uri(store, name)}/{number:08d}-{turn}"
     move(spark, new, uri)
     return uri
 
 
+def model_version(spark: SparkSession, store: str, name: str) -> str | None:
+    """The live version of ``name``, which changes with every publish; None if there is none.
+
+    Saving a model ends with its last stage. A version without it is still being copied, on
+    file systems that do not move folders in one step, and does not count yet.
+    """
+    folder = model_uri(store, name)
+    for version in sorted(child_names(spark, folder), reverse=True):
+        stages = child_names(spark, f"{folder}/{version}/stages")
+        if stages and path_exists(spark, f"{folder}/{version}/stages/{max(stages)}/data/_SUCCESS"):
+            return version
+    return None
+
+
 def has_model(spark: SparkSession, store: str, name: str) -> bool:
-    """Whether a complete model is stored under ``name``: saving ends with its last stage."""
-    stages = child_names(spark, model_uri(store, name) + "/stages")
-    last = f"{model_uri(store, name)}/stages/{max(stages, default='')}"
-    return bool(stages) and path_exists(spark, last + "/data/_SUCCESS")
+    """Whether a complete model is stored under ``name``."""
+    return model_version(spark, store, name) is not None
 
 
-def load_model(spark: SparkSession, store: str, name: str) -> PipelineModel:
-    """Load the model stored as ``name``; ``ModelNotFoundError`` if there is none."""
-    if not has_model(spark, store, name):
+def live_uri(spark: SparkSession, store: str, name: str) -> str:
+    """Where the live version of ``name`` is stored; ``ModelNotFoundError`` if there is none."""
+    version = model_version(spark, store, name)
+    if version is None:
         raise ModelNotFoundError(f"no model named {name!r} in {store}")
-    return PipelineModel.load(model_uri(store, name))
+    return f"{model_uri(store, name)}/{version}"
 
 
-def model_version(spark: SparkSession, store: str, name: str) -> str | None:
-    """An identifier that changes whenever a new model is published under ``name``."""
-    uri = model_uri(store, name) + "/metadata"
-    if not path_exists(spark, uri):
-        return None
-    meta = spark.read.text(uri).select(
-        F.get_json_object("value", "$.uid").alias("uid"),
-        F.get_json_object("value", "$.timestamp").alias("ts"),
-    ).collect()
-    return f"{meta[0]['uid']}@{meta[0]['ts']}" if meta else None
+def load_model(
+    spark: SparkSession, store: str, name: str, version: str | None = None
+) -> PipelineModel:
+    """Load a version of ``name``, by default the live one."""
+    if version is None:
+        return PipelineModel.load(live_uri(spark, store, name))
+    return PipelineModel.load(f"{model_uri(store, name)}/{version}")
 
 
 # Catalog setting name -> Spark ML parameter name, for the classifier stage.
@@ -94,9 +106,7 @@ def describe_model(spark: SparkSession, store: str, name: str) -> DataFrame:
     stored, not what was asked for: ``algorithm``, ``label``, ``features``
     (joined with commas, in order) and the tree settings that were set.
     """
-    if not has_model(spark, store, name):
-        raise ModelNotFoundError(f"no model named {name!r} in {store}")
-    meta = spark.read.text(model_uri(store, name) + "/stages/*/metadata")
+    meta = spark.read.text(live_uri(spark, store, name) + "/stages/*/metadata")
     cls = F.get_json_object("value", "$.class")
     algorithm = F.when(cls.endswith("GBTClassificationModel"), F.lit(BOOSTED)).when(
         cls.endswith("RandomForestClassificationModel"), F.lit(FOREST)

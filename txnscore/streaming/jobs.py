@@ -198,17 +198,10 @@ def start_scoring_with_refresh(
 
     def write(batch: DataFrame, epoch: int) -> None:
         version = model_version(spark, store, name)
-        if version is not None and version != current.get("version"):
-            try:
-                current["model"] = load_model(spark, store, name)
-                current["version"] = version
-            except Exception:
-                # A publish may be half done; keep the model in hand and look
-                # again before the next batch. Only the first load must work.
-                if "model" not in current:
-                    raise
-        if "model" not in current:
+        if version is None:
             raise ModelNotFoundError(f"no model named {name!r} in {store}")
+        if version != current.get("version"):
+            current.update(model=load_model(spark, store, name, version), version=version)
         scored = score(batch, current["model"], verdict="verdict")
         scored = scored.withColumn("model_version", F.lit(current["version"]))
         scored.write.mode("overwrite").parquet(f"{folder}/sink/batch={epoch}")

@@ -28,7 +28,7 @@ WORK_DIR_CONF = "spark.txnscore.workDir"
 # Version of the folder layout and of what jobs store in it. A library version
 # that stores things differently uses a new layout, so it never picks up a
 # stream checkpoint, label table or model written by an older one.
-LAYOUT = "v3"
+LAYOUT = "v4"
 MODEL_STORE_CONF = "spark.txnscore.modelStore"
 
 
