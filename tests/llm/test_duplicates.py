@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import numpy as np
 
@@ -111,3 +112,17 @@ def test_vectors_link_across_cells_along_one_direction(spark):
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
     found = {r["vec_id"]: r["n_links"] for r in link_vectors(table, vectors_per_cell=20).collect()}
     assert found == dict(enumerate(links.tolist()))
+
+
+def test_vectors_are_stored_once_however_many_cells_they_border(spark, scratch):
+    """In 64 dimensions most vectors lie close to the border of many cells."""
+    vectors = np.random.default_rng(8).standard_normal((3_000, 64)).astype(np.float32)
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")
+    before = spark.conf.get("spark.txnscore.workDir")
+    spark.conf.set("spark.txnscore.workDir", scratch)
+    try:
+        assert link_vectors(table, vectors_per_cell=100).where("n_links = 0").count() == len(vectors)
+    finally:
+        spark.conf.set("spark.txnscore.workDir", before)
+    written = sum(path.stat().st_size for path in Path(scratch).rglob("*.parquet"))
+    assert written < 2 * vectors.nbytes

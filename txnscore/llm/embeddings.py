@@ -1,20 +1,22 @@
 """Near-duplicate vectors by spherical k-means cells and blocked cosine products.
 
-Vectors are compared with the others of their cell. A vector close to the border of
-another cell is a guest there, so that near pairs on both sides of it still meet. Cells
-are cut into blocks, and each pair of blocks is one matrix product in one task. What
-leaves a task is one row per vector: how many others it is linked with, and the
-smallest one it is joined to.
+Every vector is stored once, packed into a block with others of its cell. Blocks are
+joined with each other where they are read, so what is written grows with the number of
+vectors alone. Of two blocks, only those vectors are multiplied that lie close enough to
+the border between the two cells. What leaves a pair of blocks is one row per linked
+vector: how many others it is linked with, and the smallest one it is joined to.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from txnscore.llm.components import connected_components, least_reached
 from txnscore.llm.storage import stored
@@ -22,6 +24,7 @@ from txnscore.sources.tables import read_table
 
 THRESHOLD = 0.95
 _BLOCK = 4_000
+_TYPES = {"float": np.float32, "double": np.float64}
 
 
 def fit_centres(vectors: np.ndarray, cells: int, rounds: int = 12, seed: int = 5) -> np.ndarray:
@@ -37,30 +40,32 @@ def fit_centres(vectors: np.ndarray, cells: int, rounds: int = 12, seed: int = 5
     return centres
 
 
-def compare_block(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """Links among the vectors of one pair of blocks: ``vec_id, n_links, joined``.
+def compare_blocks(
+    first: tuple[np.ndarray, ...], second: tuple[np.ndarray, ...] | None, threshold: float
+) -> pd.DataFrame:
+    """Links between two blocks of vectors, or within the first one: ``rep, n_links, joined``.
 
-    Rows with ``side`` 0 and 1 are compared across; with one side only, among
-    themselves. ``n_links`` counts every copy of a linked vector; ``joined`` is the
-    smallest vector reachable within the block.
+    A block is its vectors' ids, their numbers of copies, and the unit vectors. ``n_links``
+    counts every copy of a linked vector; ``joined`` is the smallest vector reachable
+    within the two blocks.
     """
-    rows = rows.sort_values(["side", "rep"], ignore_index=True)
-    unit = np.stack(rows["unit"].to_numpy())
-    ids, copies, side = (rows[name].to_numpy() for name in ("rep", "copies", "side"))
-    first = int((side == side[0]).sum())
-    other = first if first < len(rows) else 0
-    near = np.concatenate(
-        [unit[at : min(at + 512, first)] @ unit[other:].T >= threshold for at in range(0, first, 512)]
-    )
-    if not other:
+    unit, other = first[2], (second or first)[2]
+    near = np.zeros((len(unit), len(other)), dtype=bool)
+    for at in range(0, len(unit), 512):
+        near[at : at + 512] = unit[at : at + 512] @ other.T >= threshold
+    if second is None:
         np.fill_diagonal(near, False)
     left, right = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
-    linked = np.union1d(left, right + other)
-    both = np.zeros((len(linked), len(linked)), dtype=bool)
-    both[np.ix_(np.searchsorted(linked, left), np.searchsorted(linked, right + other))] = near[np.ix_(left, right)]
-    both |= both.T
-    least = least_reached(both, ids[linked])
-    return pd.DataFrame({"rep": ids[linked], "n_links": both @ copies[linked], "joined": least})
+    near = near[np.ix_(left, right)]
+    if second is None:
+        ids, copies = first[0][left], first[1][left]
+        both = near
+    else:
+        ids, copies = (np.concatenate([first[k][left], second[k][right]]) for k in (0, 1))
+        both = np.zeros((len(ids), len(ids)), dtype=bool)
+        both[: len(left), len(left) :] = near
+        both |= both.T
+    return pd.DataFrame({"rep": ids, "n_links": both @ copies, "joined": least_reached(both, ids)})
 
 
 def link_vectors(
@@ -75,39 +80,40 @@ def link_vectors(
     precision. A vector that is NULL, zero, or holds a NULL or non-finite component links
     with nothing, and so does one without a ``vec_id``. Equal vectors are compared once
     and counted each. Centres are fitted to at most ``sample_size`` vectors; all are
-    compared. A vector is a guest in every cell in which a neighbour at the threshold may
-    lie, so no link is lost. All vectors must have the same length.
+    compared. A vector is left out of a comparison only if no neighbour at the threshold can
+    lie in the other cell, so no link is lost. All vectors must have the same length.
     """
-    embedding = F.col("embedding").cast("array<double>")
-    length = F.sqrt(F.aggregate(embedding, F.lit(0.0), lambda total, x: total + x * x))
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), embedding.alias("embedding"))
-    rows = rows.withColumn("length", length)
+    # Vectors given as floats are kept and moved as floats.
+    kind = "float" if vectors.schema["embedding"].dataType == ArrayType(FloatType()) else "double"
+    rows = vectors.select(
+        F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast(f"array<{kind}>").alias("embedding")
+    )
+    squares = F.aggregate(F.col("embedding").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
     usable = F.coalesce(
-        F.col("vec_id").isNotNull()
-        & (F.col("length") > 0)
-        & (F.col("length") < float("inf"))
-        & ~F.isnan("length"),
+        F.col("vec_id").isNotNull() & (squares > 0) & (squares < float("inf")) & ~F.isnan(squares),
         F.lit(False),
     )
-    key = F.when(usable, F.sha2(F.to_json(F.struct("embedding")), 256)).alias("same")
+    key = F.when(usable, F.unhex(F.sha2(F.to_json(F.struct("embedding")), 256))).alias("same")
     ids = stored(rows.select("vec_id", key), "vector-keys")
-    distinct = stored(
-        rows.where(usable)
-        .withColumn("unit", F.transform("embedding", lambda x: x / F.col("length")))
-        .groupBy(key)
-        .agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies"), F.first("unit").alias("unit")),
-        "vectors",
-    )
+    rows = rows.where(usable)
+    distinct = ids.where("same IS NOT NULL").groupBy("same").agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies"))
     many = distinct.count()
     share = min(1.0, sample_size / max(1, many))
-    chosen = F.pmod(F.xxhash64("same"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1
-    sample = distinct.where(chosen).select("unit").limit(sample_size).toPandas()
+    chosen = F.pmod(F.xxhash64("embedding"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1
+    sample = rows.where(chosen).select("embedding").distinct().limit(sample_size).toPandas()
     links = None
     if len(sample):
-        units = np.stack(sample["unit"].to_numpy())
+        units = _unit(np.stack(sample["embedding"].to_numpy()))
         centres = fit_centres(units, min(1_024, math.ceil(many / vectors_per_cell)))
-        links = stored(_compare(distinct, centres, threshold), "vector-links")
-    same = ids.join(distinct.select("same", "rep", "copies"), "same", "left")
+        once = rows.groupBy(key).agg(
+            F.min("vec_id").alias("rep"), F.count("*").alias("copies"), F.first("embedding").alias("vector")
+        )
+        # How finely a cell is dealt follows from its share of the sample.
+        held = np.bincount((units @ centres.T).argmax(axis=1), minlength=len(centres)) / len(units)
+        parts = np.maximum(1, np.ceil(held * many / _BLOCK)).astype(np.int64)
+        blocks = stored(_packed(once, centres, parts, kind), "vector-blocks")
+        links = stored(_compare(blocks, centres, threshold, kind), "vector-links")
+    same = ids.join(distinct, "same", "left")
     if links is None:
         found = same.withColumn("links", F.lit(0)).withColumn("component", F.col("rep"))
     else:
@@ -126,49 +132,69 @@ def link_vectors(
     )
 
 
-def _compare(distinct: DataFrame, centres: np.ndarray, threshold: float) -> DataFrame:
-    gaps = np.linalg.norm(centres[:, None] - centres[None], axis=2)
-    # No neighbour reaches further across a border; the rest is for rounding.
-    slack = math.sqrt(max(0.0, 1 - threshold**2)) + 1e-9
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors.astype(np.float64)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
-    @F.pandas_udf("array<struct<cell: int, guest: boolean>>")
-    def cells_of(units: pd.Series) -> pd.Series:
-        close = np.stack(units.to_numpy()) @ centres.T
-        home = close.argmax(axis=1)
-        near = close.max(axis=1)[:, None] - close <= slack * gaps[home]
-        near &= np.arange(len(centres))[None] < home[:, None]
-        return pd.Series(
-            [
-                [{"cell": int(h), "guest": False}, *({"cell": int(c), "guest": True} for c in np.flatnonzero(n))]
-                for h, n in zip(home, near)
-            ]
-        )
 
-    placed = distinct.select("rep", "copies", "unit", F.explode(cells_of("unit")).alias("at"))
-    placed = stored(placed.select("rep", "copies", "unit", "at.*"), "cells")
-    # Guests have blocks of their own, after those of the cell's vectors.
-    def blocks_of(guest: bool) -> Column:
-        return F.ceil(F.count_if(F.col("guest") == guest) / _BLOCK).cast("int")
+def _packed(distinct: DataFrame, centres: np.ndarray, parts: np.ndarray, kind: str) -> DataFrame:
+    """One row per block: its number, its cell, and its vectors' ids, copies and components as bytes.
 
-    blocks = placed.groupBy("cell").agg(blocks_of(False).alias("homes"), blocks_of(True).alias("guests"))
-    own = F.when(F.col("guest"), F.col("homes") + F.pmod(F.xxhash64("rep"), "guests")).otherwise(
-        F.pmod(F.xxhash64("rep"), "homes")
-    )
-    # A block meets every block of its cell, itself included, but guests meet each other elsewhere.
-    last = F.col("homes") - 1 + F.when(F.col("guest"), 0).otherwise(F.col("guests"))
-    pairs = (
-        placed.join(blocks.where(F.col("homes") > 0), "cell")
-        .withColumn("own", own.cast("int"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), last)))
-        .withColumn("first", F.least("own", "partner"))
-        .withColumn("second", F.greatest("own", "partner"))
-        .withColumn("side", (F.col("own") != F.col("first")).cast("int"))
-        .select("cell", "first", "second", "side", "rep", "copies", "unit")
+    The vectors of cell ``c`` are dealt to ``parts[c]`` blocks.
+    """
+    starts = np.cumsum(parts) - parts
+
+    @F.pandas_udf("struct<cell: int, block: long>")
+    def place_of(vectors: pd.Series, dealt: pd.Series) -> pd.DataFrame:
+        home = (_unit(np.stack(vectors.to_numpy())) @ centres.T).argmax(axis=1)
+        return pd.DataFrame({"cell": home, "block": starts[home] + dealt.to_numpy() % parts[home]})
+
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        packed = {name: [rows[name].to_numpy(np.int64).tobytes()] for name in ("rep", "copies")}
+        packed["vectors"] = [np.stack(rows["vector"].to_numpy()).astype(_TYPES[kind]).tobytes()]
+        return pd.DataFrame({"block": rows["block"][:1], "cell": rows["cell"][:1], **packed})
+
+    placed = distinct.select("rep", "copies", "vector", place_of("vector", F.xxhash64("rep")).alias("at"))
+    return (
+        placed.select("rep", "copies", "vector", "at.*")
+        .groupBy("block")
+        .applyInPandas(pack, "block long, cell int, rep binary, copies binary, vectors binary")
     )
-    # The join dealt rows by cell alone; each pair of blocks needs a task of its own.
-    pairs = pairs.repartition("cell", "first", "second")
-    return pairs.groupBy("cell", "first", "second").applyInPandas(
-        lambda rows: compare_block(rows, threshold), "rep long, n_links long, joined long"
+
+
+def _compare(blocks: DataFrame, centres: np.ndarray, threshold: float, kind: str) -> DataFrame:
+    # No neighbour reaches further across a border; the rest is for rounding.
+    slack = math.sqrt(max(0.0, 1 - threshold**2)) + 1e-9
+
+    def unpacked(rep: bytes, copies: bytes, vectors: bytes) -> tuple[np.ndarray, ...]:
+        ids = np.frombuffer(rep, np.int64)
+        return ids, np.frombuffer(copies, np.int64), _unit(np.frombuffer(vectors, _TYPES[kind]).reshape(len(ids), -1))
+
+    def near_border(block: tuple[np.ndarray, ...], home: int, other: int) -> tuple[np.ndarray, ...]:
+        across = centres[home] - centres[other]
+        close = block[2] @ across <= slack * np.linalg.norm(across)
+        return tuple(column[close] for column in block)
+
+    def links_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pairs in batches:
+            for pair in pairs.itertuples(index=False):
+                first, second = unpacked(*pair[2:5]), None
+                if pair.block_1 != pair.block_2:
+                    second = unpacked(*pair[7:10])
+                    if pair.cell_1 != pair.cell_2:
+                        first = near_border(first, pair.cell_1, pair.cell_2)
+                        second = near_border(second, pair.cell_2, pair.cell_1)
+                yield compare_blocks(first, second, threshold)
+
+    columns = blocks.columns
+    one = blocks.select(*[F.col(c).alias(f"{c}_1") for c in columns])
+    other = blocks.select(*[F.col(c).alias(f"{c}_2") for c in columns])
+    # Each pair of blocks meets once; by turns the lower one is on either side, which evens out the tasks.
+    odd = (F.col("block_1") + F.col("block_2")) % 2 == 1
+    once = (F.col("block_1") == F.col("block_2")) | ((F.col("block_1") < F.col("block_2")) != odd)
+    return (
+        one.hint("shuffle_replicate_nl").join(other, once)
+        .mapInPandas(links_of, "rep long, n_links long, joined long")
     )
 
 
