@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from txnscore.ml import store
-from txnscore.ml.scoring import fit, score
+from txnscore.ml.scoring import fit, score, training_rows
 from txnscore.ml.settings import BOOSTED, FOREST, ModelSettings
 from txnscore.ml.store import (
     ModelNotFoundError,
@@ -217,3 +217,11 @@ def test_models_do_not_depend_on_how_rows_arrive(spark):
         )
         trees = [fit(settings, rows.repartition(n)).stages[-1].toDebugString for n in (2, 11)]
         assert trees[0].split("\n")[1:] == trees[1].split("\n")[1:]
+
+
+def test_large_training_sets_are_dealt_finely(spark):
+    """A pass over them waits for its last task, so a large one must not take a core for long."""
+    rows = spark.range(2_500_000).selectExpr("cast(id % 1000 as double) AS a", "int(id % 2) AS label")
+    dealt = training_rows(rows, ["a"], "label")
+    assert dealt.rdd.getNumPartitions() >= 10
+    dealt.unpersist()

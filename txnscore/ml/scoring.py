@@ -14,8 +14,9 @@ from txnscore.ml.settings import FEATURE_VECTOR, PREDICTION, ModelSettings
 from txnscore.operators.validate import drop_incomplete, require_columns
 
 
-# Rows per partition of a training set, and the fewest partitions it is spread over.
-ROWS_PER_PARTITION = 1_000_000
+# Rows per partition of a training set, and the fewest partitions it is spread over. Every
+# pass of a fit waits for its last task, so tasks are small enough to keep all cores busy.
+ROWS_PER_PARTITION = 250_000
 LEAST_PARTITIONS = 8
 
 
