@@ -126,3 +126,18 @@ def test_vectors_are_stored_once_however_many_cells_they_border(spark, scratch):
         spark.conf.set("spark.txnscore.workDir", before)
     written = sum(path.stat().st_size for path in Path(scratch).rglob("*.parquet"))
     assert written < 2 * vectors.nbytes
+
+
+def test_dropping_near_duplicates_moves_no_text(spark):
+    """The ids to drop are sent to the documents even if the table of all groups is large."""
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(6))) for i in range(4_000)]
+    rows += [(4_000 + i, rows[i][1]) for i in range(5)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8000")
+    try:
+        kept = deduplicated(spark.createDataFrame(rows, "doc_id long, text string"))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert kept.count() == 4_000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

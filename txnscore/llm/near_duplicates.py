@@ -217,27 +217,36 @@ def _links_within(docs: DataFrame, large: DataFrame, parts: int) -> DataFrame:
     own = F.when(settled, F.pmod(F.xxhash64("rep"), "main_blocks")).otherwise(
         F.col("main_blocks") + F.pmod(F.xxhash64("rep"), "other_blocks")
     )
-    last = F.col("main_blocks") + F.col("other_blocks") - 1
-    met = F.explode(F.sequence(F.when(settled, F.col("main_blocks")).otherwise(F.lit(0)), last))
     # A bucket's counts go to as many places as it has documents at least, so that no task
     # deals out a whole bucket.
     part = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
     dealt = (
         large.withColumn("part", F.pmod(F.xxhash64("rep"), F.lit(parts)).cast("int"))
         .join(counts.withColumn("part", part), ["band", "part"])
-        .withColumn("own", own.cast("int"))
-        .withColumn("met", met)
-        .select("band", "rep", F.least("own", "met").alias("first"), F.greatest("own", "met").alias("second"))
+        .select("band", "rep", own.cast("int").alias("own"), settled.alias("settled"))
     )
-    key = ["band", "first", "second"]
-    return (
-        dealt.join(_texts_of(docs, dealt.select("rep")).withColumnRenamed("doc_id", "rep"), "rep")
-        .repartition(*key)
-        .groupBy(*key)
-        .applyInPandas(lambda rows: linked_in_block(rows["text"].tolist(), rows["rep"].to_numpy()), "a long, b long")
-        .distinct()
+    texts = _texts_of(docs, dealt.select("rep")).withColumnRenamed("doc_id", "rep")
+    packed = dealt.join(texts, "rep").groupBy("band", "own", "settled")
+    # A block is one row, so that what is dealt grows with the blocks that meet, not with their documents.
+    packed = packed.agg(F.collect_list(F.struct("rep", "text")).alias("held"))
+    blocks = stored(packed.select("band", "own", "settled", "held.rep", "held.text"), "text-blocks")
+    first = blocks.select("band", F.col("own").alias("first"), F.col("rep").alias("rep_1"), F.col("text").alias("text_1"))
+    second = blocks.where(~F.col("settled")).select("band", F.col("own").alias("second"), "rep", "text")
+    met = first.select("band", "first").join(second.select("band", "second"), "band").where("first <= second")
+    # Each block of a bucket brings those it meets to a place of its own.
+    pairs = met.join(second, ["band", "second"]).join(first.hint("merge"), ["band", "first"])
+    alone = F.col("first") == F.col("second")
+    pairs = pairs.select(
+        *[F.when(alone, F.col(c)).otherwise(F.concat(c, f"{c}_1")).alias(c) for c in ("rep", "text")]
     )
 
+    def links_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts in rows_of(batches):
+            links = linked_in_block(texts, np.array(ids, dtype=np.int64))
+            yield pa.RecordBatch.from_pandas(links, preserve_index=False)
+
+    return pairs.mapInArrow(links_of, "a long, b long").distinct()
+
 
 def group_documents(docs: DataFrame, small_bucket: int = 32) -> DataFrame:
     """Group the rows of ``docs`` (``doc_id, text``) whose shingle sets are alike.
@@ -328,7 +337,8 @@ def deduplicated(docs: DataFrame) -> DataFrame:
     """
     given = [F.col(f"`{c}`") for c in docs.columns]
     groups = stored(group_documents(docs), "groups")
-    gone = groups.where(~F.col("kept")).select("doc_id").distinct()
+    # Stored, the ids are known to be few enough to send to every task, and no text is shuffled.
+    gone = stored(groups.where(~F.col("kept")).select("doc_id").distinct(), "gone")
     repeated = groups.where(F.col("kept") & F.col("doc_id").isNotNull()).groupBy("doc_id").count()
     repeated = stored(repeated.where(F.col("count") > 1).select("doc_id"), "repeated")
     kept = docs.join(gone, "doc_id", "left_anti").select(*given)
