@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnscore.llm.batches import send_few_texts_at_once
 from txnscore.llm.contamination import find_benchmark_items
 from txnscore.llm.near_duplicates import deduplicated
 from txnscore.llm.packing import pack_documents
@@ -20,17 +21,20 @@ from txnscore.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Documents that the network, trained on the ``labels`` table, does not find toxic."""
+    send_few_texts_at_once(spark)
     scored = score_toxicity(whole_rows(docs), docs, read_table(spark, source, "labels"))
     return scored.where(F.col("toxicity") < 0.5).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """One document of each group of near-duplicates."""
+    send_few_texts_at_once(spark)
     return deduplicated(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Documents that hold no item of the ``benchmark`` table."""
+    send_few_texts_at_once(spark)
     found = find_benchmark_items(whole_rows(docs), read_table(spark, source, "benchmark"))
     return found.where(F.size("leaks") == 0).select("row.*")
 
@@ -42,6 +46,7 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, source: str) -> Data
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Each document's token pieces, with their ids and places in training sequences."""
+    send_few_texts_at_once(spark)
     return pack_documents(docs)
 
 

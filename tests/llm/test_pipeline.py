@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
+
 from corpus_pipeline import STAGES, run
+from txnscore.llm.batches import ROWS_PER_BATCH
 
 CLASHES = "private string, toxicity double, leaks string, _email string, `row` int, `a.b` string"
 ITEM = "which of these seven rivers flows north through the old city before it meets the sea"
@@ -48,3 +51,21 @@ def test_the_whole_pipeline_packs_what_is_kept(spark, scratch):
     _corpus(spark, scratch)
     packed = {r["doc_id"] for r in run(spark, scratch).collect()}
     assert packed == {i for i in range(240) if i % 3} | {1_002, 1_003, 1_004}
+
+
+def test_stages_send_few_texts_at_once_to_python(spark, scratch):
+    _corpus(spark, scratch)
+
+    def most_rows(session):
+        sizes = lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches)
+        rows = session.range(0, 3_000, 1, 1).mapInArrow(sizes, "n long")
+        return max(r["n"] for r in rows.collect())
+
+    for own, expected in ((None, 500), ("700", 700)):
+        session = spark.newSession()
+        session.conf.set("spark.txnscore.workDir", spark.conf.get("spark.txnscore.workDir"))
+        if own:
+            session.conf.set(ROWS_PER_BATCH, own)
+        docs = session.read.parquet(os.path.join(scratch, "documents.parquet"))
+        dict(STAGES)["decontamination"](session, docs, scratch)
+        assert most_rows(session) == expected
