@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnscore.functions.columns import any_missing, label_word
-from txnscore.ml.settings import FEATURE_VECTOR, PREDICTION, ModelSettings
+from txnscore.ml.boosting import boosted_trees
+from txnscore.ml.saved_trees import boosted_model
+from txnscore.ml.settings import BOOSTED, FEATURE_VECTOR, PREDICTION, ModelSettings
 from txnscore.operators.validate import drop_incomplete, require_columns
 
 
@@ -54,12 +56,25 @@ def fit_all(settings: Sequence[ModelSettings], train: DataFrame) -> dict[str, Pi
         rows = training_rows(train, features, label)
         try:
             for s in group:
-                models[s.model_name] = s.pipeline().fit(rows)
+                models[s.model_name] = _fitted(s, rows)
         finally:
             rows.unpersist()
     return models
 
 
+def _fitted(settings: ModelSettings, rows: DataFrame) -> PipelineModel:
+    pipeline = settings.pipeline()
+    if settings.algorithm != BOOSTED:
+        return pipeline.fit(rows)
+    assembler, boosting = pipeline.getStages()
+    trees, weights, thresholds = boosted_trees(
+        rows, settings.features, settings.label,
+        max_iter=boosting.getMaxIter(), step_size=boosting.getStepSize(),
+        max_depth=boosting.getMaxDepth(), max_bins=boosting.getMaxBins(), seed=boosting.getSeed(),
+    )
+    return PipelineModel([assembler, boosted_model(rows.sparkSession, boosting, trees, weights, thresholds)])
+
+
 def _features_of(model: PipelineModel) -> list[str]:
     return list(model.stages[0].getInputCols())
 
