@@ -18,7 +18,7 @@ PREDICTION = "prediction"
 # Candidate thresholds per feature. Spark's default of 32 coarsens large money
 # amounts too much; 256 keeps splits close to exact ones.
 MAX_BINS = 256
-# Every 10 boosting rounds or tree levels, cached state is checkpointed (when
+# Every 10 tree levels of a forest, cached state is checkpointed (when
 # the session has a checkpoint folder), so a lost executor does not replay
 # the whole fit.
 CHECKPOINT_INTERVAL = 10
