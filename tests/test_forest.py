@@ -8,9 +8,13 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import data_dir
 from txnscore.ml import forest
 from txnscore.ml.scoring import fit, score
 from txnscore.ml.settings import FOREST, ModelSettings
+from txnscore.ml.store import load_model
+from txnscore.plans import training
+from txnscore.plans.common import FOREST_MODEL, store_of
 
 SETTINGS = ModelSettings("m", FOREST, "label", ("a", "b"), max_depth=14, seed=3, num_trees=6)
 
@@ -50,3 +54,15 @@ def test_as_good_as_spark_ml_with_three_classes(spark, monkeypatch, node_rows):
     right = F.avg((F.col("label") == F.col("prediction")).cast("double"))
     ours, theirs = (score(test, m).agg(right).first()[0] for m in (fit(settings, train), settings.pipeline().fit(train)))
     assert ours > 0.9 and ours > theirs - 0.02
+
+
+def test_the_published_forest_is_the_one_measured(spark, monkeypatch):
+    """Also where its large nodes are split in passes over all rows."""
+    monkeypatch.setattr(forest, "NODE_ROWS", 1_000)
+    source = data_dir("sf0.001")
+    row = training.train_and_publish_forest(spark, source).first()
+    holdout = training.prepared_transfers(spark, source).where("split = 'test'")
+    model = load_model(spark, store_of(spark, source), FOREST_MODEL)
+    right = score(holdout, model).where("prediction = isFraud").count()
+    assert row.n_counted == row.n_test == holdout.count() and row.accuracy == pytest.approx(right / row.n_test)
+    assert model.stages[-1].getNumTrees == 100 and row.accuracy > holdout.where("isFraud = 0").count() / row.n_test
