@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from txnscore.llm import collocations
-from txnscore.llm.collocations import distinct_pairs, mine_collocations
+from txnscore.llm.collocations import distinct_pairs, frequent_phrases, mine_collocations
 
 
 def _plain(rows: list[tuple], most: int, min_count: int) -> list[tuple]:
@@ -70,3 +70,15 @@ def test_odd_documents(odd_docs, no_docs):
     found = {r["phrase"]: r for r in mine_collocations(odd_docs).collect()}
     assert list(found) == ["word word word word"] and found["word word word word"]["a"] == 29_997
     assert mine_collocations(no_docs).count() == 0
+
+
+def test_phrases_are_counted_as_small_numbers_of_their_words(spark):
+    rows = [("so it is so so", "en"), ("so it is", "de"), ("it is", None)] * 5
+    table = spark.createDataFrame(rows, "text string, lang string")
+    _, names, phrases = frequent_phrases(table, min_count=5)
+    words = {r["w0"]: (r["lang"], r["word"]) for r in names.collect()}
+    assert sorted(words) == list(range(1, 9))
+    found = {tuple(words[w] for w in r["words"]): r["n"] for r in phrases.collect() if len(r["words"]) == 2}
+    en, de = ([(lang, word) for word in ("so", "it", "is")] for lang in ("en", "de"))
+    pairs = [en[:2], en[1:], [en[2], en[0]], [en[0], en[0]], de[:2], de[1:], [("und", "it"), ("und", "is")]]
+    assert found == {tuple(pair): 5 for pair in pairs}

@@ -4,7 +4,8 @@ Phrases of two words are counted first, then longer ones made of frequent shorte
 In each task, words and shorter phrases go by their frequency rank, so the most common
 combinations fall into a few square tiles, which are counted by direct address. All other
 combinations are sorted and counted. Frequent phrases are then ranked themselves, to be
-extended by another word.
+extended by another word. Between tasks, phrases travel as numbers of their words: small ones
+for ranked words, and different ones for each language, so that rows need not name it.
 
 The ranks that tasks know are bounded in number. What is frequent beyond them goes into a
 bit table of fixed size: there it can only let through too much, which the exact counts
@@ -59,27 +60,37 @@ def longer_keys(keys: np.ndarray, last: np.ndarray) -> np.ndarray:
     return mixed(keys * _ODD + last)
 
 
+def word_keys(lang: str, hashes: np.ndarray) -> np.ndarray:
+    """Keys of words of ``lang`` from their hashes, so that languages share no key; a break's stays zero."""
+    language = np.array([xxhash.xxh3_64_intdigest(lang.encode())], dtype=np.uint64)
+    return np.where(hashes == 0, hashes, longer_keys(language, hashes))
+
+
 @dataclass
 class Frequent:
     """The frequent words or phrases of one length: ranks of the most frequent, bits for the others."""
 
-    keys: dict[str, np.ndarray]
-    ranks: dict[str, np.ndarray]
+    keys: np.ndarray
+    ranks: np.ndarray
     sieve: np.ndarray | None
 
-    def find(self, lang: str, keys: np.ndarray) -> np.ndarray:
+    def find(self, keys: np.ndarray) -> np.ndarray:
         """The rank of each key, ``_UNRANKED`` if it may be frequent without one, else -1."""
         found = np.full(len(keys), -1, dtype=np.int64)
         if self.sieve is not None:
             # Zero marks a break and is never part of a phrase.
             found[held(self.sieve, keys) & (keys != 0)] = _UNRANKED
-        known = self.keys.get(lang)
-        if known is not None:
-            at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-            same = known[at] == keys
-            found[same] = self.ranks[lang][at[same]]
+        if len(self.keys):
+            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+            same = self.keys[at] == keys
+            found[same] = self.ranks[at[same]]
         return found
 
+    def numbers(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What ``find`` returns, and a number for each key: its place from 1, which takes few bytes, or else the key."""
+        ranks = self.find(keys)
+        return ranks, np.where((ranks >= 0) & (ranks != _UNRANKED), (ranks + 1).view(np.uint64), keys)
+
 
 def distinct_pairs(first: np.ndarray, last: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One place of each distinct pair of ranks, and how often the pair occurs.
@@ -109,15 +120,13 @@ def distinct_pairs(first: np.ndarray, last: np.ndarray, keys: np.ndarray) -> tup
 
 
 def _count_words(docs: DataFrame) -> DataFrame:
-    """``lang, word, w0, n``: all words of each language, with their keys and counts."""
+    """``lang, word, n``: all words of each language with their counts."""
 
     def rows(lang: str, counts: Counter[bytes]) -> pa.RecordBatch:
-        keys = np.fromiter(map(xxhash.xxh3_64_intdigest, counts), np.uint64, len(counts))
         return pa.RecordBatch.from_pydict(
             {
                 "lang": pa.repeat(lang, len(counts)),
                 "word": pa.array(counts, pa.binary()).cast(pa.string()),
-                "w0": keys.view(np.int64),
                 "n": np.fromiter(counts.values(), np.int64, len(counts)),
             }
         )
@@ -133,27 +142,27 @@ def _count_words(docs: DataFrame) -> DataFrame:
                 seen.clear()
         yield from map(rows, seen, seen.values())
 
-    found = docs.mapInArrow(count, "lang string, word string, w0 long, n long")
-    return found.groupBy("lang", "word").agg(F.first("w0").alias("w0"), F.sum("n").alias("n"))
+    found = docs.mapInArrow(count, "lang string, word string, n long")
+    return found.groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
 def _count_phrases(docs: DataFrame, shorter: list[Frequent]) -> DataFrame:
-    """``lang, w0, w1, ..., n``: phrases one word longer than the longest of ``shorter``."""
+    """``w0, w1, ..., n``: phrases one word longer than the longest of ``shorter``, as numbers of their words."""
     size = len(shorter) + 1
     columns = [f"w{at}" for at in range(size)]
 
-    def counted(lang: str, words: np.ndarray) -> pa.RecordBatch:
-        rank = unit = shorter[0].find(lang, words)
-        keys = words
+    def counted(words: np.ndarray) -> pa.RecordBatch:
+        rank, words = shorter[0].numbers(words)
+        unit, keys = rank, words
         for length in range(2, size + 1):
             both = np.flatnonzero((unit[:-1] >= 0) & (unit[1:] >= 0))
             keys = longer_keys(keys[:-1], words[length - 1 :])
             if length < size:
                 unit = np.full(len(keys), -1, dtype=np.int64)
-                unit[both] = shorter[length - 1].find(lang, keys[both])
+                unit[both] = shorter[length - 1].find(keys[both])
         place, times = distinct_pairs(unit[both], rank[both + size - 1], keys[both])
         parts = {name: words[both[place] + at].view(np.int64) for at, name in enumerate(columns)}
-        return pa.RecordBatch.from_pydict({"lang": pa.repeat(lang, len(place)), **parts, "n": times})
+        return pa.RecordBatch.from_pydict({**parts, "n": times})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, waiting, held_words = WordHashes(), {}, 0
@@ -172,12 +181,12 @@ def _count_phrases(docs: DataFrame, shorter: list[Frequent]) -> DataFrame:
     def stretches(texts: dict[str, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
         """Count part by part; a phrase belongs to the part in which it begins."""
         for lang, parts in texts.items():
-            words = np.concatenate(parts)
+            words = word_keys(lang, np.concatenate(parts))
             for first in range(0, len(words) - size + 1, _WORDS_AT_ONCE):
-                yield counted(lang, words[first : first + _WORDS_AT_ONCE + size - 1])
+                yield counted(words[first : first + _WORDS_AT_ONCE + size - 1])
 
-    schema = f"lang string, {', '.join(f'{name} long' for name in columns)}, n long"
-    return docs.mapInArrow(count, schema).groupBy("lang", *columns).agg(F.sum("n").alias("n"))
+    schema = f"{', '.join(f'{name} long' for name in columns)}, n long"
+    return docs.mapInArrow(count, schema).groupBy(*columns).agg(F.sum("n").alias("n"))
 
 
 def _keys_of(words: pd.DataFrame) -> np.ndarray:
@@ -190,7 +199,7 @@ def _keys_of(words: pd.DataFrame) -> np.ndarray:
 
 
 def _ranked(frequent: DataFrame, size: int, most: int) -> Frequent:
-    """Rank at most ``most`` of the ``frequent`` phrases in each language; the others become bits."""
+    """Rank at most ``most`` of the ``frequent`` phrases; the others become bits."""
     columns = [f"w{at}" for at in range(size)]
     # Steps of about four percent, a thousand at most, find the count from which all can be ranked.
     step = F.floor(F.log2("n") * 16)
@@ -201,12 +210,10 @@ def _ranked(frequent: DataFrame, size: int, most: int) -> Frequent:
         if room < 0:
             break
         least = at
-    top = frequent.where(step >= least if least is not None else F.lit(False)).select("lang", *columns, "n").toPandas()
-    top = top.sort_values(["n", *columns], ascending=False).assign(key=lambda t: _keys_of(t[columns]))
-    keys, ranks = {}, {}
-    for lang, rows in top.groupby("lang"):
-        order = np.argsort(rows["key"].to_numpy())
-        keys[lang], ranks[lang] = rows["key"].to_numpy()[order], order.astype(np.int64)
+    top = frequent.where(step >= least if least is not None else F.lit(False)).select(*columns, "n").toPandas()
+    keys = _keys_of(top.sort_values(["n", *columns], ascending=False)[columns])
+    ranks = np.argsort(keys)
+    keys = keys[ranks]
     if room >= 0:
         return Frequent(keys, ranks, None)
 
@@ -218,42 +225,61 @@ def _ranked(frequent: DataFrame, size: int, most: int) -> Frequent:
     return Frequent(keys, ranks, bit_table(others.select(key_of(F.struct(*columns)))))
 
 
+def _frequent_words(words: DataFrame, most_ranked: int) -> tuple[DataFrame, Frequent]:
+    """``words`` with their numbers as ``w0``, and what tasks need to find these numbers."""
+
+    @F.pandas_udf("long")
+    def key_of(langs: pd.Series, words: pd.Series) -> pd.Series:
+        keys = np.zeros(len(words), dtype=np.uint64)
+        for lang, at in words.groupby(langs).indices.items():
+            own = [xxhash.xxh3_64_intdigest(word.encode()) for word in words.iloc[at]]
+            keys[at] = word_keys(lang, np.array(own, dtype=np.uint64))
+        return pd.Series(keys.view(np.int64))
+
+    keyed = stored(words.withColumn("w0", key_of("lang", "word")), "frequent-words")
+    ranks = _ranked(keyed, 1, most_ranked)
+
+    @F.pandas_udf("long")
+    def number_of(keys: pd.Series) -> pd.Series:
+        return pd.Series(ranks.numbers(keys.to_numpy(np.int64).view(np.uint64))[1].view(np.int64))
+
+    return stored(keyed.withColumn("w0", number_of("w0")), "numbered-words"), ranks
+
+
 def frequent_phrases(
     docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_COUNT, most_ranked: int = MOST_RANKED
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Count the words and the frequent phrases of ``docs`` (``text, lang``) in each language.
 
-    Returns all words as ``lang, word, w0, n``, ``w0`` being the word's key, and the phrases
-    of 1 to ``longest`` words that occur ``min_count`` times as ``lang, words, n``, ``words``
-    being an array of keys. Overlapping occurrences count; phrases end at punctuation.
+    Returns all words as ``lang, word, n``; those that occur ``min_count`` times, with their
+    numbers, as ``lang, word, n, w0``; and the phrases of 1 to ``longest`` words that occur
+    so often as ``words, n``, ``words`` being an array of numbers. A number belongs to a word
+    of one language. Overlapping occurrences count; phrases end at punctuation.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     words = stored(_count_words(texts), "words")
-    frequent = words.where(F.col("n") >= min_count).select("lang", "w0", "n")
-    phrases, ranks = frequent.select("lang", F.array("w0").alias("words"), "n"), []
+    names, ranked = _frequent_words(words.where(F.col("n") >= min_count), most_ranked)
+    phrases, ranks = names.select(F.array("w0").alias("words"), "n"), [ranked]
     for size in range(2, longest + 1):
-        ranks.append(_ranked(frequent, size - 1, most_ranked))
         frequent = stored(_count_phrases(texts, ranks).where(F.col("n") >= min_count), f"phrases-of-{size}")
-        phrases = phrases.union(
-            frequent.select("lang", F.array(*[f"w{at}" for at in range(size)]).alias("words"), "n")
-        )
-    return words, phrases
+        phrases = phrases.union(frequent.select(F.array(*[f"w{at}" for at in range(size)]).alias("words"), "n"))
+        if size < longest:
+            ranks.append(_ranked(frequent, size, most_ranked))
+    return words, names, phrases
 
 
 def _scored(phrases: DataFrame) -> DataFrame:
-    """Phrases of several words with their weakest cut: ``lang, words, a, l, r, score``."""
-    parts = phrases.select("lang", F.col("words").alias("part"), F.col("n").alias("part_n"))
+    """Phrases of several words with their weakest cut: ``words, a, l, r, score``."""
+    parts = phrases.select(F.col("words").alias("part"), F.col("n").alias("part_n"))
     cut = F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("cut")
-    cuts = phrases.where(F.size("words") > 1).select("lang", "words", F.col("n").alias("a"), cut)
+    cuts = phrases.where(F.size("words") > 1).select("words", F.col("n").alias("a"), cut)
     for name, part in (("l", "slice(words, 1, cut)"), ("r", "slice(words, cut + 1, size(words))")):
-        cuts = cuts.withColumn("part", F.expr(part)).join(parts, ["lang", "part"]).drop("part")
+        cuts = cuts.withColumn("part", F.expr(part)).join(parts, "part").drop("part")
         cuts = cuts.withColumnRenamed("part_n", name)
     # Decimals keep the product exact beyond 64 bits.
     score = F.expr("(2000000BD * cast(a AS decimal(20, 0))) div cast(l + r AS decimal(20, 0))")
     weakest = F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("weakest")
-    return cuts.groupBy("lang", "words", "a").agg(weakest).select(
-        "lang", "words", "a", "weakest.l", "weakest.r", "weakest.score"
-    )
+    return cuts.groupBy("words", "a").agg(weakest).select("words", "a", "weakest.l", "weakest.r", "weakest.score")
 
 
 def _not_within(phrases: DataFrame, scored: DataFrame, percent: int) -> DataFrame:
@@ -262,10 +288,10 @@ def _not_within(phrases: DataFrame, scored: DataFrame, percent: int) -> DataFram
         "flatten(transform(sequence(2, size(words) - 1), k -> "
         "transform(sequence(1, size(words) - k + 1), at -> slice(words, at, k))))"
     )
-    longer = phrases.where(F.size("words") > 2).select("lang", F.explode(inner).alias("words"), "n")
-    longer = longer.groupBy("lang", "words").agg(F.max("n").alias("within"))
+    longer = phrases.where(F.size("words") > 2).select(F.explode(inner).alias("words"), "n")
+    longer = longer.groupBy("words").agg(F.max("n").alias("within"))
     kept = F.col("within").isNull() | (100 * F.col("within") < percent * F.col("a"))
-    return scored.join(longer, ["lang", "words"], "left").where(kept).drop("within")
+    return scored.join(longer, "words", "left").where(kept).drop("within")
 
 
 def mine_collocations(
@@ -285,18 +311,17 @@ def mine_collocations(
     ``lang`` counts as ``und``; NULL and empty texts have no words; repeated rows count
     each; other columns are ignored, and an empty table gives no rows.
     """
-    words, phrases = frequent_phrases(docs, longest, min_count, most_ranked)
+    words, names, phrases = frequent_phrases(docs, longest, min_count, most_ranked)
     kept = stored(_not_within(phrases, _scored(phrases), within_percent), "scored-phrases")
-    names = words.where(F.col("n") >= min_count).select("lang", F.col("w0").alias("key"), "word")
     texts = (
-        kept.select("lang", "words", F.posexplode("words").alias("at", "key"))
-        .join(names, ["lang", "key"])
-        .groupBy("lang", "words")
-        .agg(F.array_sort(F.collect_list(F.struct("at", "word"))).alias("named"))
+        kept.select("words", F.posexplode("words").alias("at", "w0"))
+        .join(names.select("lang", "word", "w0"), "w0")
+        .groupBy("words")
+        .agg(F.first("lang").alias("lang"), F.array_sort(F.collect_list(F.struct("at", "word"))).alias("named"))
         .select("lang", "words", F.array_join(F.col("named.word"), " ").alias("phrase"))
     )
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = kept.join(texts, ["lang", "words"]).withColumn("rank", F.row_number().over(order).cast("long"))
+    best = kept.join(texts, "words").withColumn("rank", F.row_number().over(order).cast("long"))
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     return (
         best.where(F.col("rank") <= most)
