Private data: match only texts that can hold an identifier

Symptom: Finding personal data took 1267 CPU seconds per GB of documents, nearly all of it in regular expressions.
Evidence: Two stages that look for identifiers took 475 of about 650 task seconds on 0.51 GB. The e-mail pattern was by far the slowest, and every text was both searched and split by each pattern, though few texts match.
Fix: E-mail and phone patterns run only on texts with an @ or a plus sign, a text is split only after a match, and the IP pattern looks behind digits instead of behind every character.
Effect: at 0.6 GB of input CPU 948 -> 412 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 3.62 GB, longest task 28 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 7345 -> 2482 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 36.16 -> 36.16 GB, longest task 66 -> 24 s, peak JVM execution memory of a task 72 -> 72 MB; with hot keys, at 0.6 GB of input CPU 409 -> 243 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -17,14 +17,17 @@ from txnscore.llm.storage import stored, whole_rows
 from txnscore.sources.tables import read_table
 
 # Possessive quantifiers and look-behinds keep matching linear on long runs; they find
-# the same matches as the plain forms.
+# the same matches as the plain forms. Looking behind the first digit instead of before it
+# spares all other characters.
 _LOCAL = r"[A-Za-z0-9._%+-]"
 PATTERNS = {
     "email": rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+    "ip": r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+# Characters that every match holds. Most texts lack them, which is cheaper to see than to match.
+MARKS = {"email": "@", "phone": "+"}
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 WORD = r"\p{L}{3,}"
@@ -60,9 +63,12 @@ ACCEPT = {
 
 def with_identifiers(docs: DataFrame) -> DataFrame:
     """Add an array column of spans for each kind of identifier; a NULL text has none."""
-    text = F.coalesce(F.col("text"), F.lit(""))
+
+    def searched(kind: str) -> Column:
+        return F.when(F.contains("text", F.lit(MARKS.get(kind, ""))), F.col("text")).otherwise("")
+
     found = {
-        f"_{kind}": match_spans(text, F.lit(pattern), rank, kind, ACCEPT[kind])
+        f"_{kind}": match_spans(searched(kind), F.lit(pattern), rank, kind, ACCEPT[kind])
         for rank, (kind, pattern) in enumerate(PATTERNS.items())
     }
     return docs.withColumns(found)
@@ -74,7 +80,8 @@ def _words(text: Column) -> Column:
 
 def _words_beside_addresses(text: Column) -> Column:
     """The distinct words of ``text`` outside e-mail addresses, the only identifiers with letters."""
-    return F.array_distinct(_words(F.regexp_replace(text, PATTERNS["email"], " ")))
+    without = F.when(F.contains(text, F.lit(MARKS["email"])), F.regexp_replace(text, PATTERNS["email"], " "))
+    return F.array_distinct(_words(without.otherwise(text)))
 
 
 def disclosing_words(

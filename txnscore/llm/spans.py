@@ -53,7 +53,8 @@ def match_spans(
     """Spans of the leftmost non-overlapping matches of ``pattern`` that ``accept`` lets through.
 
     The text between two matches and the matches themselves alternate, so their
-    lengths give every start. Patterns must not match the empty string.
+    lengths give every start; a text without a match is not split. Patterns must not
+    match the empty string.
     """
 
     def span(piece: Column, end: Column) -> Column:
@@ -66,10 +67,13 @@ def match_spans(
     def spans(pieces: Column) -> Column:
         sizes = F.transform(pieces, lambda p: F.length(p["gap"]) + F.coalesce(F.length(p["found"]), F.lit(0)))
         found = F.zip_with(pieces, running(sizes, lambda a, b: a + b), span)
-        return F.when(F.size(pieces) > 1, F.filter(found, lambda s: s.isNotNull())).otherwise(F.array().cast(NO_SPANS))
+        return F.filter(found, lambda s: s.isNotNull())
 
-    matches = F.regexp_extract_all(text, pattern, F.lit(0))
-    return _let(F.arrays_zip(matches.alias("found"), F.split(text, pattern, -1).alias("gap")), spans)
+    def placed(matches: Column) -> Column:
+        pieces = F.arrays_zip(matches.alias("found"), F.split(text, pattern, -1).alias("gap"))
+        return F.when(F.size(matches) > 0, _let(pieces, spans)).otherwise(F.array().cast(NO_SPANS))
+
+    return _let(F.regexp_extract_all(text, pattern, F.lit(0)), placed)
 
 
 def span_text(spans: Column) -> Column:
