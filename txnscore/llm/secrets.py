Secret scan: put each text in lower case once for the trigram index

Symptom: Scanning for credentials took 1154 CPU seconds per GB of documents, most of it before any rule was matched.
Evidence: On 0.10 GB, 85 of 127 task seconds went into building the trigram index: the text was put in lower case again for each of 48 trigrams. The rule for hexadecimal strings looked behind every character.
Fix: The lower-case text is a column of its own, which all trigrams share. The hexadecimal rule needs no look-behind, as a match takes the whole run of digits anyway.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 768 -> 375 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 45 -> 15 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 5937 -> 1843 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 102 -> 29 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 347 -> 220 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -22,7 +22,7 @@ from txnscore.sources.tables import read_table
 RULES = {
     "assign": r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*+[:=]\x20*+[\"']?([A-Za-z0-9+/_.=-]++)",
     "access": r"AKIA[A-Z0-9]{16,}+",
-    "hex": r"(?<![0-9a-f])[0-9a-f]{24,}+",
+    "hex": r"[0-9a-f]{24,}+",
     "pem": r"-----BEGIN (?:(?!PRIVATE KEY-----)[A-Z]++ )*+PRIVATE KEY-----",
     "github": r"(?:ghp|gho|ghu|ghs|ghr)_[A-Za-z0-9]{36,}+",
     "slack": r"xox[abprs]-[A-Za-z0-9-]{10,}+",
@@ -81,11 +81,10 @@ def _literal_forms(nodes, forms: list[tuple[str, ...]]) -> list[tuple[str, ...]]
 
 def postings(docs: DataFrame, trigrams: list[str]) -> DataFrame:
     """The inverted index of ``trigrams``: ``trigram, text_key``, one row per trigram and text."""
-    text = F.lower("text")
-    held = F.array(*[F.when(F.contains(text, F.lit(t)), F.lit(t)) for t in trigrams])
-    return docs.select(
-        F.xxhash64("text").alias("text_key"), F.explode(F.array_compact(held)).alias("trigram")
-    ).distinct()
+    # A column of its own, so that a text is put in lower case once and not for each trigram.
+    lowered = docs.select(F.xxhash64("text").alias("text_key"), F.lower("text").alias("lowered"))
+    held = F.array(*[F.when(F.contains("lowered", F.lit(t)), F.lit(t)) for t in trigrams])
+    return lowered.select("text_key", F.explode(F.array_compact(held)).alias("trigram")).distinct()
 
 
 def candidates(index: DataFrame, queries: dict[str, list[set[str]]]) -> DataFrame:
